@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import fields, strict_int
 
 # URL prefix of item pages; matched case-sensitively and without a closing
 # slash, so '/musical/7.html' is item 7.
@@ -13,20 +12,23 @@ ITEM_PREFIX = "/music"
 
 
 def request_url(request: Column) -> Column:
-    """The URL of a ``METHOD url PROTOCOL`` request: its second space-separated token."""
-    return F.get(fields(request, " "), 1)
+    """The URL of a ``METHOD url PROTOCOL`` request: its second space-separated token.
+
+    Trailing spaces do not count; NULL when there is no second token.
+    """
+    stripped = F.rtrim(request)
+    return F.when(F.instr(stripped, " ") > 0, F.substring_index(F.substring_index(stripped, " ", 2), " ", -1))
 
 
 def item_id(url: Column, prefix: str = ITEM_PREFIX) -> Column:
     """Item id of a request URL.
 
     0 unless the URL starts with ``prefix``; otherwise the third
-    '/'-separated piece up to its last dot, read as a signed integer.
-    NULL when that piece is missing or not a number.
+    '/'-separated piece up to its last dot, read as a signed INT.  NULL when
+    that piece is missing, has no dot, or is not such a number.
     """
-    piece = F.get(F.split(url, "/"), 2)
-    stem = F.regexp_extract(piece, r"(?s)^(.*)\.[^.]*\z", 1)
-    number = F.when(piece.rlike(r"(?s)\.[^.]*\z"), strict_int(stem))
+    digits = F.regexp_extract(url, r"^[^/]*/[^/]*/([+-]?[0-9]+)\.[^./]*(?:/|\z)", 1)
+    number = F.when(digits != "", digits.try_cast("int"))
     return F.when(~url.startswith(prefix), F.lit(0)).otherwise(number)
 
 
@@ -50,5 +52,5 @@ def song_id(line: Column) -> Column:
     piece without its last character, whatever that is; it may be empty.
     """
     token = F.substring_index(F.rtrim(line), " ", -1)
-    piece = F.get(F.split(F.regexp_replace(token, r":+\z", ""), ":"), 1)
-    return F.regexp_replace(piece, r"(?s).\z", "")
+    piece = F.get(F.split(F.rtrim(token, F.lit(":")), ":"), 1)
+    return F.left(piece, F.length(piece) - 1)

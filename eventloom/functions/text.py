@@ -50,13 +50,13 @@ def words(col: Column) -> Column:
 
 
 def fields(col: Column, sep: str) -> Column:
-    """Split a line on ``sep`` after removing trailing separators.
+    """Split a line on the one-character separator ``sep`` after removing trailing ones.
 
     Dropping trailing separators first means an empty last field counts as
     missing, while empty inner fields are kept.
     """
-    quoted = "\\" + sep if sep in ".[]{}()\\*+?^$|" else sep
-    return F.split(F.regexp_replace(col, f"(?:{quoted})+\\z", ""), quoted)
+    pattern = "\\" + sep if sep in ".[]{}()\\*+?^$|" else sep
+    return F.split(F.rtrim(col, F.lit(sep)), pattern)
 
 
 def strict_int(col: Column) -> Column:

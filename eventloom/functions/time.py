@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zero-padded log time at the start of a field: yyyy-MM-dd HH:mm:ss.
-_LOG_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})"
+# Zero-padded log time: yyyy-MM-dd HH:mm:ss.
+_LOG_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_log_time(col: Column) -> Column:
@@ -20,14 +20,18 @@ def parse_log_time(col: Column) -> Column:
     Fields must be zero-padded and form a real calendar time (no February 30,
     hour 24 or second 60).  Anything after the 19th character, such as a
     ``,SSS`` suffix, is ignored.  Returns NULL when the text is not such a time.
+    The calendar date is checked by the date parser and the clock fields by
+    range, and the instant is built from epoch seconds, so the result does not
+    depend on the session time zone.
     """
     head = F.substring(col, 1, 19)
-    parts = [F.regexp_extract(head, _LOG_TIME + r"\z", i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    return F.when(
-        head.rlike(_LOG_TIME + r"\z") & (second < 60),
-        F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")),
-    )
+    date = F.try_to_date(F.substring(head, 1, 10), "yyyy-MM-dd")
+    hour = F.substring(head, 12, 2).try_cast("int")
+    minute = F.substring(head, 15, 2).try_cast("int")
+    second = F.substring(head, 18, 2).try_cast("int")
+    secs = F.unix_date(date).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
+    ok = head.rlike(_LOG_TIME) & date.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(ok, F.timestamp_seconds(secs))
 
 
 def utc_date(ts: Column) -> Column:

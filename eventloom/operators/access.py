@@ -62,8 +62,7 @@ def parse_access(messages: DataFrame, prefix: str = ITEM_PREFIX) -> DataFrame:
     ok = F.col("error").isNull()
     return settled(
         with_error,
-        *[F.col(c) for c in MESSAGE_KEY],
-        F.col("kafka_ts"),
+        [*MESSAGE_KEY, "kafka_ts"],
         F.col("line"),
         F.when(ok, F.col("_ip")).alias("ip"),
         F.when(ok, F.col("_ts")).alias("ts"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def settled(df: DataFrame, *cols: Column) -> DataFrame:
+def settled(df: DataFrame, keep: list[str], *cols: Column) -> DataFrame:
     """Project ``cols`` through a generator that yields exactly one row per input row.
 
     Catalyst pushes a filter below a projection by inlining the projected
@@ -14,6 +14,8 @@ def settled(df: DataFrame, *cols: Column) -> DataFrame:
     copies the whole parse into the filter: it is evaluated twice and grows
     too large for whole-stage code generation.  A filter cannot move below a
     generator when it reads generated columns, so the parse stays computed
-    once, inside generated code, and filters run on its result.
+    once, inside generated code, and filters run on its result.  Columns
+    named in ``keep`` pass through unchanged, which also keeps any
+    partitioning on them.
     """
-    return df.select(F.inline(F.array(F.struct(*cols))))
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))

@@ -51,8 +51,7 @@ def parse_songs(messages: DataFrame) -> DataFrame:
     ok = F.col("error").isNull()
     return settled(
         with_error,
-        *[F.col(c) for c in MESSAGE_KEY],
-        F.col("kafka_ts"),
+        [*MESSAGE_KEY, "kafka_ts"],
         F.col("line"),
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, utc_date(F.col("_ts"))).alias("day"),

@@ -30,9 +30,25 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    Parsing log lines is CPU-bound, and a table stored as a few large row
+    groups scans as a few tasks.  Such a scan is redistributed over all cores,
+    hashed on ``keys`` when given so that a later de-duplication on them needs
+    no second shuffle.  A scan that already has enough partitions (any large
+    table) is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a consumed-message table without the unused message key."""
-    return read_table(spark, root, name, ["topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value"])
+    """Read a consumed-message table without the unused message key, spread for parsing."""
+    columns = ["topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value"]
+    return spread(read_table(spark, root, name, columns), *MESSAGE_KEY)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
