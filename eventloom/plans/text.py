@@ -133,3 +133,20 @@ def song_message_volume(spark: SparkSession, root: str) -> DataFrame:
     return messages.groupBy(floor_to(F.col("kafka_ts"), BATCH_SECONDS).alias("batch_start"), "topic").agg(
         F.count(F.lit(1)).alias("total")
     )
+
+
+# Start of batch numbering for relational word counts: 2024-03-01 00:00:00 UTC.
+BATCH_ORIGIN_EPOCH = 1709251200
+
+
+def relational_word_counts(spark: SparkSession, root: str, origin_epoch: int = BATCH_ORIGIN_EPOCH) -> DataFrame:
+    """Socket word counts keyed as a relational table stores them: ``batch_id, word, word_count``.
+
+    ``batch_id`` counts whole 5-second intervals from ``origin_epoch`` to the
+    batch start.  ``eventloom.streaming.sinks.replace_jdbc_batch`` writes such
+    rows to a database table, replacing a replayed batch; this returns the
+    rows that table ends up holding.
+    """
+    counts = socket_word_counts(spark, root)
+    batch_id = F.floor((F.unix_seconds("batch_start") - origin_epoch) / BATCH_SECONDS).cast("bigint")
+    return counts.select(batch_id.alias("batch_id"), "word", F.col("total").alias("word_count"))
