@@ -63,3 +63,49 @@ def counter_table_publish(spark: SparkSession, root: str, path: str | None = Non
 def counter_replay_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per writer: batches, re-run batches, voided rows and effective rows."""
     return ct.replay_audit(_mutations(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
+EFFECTIVE_MUTATIONS_SQL = """
+WITH last AS (SELECT writer, batch_id, max(attempt) AS attempt FROM store_mutations GROUP BY writer, batch_id)
+SELECT m.* FROM store_mutations m JOIN last USING (writer, batch_id, attempt)
+"""
+
+COUNTER_TOTALS_SQL = f"""
+WITH eff AS ({EFFECTIVE_MUTATIONS_SQL})
+SELECT table_name, row_key, family, qualifier, CAST(sum(coalesce(amount, 0)) AS BIGINT) AS total
+FROM eff WHERE op = 'increment' GROUP BY table_name, row_key, family, qualifier
+"""
+
+LATEST_CELLS_SQL = f"""
+WITH eff AS ({EFFECTIVE_MUTATIONS_SQL})
+SELECT table_name, row_key, family, qualifier,
+       arg_max(cell_value, (batch_id, written_ts)) AS cell_value, max(batch_id) AS batch_id
+FROM eff WHERE op = 'put' GROUP BY table_name, row_key, family, qualifier
+"""
+
+COUNTER_LOOKUP_SQL = f"""
+WITH totals AS ({COUNTER_TOTALS_SQL}),
+per_key AS (SELECT table_name, row_key, sum(total) AS value FROM totals WHERE family = 'info' GROUP BY 1, 2)
+SELECT r.request_id, r.table_name, r.row_key, CAST(coalesce(p.value, 0) AS BIGINT) AS value
+FROM count_requests r LEFT JOIN per_key p ON r.table_name = p.table_name AND r.row_key = p.row_key
+"""
+
+COUNTER_TABLE_PUBLISH_SQL = f"""
+WITH totals AS ({COUNTER_TOTALS_SQL})
+SELECT CASE WHEN regexp_full_match(substr(row_key, 1, 8), '[0-9]{{8}}')
+            THEN CAST(try_strptime(substr(row_key, 1, 8), '%Y%m%d') AS DATE) END AS day,
+       table_name, row_key, qualifier, total
+FROM totals WHERE family = 'info'
+"""
+
+COUNTER_REPLAY_AUDIT_SQL = """
+WITH last AS (SELECT writer, batch_id, max(attempt) AS top, count(DISTINCT attempt) AS attempts
+              FROM store_mutations GROUP BY writer, batch_id)
+SELECT m.writer, count(DISTINCT m.batch_id) AS batches,
+       count(DISTINCT CASE WHEN l.attempts > 1 THEN m.batch_id END) AS rerun_batches,
+       CAST(sum(CASE WHEN m.attempt < l.top THEN 1 ELSE 0 END) AS BIGINT) AS void_rows,
+       CAST(sum(CASE WHEN m.attempt = l.top THEN 1 ELSE 0 END) AS BIGINT) AS effective_rows
+FROM store_mutations m JOIN last l USING (writer, batch_id)
+GROUP BY m.writer
+"""

@@ -150,3 +150,78 @@ def relational_word_counts(spark: SparkSession, root: str, origin_epoch: int = B
     counts = socket_word_counts(spark, root)
     batch_id = F.floor((F.unix_seconds("batch_start") - origin_epoch) / BATCH_SECONDS).cast("bigint")
     return counts.select(batch_id.alias("batch_id"), "word", F.col("total").alias("word_count"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
+_WORDS = (
+    "CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(value, ' '), ' ') END"
+)
+_BATCH = "to_timestamp(floor(epoch({0}) / 5) * 5)"
+
+LINE_WORDS_SQL = f"SELECT channel, arrived_ts, unnest({_WORDS}) AS word FROM text_lines"
+
+_KEYED = (
+    "SELECT arrived_ts, value, string_split(rtrim(value, ','), ',') AS f FROM keyed_lines"
+)
+
+LINE_KEYS_SQL = f"""
+SELECT arrived_ts, CASE WHEN len(f) >= 2 THEN f[2] END AS key, value,
+       CASE WHEN len(f) < 2 THEN 'fields' END AS error
+FROM ({_KEYED})
+"""
+
+BLOCKLIST_FILTER_SQL = f"""
+SELECT value FROM ({LINE_KEYS_SQL}) k
+WHERE k.error IS NULL AND NOT EXISTS (SELECT 1 FROM blocked_keys b WHERE b.blocked_key = k.key)
+"""
+
+BLOCKED_LINE_COUNTS_SQL = f"""
+SELECT b.blocked_key, CAST(count(k.key) AS BIGINT) AS dropped
+FROM (SELECT DISTINCT blocked_key FROM blocked_keys) b LEFT JOIN ({LINE_KEYS_SQL}) k ON k.key = b.blocked_key
+GROUP BY b.blocked_key
+"""
+
+
+def _batch_words_sql(channel: str) -> str:
+    return f"""
+SELECT batch_start, word, CAST(count(*) AS BIGINT) AS total FROM (
+  SELECT {_BATCH.format('arrived_ts')} AS batch_start, unnest({_WORDS}) AS word
+  FROM text_lines WHERE channel = '{channel}')
+GROUP BY batch_start, word
+"""
+
+
+SOCKET_WORD_COUNTS_SQL = _batch_words_sql("socket")
+FILE_WORD_COUNTS_SQL = _batch_words_sql("file")
+
+RUNNING_WORD_COUNTS_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS total
+FROM (SELECT unnest({_WORDS}) AS word FROM text_lines WHERE channel = 'socket') GROUP BY word
+"""
+
+CHANGED_WORD_TOTALS_SQL = f"""
+SELECT batch_start, word,
+       CAST(sum(total) OVER (PARTITION BY word ORDER BY batch_start) AS BIGINT) AS total
+FROM ({SOCKET_WORD_COUNTS_SQL})
+"""
+
+APPROX_TOP_WORDS_SQL = f"""
+WITH t AS (SELECT word, count(*) AS total FROM (SELECT unnest({_WORDS}) AS word FROM text_lines) GROUP BY word)
+SELECT word, CAST(total AS BIGINT) AS est_count FROM t WHERE total * 1000 >= (SELECT sum(total) FROM t)
+"""
+
+RELATIONAL_WORD_COUNTS_SQL = f"""
+SELECT CAST(floor((epoch(batch_start) - {BATCH_ORIGIN_EPOCH}) / 5) AS BIGINT) AS batch_id, word, total AS word_count
+FROM ({SOCKET_WORD_COUNTS_SQL})
+"""
+
+MESSAGE_VOLUME_SQL = f"""
+SELECT {_BATCH.format('kafka_ts')} AS batch_start, CAST(count(*) AS BIGINT) AS total
+FROM (SELECT DISTINCT topic, kafka_partition, msg_offset, kafka_ts FROM topic_messages) GROUP BY 1
+"""
+
+SONG_MESSAGE_VOLUME_SQL = f"""
+SELECT {_BATCH.format('kafka_ts')} AS batch_start, topic, CAST(count(*) AS BIGINT) AS total
+FROM (SELECT DISTINCT topic, kafka_partition, msg_offset, kafka_ts FROM song_messages) GROUP BY 1, 2
+"""
