@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions import decode_line, parse_log_time, song_id, utc_date
+from eventloom.functions import decode_line, floor_to, parse_log_time, song_id, utc_date
 from eventloom.operators.common import settled
 from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
 
@@ -112,6 +112,7 @@ def sliding_plays(
     With the defaults each play falls in six one-hour windows.  ``day`` is the
     play's event day, so a window spanning midnight has one row per day.
     Spark expands each row into its windows before the partial aggregate.
+    Works on streams too (with a watermark on ``time_col``).
     """
     return (
         plays.groupBy(F.window(time_col, size, slide).alias("w"), "day", "song_id")
@@ -120,10 +121,39 @@ def sliding_plays(
     )
 
 
-def default_as_of(plays: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> Column:
-    """First slide boundary strictly after the latest play, as a scalar subquery."""
-    latest = plays.agg(F.max(F.unix_seconds("ts")).alias("s")).scalar()
-    return F.timestamp_seconds(latest - F.pmod(latest, F.lit(slide_seconds)) + slide_seconds)
+def play_slots(plays: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Plays per slide interval, day and song: ``slot`` (interval start), ``day, song_id, plays``.
+
+    Every sliding window is a union of whole slots, so windows, the latest
+    play's slot and the last-window table can all be derived from this one
+    pre-aggregated table instead of from raw plays.
+    """
+    return plays.groupBy(floor_to(F.col("ts"), slide_seconds).alias("slot"), "day", "song_id").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+
+
+def windows_from_slots(
+    slots: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
+    """Sliding windows summed from slot counts: each slot lands in window_seconds / slide_seconds windows."""
+    per_window = window_seconds // slide_seconds
+    ends = F.sequence(F.lit(1), F.lit(per_window))
+    expanded = slots.select(
+        F.explode(ends).alias("k"), "slot", "day", "song_id", "plays"
+    ).select(
+        F.timestamp_seconds(F.unix_seconds("slot") + F.col("k") * slide_seconds).alias("window_end"),
+        "day",
+        "song_id",
+        "plays",
+    )
+    return expanded.groupBy("window_end", "day", "song_id").agg(F.sum("plays").cast("bigint").alias("play_count"))
+
+
+def default_as_of(slots: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> Column:
+    """First slide boundary strictly after the latest play, as a scalar subquery over slots."""
+    latest = slots.agg(F.max(F.unix_seconds("slot")).alias("s")).scalar()
+    return F.timestamp_seconds(latest + slide_seconds)
 
 
 def _boundary(as_of, slide_seconds: int) -> Column:
@@ -132,24 +162,24 @@ def _boundary(as_of, slide_seconds: int) -> Column:
 
 
 def recent_plays(
-    plays: DataFrame,
+    slots: DataFrame,
     as_of=None,
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
 ) -> DataFrame:
     """Plays per day and song in the window ending at the last slide boundary.
 
-    ``b`` is the latest boundary not after ``as_of`` (default: the first
-    boundary after the latest play); plays with ``ts`` in ``[b - window, b)``
-    count.  Songs quiet in that window have no row.
+    Input: ``play_slots`` output.  ``b`` is the latest boundary not after
+    ``as_of`` (default: the first boundary after the latest play); plays with
+    ``ts`` in ``[b - window, b)`` count.  Songs quiet in that window have no row.
     """
-    as_of_col = default_as_of(plays, slide_seconds) if as_of is None else as_of
+    as_of_col = default_as_of(slots, slide_seconds) if as_of is None else as_of
     end = _boundary(as_of_col, slide_seconds)
-    secs = F.unix_seconds("ts")
+    start = F.unix_seconds("slot")
     return (
-        plays.where((secs >= end - window_seconds) & (secs < end))
+        slots.where((start >= end - window_seconds) & (start < end))
         .groupBy("day", "song_id")
-        .agg(F.count(F.lit(1)).alias("play_count"))
+        .agg(F.sum("plays").cast("bigint").alias("play_count"))
     )
 
 

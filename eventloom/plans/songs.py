@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import floor_to
 from eventloom.operators import songs as sg
 from eventloom.sources.tables import distinct_messages, read_messages
+from eventloom.streaming.storage import checkpointed
 
 SONG_TABLE = "song_messages"
 
@@ -55,21 +56,37 @@ def daily_song_engagement(spark: SparkSession, root: str) -> DataFrame:
     return sg.daily_song_engagement(sg.distinct_song_events(_parsed(spark, root), "day", "song_id", "action"))
 
 
+def _slots(spark: SparkSession, root: str) -> DataFrame:
+    return sg.play_slots(_plays(spark, root, "ts", "day", "song_id"))
+
+
 def sliding_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Plays per song in one-hour event-time windows sliding every ten minutes."""
-    return sg.sliding_plays(_plays(spark, root, "ts", "day", "song_id"))
+    """Plays per song in one-hour event-time windows sliding every ten minutes.
+
+    Windows are summed from ten-minute slot counts, so the six-fold expansion
+    runs over pre-aggregated rows rather than over every play.
+    """
+    return sg.windows_from_slots(_slots(spark, root))
 
 
 def recent_plays(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Plays per day and song in the hour ending at the last ten-minute boundary."""
-    return sg.recent_plays(_plays(spark, root, "ts", "day", "song_id"), as_of)
+    """Plays per day and song in the hour ending at the last ten-minute boundary.
+
+    Without ``as_of`` the boundary follows the latest play; the slot counts
+    are then checkpointed so the table is parsed once for both the boundary
+    and the counts.
+    """
+    slots = _slots(spark, root)
+    return sg.recent_plays(checkpointed(slots) if as_of is None else slots, as_of)
 
 
 def recent_plays_stale(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The last-hour play table as an overwrite-only writer leaves it."""
-    plays = _plays(spark, root, "ts", "day", "song_id")
-    cutoff = sg.default_as_of(plays) if as_of is None else F.lit(as_of).cast("timestamp")
-    return sg.recent_plays_stale(sg.sliding_plays(plays), cutoff)
+    slots = _slots(spark, root)
+    if as_of is None:
+        slots = checkpointed(slots)
+    cutoff = sg.default_as_of(slots) if as_of is None else F.lit(as_of).cast("timestamp")
+    return sg.recent_plays_stale(sg.windows_from_slots(slots), cutoff)
 
 
 def song_count_increments(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:

@@ -38,6 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Use for a small intermediate result that several later steps read, so the
+    input behind it is read and parsed only once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` inside the shared checkpoint folder."""
     return f"{shared_dir(spark)}/eventloom/{name}/{uuid.uuid4().hex}"
