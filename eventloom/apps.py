@@ -30,6 +30,12 @@ from eventloom.streaming.sinks import console_preview
 from eventloom.streaming.storage import write_batch
 
 
+# Streaming state (de-duplication keys, windows, running totals) is kept in
+# RocksDB unless the cluster configures another store.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _messages(spark: SparkSession, args) -> DataFrame:
     return kafka_messages(spark, args.brokers, args.topics, group=args.group, threads_per_topic=args.threads)
 
@@ -79,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"eventloom-{args.command}").getOrCreate()
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     once = args.once
     if args.command == "clickstream":
         queries = [jobs.clickstream_job(_messages(spark, args), args.store, args.checkpoint, available_now=once)]

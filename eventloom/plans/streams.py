@@ -11,8 +11,10 @@ Jobs write under a fresh folder inside the shared checkpoint folder unless a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DateType
 
+from eventloom.operators import songs as sg
 from eventloom.sources.streams import message_files
 from eventloom.streaming import jobs
 from eventloom.streaming.storage import read_counts, read_latest, run_dir
@@ -94,3 +96,20 @@ def watermarked_sliding_plays(spark: SparkSession, root: str, store: str | None
     )
     query.awaitTermination()
     return read_windows(spark, store)
+
+
+def read_recent_plays(spark: SparkSession, store: str, as_of, keep_stale: bool = False) -> DataFrame:
+    """The played-in-the-last-hour table kept by the recent-plays job, as of ``as_of``.
+
+    Reads the closed windows the job stored.  By default only the window that
+    ends at the last ten-minute boundary not after ``as_of`` counts; with
+    ``keep_stale`` every song keeps the count of its latest window, as an
+    overwrite-only table would.
+    """
+    windows = read_windows(spark, store)
+    cutoff = F.lit(as_of).cast("timestamp")
+    if keep_stale:
+        return sg.recent_plays_stale(windows, cutoff)
+    secs = F.unix_seconds(cutoff)
+    boundary = F.timestamp_seconds(secs - F.pmod(secs, F.lit(sg.SLIDE_SECONDS)))
+    return windows.where(F.col("window_end") == boundary).select("day", "song_id", "play_count")

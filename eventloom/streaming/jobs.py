@@ -195,7 +195,12 @@ def word_count_job(
     once a later one has started.  By default each interval's counts are
     previewed on the console (``rows`` rows); ``sink`` replaces that.
     """
-    counts = tx.batch_word_counts(lines.withWatermark(time_col, "0 seconds"), time_col, seconds)
+    words = tx.line_words(lines.withWatermark(time_col, "0 seconds"), time_col)
+    counts = (
+        words.groupBy(F.window(time_col, f"{seconds} seconds").alias("w"), "word")
+        .agg(F.count(F.lit(1)).alias("total"))
+        .select(F.col("w.start").alias("batch_start"), "word", "total")
+    )
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if sink is None:
         writer = writer.format("console").option("numRows", str(rows)).option("truncate", "false")

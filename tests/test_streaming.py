@@ -157,3 +157,53 @@ def test_write_batch_replay_leaves_one_copy(spark, tmp_path):
     write_batch(df, table, 3)
     write_batch(df, table, 3)
     assert spark.read.parquet(table).count() == 1
+
+
+def test_recent_plays_table_from_stream(spark, data_dir, tmp_path):
+    from eventloom.plans import songs
+
+    tables = f"{data_dir}/sf0.01"
+    store = str(tmp_path / "store")
+    streams.watermarked_sliding_plays(spark, tables, store)
+    as_of = "2024-03-20 12:34:56"
+    got = {(r.day, r.song_id): r.play_count for r in streams.read_recent_plays(spark, store, as_of).collect()}
+    expected = {(r.day, r.song_id): r.play_count for r in songs.recent_plays(spark, tables, as_of).collect()}
+    assert got == expected and got
+    stale = {(r.day, r.song_id): (r.play_count, r.last_window_end)
+             for r in streams.read_recent_plays(spark, store, as_of, keep_stale=True).collect()}
+    batch = {(r.day, r.song_id): (r.play_count, r.last_window_end)
+             for r in songs.recent_plays_stale(spark, tables, as_of).collect()}
+    assert stale == batch
+
+
+def test_word_count_job_emits_each_interval_once(spark, tmp_path):
+    # Text lines made up for the test, landing in three files.
+    inbox, out, scratch = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "scratch")
+    schema = "arrived_ts timestamp, value string"
+    t0 = model.dt.datetime(2024, 3, 1, 10, 0, 0)
+    files = [
+        [(t0, "a b a"), (t0 + model.dt.timedelta(seconds=1), "b  c")],
+        [(t0 + model.dt.timedelta(seconds=6), "a")],
+        [(t0 + model.dt.timedelta(seconds=12), "tick")],
+    ]
+    for i, rows in enumerate(files):
+        _write_file(spark, spark.createDataFrame(rows, schema), scratch, inbox, i)
+
+    def sink(batch, batch_id):
+        write_batch(batch, out, batch_id)
+
+    lines = parquet_files(spark, inbox, spark.createDataFrame([], schema).schema, 1)
+    jobs.word_count_job(lines, str(tmp_path / "cp"), sink=sink, available_now=True).awaitTermination()
+    got = Counter({(r.batch_start.second, r.word): r.total for r in spark.read.parquet(out).collect()})
+    assert got == Counter({(0, "a"): 2, (0, "b"): 2, (0, ""): 1, (0, "c"): 1, (5, "a"): 1})
+
+
+def test_sql_per_batch(spark, tmp_path, capsys):
+    inbox, scratch = str(tmp_path / "inbox"), str(tmp_path / "scratch")
+    schema = "arrived_ts timestamp, value string"
+    _write_file(spark, spark.createDataFrame([(None, "x y x")], schema), scratch, inbox, 0)
+    lines = parquet_files(spark, inbox, spark.createDataFrame([], schema).schema, 1)
+    query = "SELECT word, count(*) AS total FROM words GROUP BY word ORDER BY word"
+    jobs.start(lines, jobs.sql_batches(query), str(tmp_path / "cp"), available_now=True).awaitTermination()
+    printed = capsys.readouterr().out
+    assert "batch 0" in printed and "|x   |2    |" in printed and "|y   |1    |" in printed
