@@ -15,6 +15,7 @@ from eventloom.functions import floor_to
 from eventloom.operators import access as acc
 from eventloom.operators import clicks as clk
 from eventloom.sources.tables import read_messages
+from eventloom.streaming.storage import run_dir, write_table
 
 ACCESS_TABLE = "access_messages"
 
@@ -28,10 +29,16 @@ def access_events(spark: SparkSession, root: str) -> DataFrame:
     return acc.access_events(read_messages(spark, root, ACCESS_TABLE))
 
 
-def access_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Access-log messages that cannot be parsed, with the reason."""
-    rejects = acc.access_rejects(_parsed(spark, root))
-    return acc.distinct_messages(rejects).select("topic", "kafka_partition", "msg_offset", "kafka_ts", "line", "error")
+def access_rejects(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Quarantine access-log messages that cannot be parsed, with the reason.
+
+    The rejects are written to their own table at ``path`` (default: a fresh
+    folder in the shared checkpoint folder) and returned as stored.
+    """
+    rejects = acc.distinct_messages(acc.access_rejects(_parsed(spark, root))).select(
+        "topic", "kafka_partition", "msg_offset", "kafka_ts", "line", "error"
+    )
+    return write_table(rejects, path or run_dir(spark, "access_rejects"))
 
 
 def valid_clicks(spark: SparkSession, root: str) -> DataFrame:

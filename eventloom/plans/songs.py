@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import floor_to
 from eventloom.operators import songs as sg
 from eventloom.sources.tables import distinct_messages, read_messages
-from eventloom.streaming.storage import checkpointed
+from eventloom.streaming.storage import checkpointed, run_dir, write_table
 
 SONG_TABLE = "song_messages"
 
@@ -30,9 +30,14 @@ def song_events(spark: SparkSession, root: str) -> DataFrame:
     return sg.song_events(read_messages(spark, root, SONG_TABLE))
 
 
-def song_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Song messages that cannot be parsed, with the reason."""
-    return distinct_messages(sg.song_rejects(_parsed(spark, root)))
+def song_rejects(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Quarantine song messages that cannot be parsed, with the reason.
+
+    The rejects are written to their own table at ``path`` (default: a fresh
+    folder in the shared checkpoint folder) and returned as stored.
+    """
+    rejects = distinct_messages(sg.song_rejects(_parsed(spark, root)))
+    return write_table(rejects, path or run_dir(spark, "song_rejects"))
 
 
 def daily_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import decode_utf8, floor_to
 from eventloom.operators import text as tx
 from eventloom.sources.tables import distinct_messages, read_messages, read_table
+from eventloom.streaming.storage import run_dir, write_table
 
 BATCH_SECONDS = 5
 
@@ -46,11 +47,17 @@ def line_keys(spark: SparkSession, root: str) -> DataFrame:
     return tx.line_keys(read_table(spark, root, "keyed_lines", ["arrived_ts", "value"]))
 
 
-def blocklist_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose key is on no blocklist entry, passed on unchanged."""
-    keyed = line_keys(spark, root).where(F.col("error").isNull())
+def blocklist_filter(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Lines whose key is on no blocklist entry, passed on unchanged.
+
+    Lines without a key are rejected, not kept: they are written with their
+    reason to the rejects table at ``rejects_path`` (default: a fresh folder
+    in the shared checkpoint folder).
+    """
+    keys = line_keys(spark, root)
+    write_table(keys.where(F.col("error").isNotNull()), rejects_path or run_dir(spark, "blocklist_rejects"))
     blocked = read_table(spark, root, "blocked_keys", ["blocked_key"])
-    return tx.drop_blocked(keyed, blocked).select("value")
+    return tx.drop_blocked(keys.where(F.col("error").isNull()), blocked).select("value")
 
 
 def blocked_line_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,12 @@ def read_latest(
     )
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``path`` (replacing it) and return the table as stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def publish_by_day(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by ``day``, replacing only the days it contains.
 
