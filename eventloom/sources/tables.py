@@ -39,8 +39,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     no second shuffle.  A scan that already has enough partitions (any large
     table) is returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 

@@ -78,6 +78,26 @@ def _in_batch(batch: DataFrame, work: Callable[[DataFrame], None]) -> None:
         batch.unpersist()
 
 
+def fan_out(
+    prepare: Callable[[DataFrame], DataFrame], outputs: dict[str, Callable[[DataFrame], DataFrame]], store: str
+) -> Callable[[DataFrame, int], None]:
+    """Per-batch work that feeds several result tables from one prepared batch.
+
+    ``prepare`` runs once per batch and its result is persisted; each entry of
+    ``outputs`` derives one table from it, written as partition
+    ``batch_id=<n>`` of ``<store>/<name>``.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        def work(prepared: DataFrame) -> None:
+            for name, derive in outputs.items():
+                write_batch(derive(prepared), f"{store}/{name}", batch_id)
+
+        _in_batch(prepare(batch), work)
+
+    return run
+
+
 def clickstream_batch(store: str) -> Callable[[DataFrame, int], None]:
     """The per-batch work of the clickstream job, writing under ``store``.
 
@@ -85,18 +105,14 @@ def clickstream_batch(store: str) -> Callable[[DataFrame, int], None]:
     increments of the three click counters to ``<store>/counters``, each as
     partition ``batch_id=<n>``.
     """
-
-    def run(messages: DataFrame, batch_id: int) -> None:
-        events = acc.parse_access(messages)
-
-        def work(parsed: DataFrame) -> None:
-            write_batch(acc.access_rejects(parsed), f"{store}/rejects", batch_id)
-            clicks = acc.with_host(acc.valid_clicks(parsed))
-            write_batch(clk.click_counter_rows(clicks), f"{store}/counters", batch_id)
-
-        _in_batch(events, work)
-
-    return run
+    return fan_out(
+        acc.parse_access,
+        {
+            "rejects": acc.access_rejects,
+            "counters": lambda parsed: clk.click_counter_rows(acc.with_host(acc.valid_clicks(parsed))),
+        },
+        store,
+    )
 
 
 def clickstream_job(
