@@ -60,11 +60,18 @@ def window_end(ts: F.Column, size_seconds: int) -> F.Column:
     return floor_to(ts, size_seconds) + F.make_dt_interval(secs=F.lit(size_seconds))
 
 
+def with_row_key(df: DataFrame, *parts: F.Column | str) -> DataFrame:
+    """Add the export key ``row_key``: the ``parts`` joined by '_'.
+
+    Dates should be passed as ``day_label(...)`` and instants as
+    ``minute_label(...)`` so keys read ``yyyyMMdd_...`` or ``yyyyMMddHHmm_...``.
+    """
+    return df.withColumn("row_key", F.concat_ws("_", *[F.col(p) if isinstance(p, str) else p for p in parts]))
+
+
 def with_trend_key(trend: DataFrame) -> DataFrame:
     """Add the export key ``yyyyMMddHHmm`` of the window end, '_', item id."""
-    return trend.withColumn(
-        "row_key", F.concat_ws("_", minute_label(F.col("window_end")), F.col("item_id").cast("string"))
-    )
+    return with_row_key(trend, minute_label(F.col("window_end")), F.col("item_id").cast("string"))
 
 
 def intraday_click_totals(clicks: DataFrame) -> DataFrame:

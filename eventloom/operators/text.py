@@ -17,6 +17,11 @@ from eventloom.sources.tables import MESSAGE_KEY
 BROADCAST_KEYS_LIMIT = 1_000_000
 
 
+def message_count(messages: DataFrame) -> DataFrame:
+    """Number of messages, before any parsing: one row ``total`` (0 for no messages)."""
+    return messages.agg(F.count(F.lit(1)).alias("total"))
+
+
 def payloads(messages: DataFrame) -> DataFrame:
     """Message values as text: invalid UTF-8 becomes U+FFFD, NULL stays NULL; the key is dropped."""
     return messages.select(*MESSAGE_KEY, decode_utf8(F.col("msg_value")).alias("value"))

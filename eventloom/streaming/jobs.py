@@ -265,6 +265,6 @@ def message_count_batches() -> Callable[[DataFrame, int], None]:
     """Per-batch work that prints how many messages the batch holds."""
 
     def run(messages: DataFrame, batch_id: int) -> None:
-        print(f"batch {batch_id}: {messages.count()} messages")
+        print(f"batch {batch_id}: {tx.message_count(messages).first().total} messages")
 
     return run

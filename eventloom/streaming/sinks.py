@@ -25,6 +25,18 @@ def console_preview(rows: int = 10, banner: bool = False) -> Callable[[DataFrame
     return run
 
 
+def to_console(stream: DataFrame, checkpoint: str, rows: int = 10, mode: str = "append", every: str | None = None):
+    """Print up to ``rows`` rows of every micro-batch of ``stream``; returns the started query."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(mode)
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    return (writer.trigger(processingTime=every) if every else writer).start()
+
+
 def replace_jdbc_batch(
     batch: DataFrame,
     batch_id: int,

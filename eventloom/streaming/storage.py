@@ -28,13 +28,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Only when the session names none, as in a local test session, is a new
-    local folder made and registered as the checkpoint folder.
+    local folder made and registered as the checkpoint folder.  The folder is
+    also registered with the SparkContext so ``DataFrame.checkpoint`` uses it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="eventloom-")
-        spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
