@@ -27,8 +27,6 @@ from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
 
 ACCESS_ERRORS = ("fields", "request", "time", "status", "id")
 
-_PARSED = ("ip", "ts", "day", "url", "item_id", "status", "referrer")
-
 
 def parse_access(messages: DataFrame, prefix: str = ITEM_PREFIX) -> DataFrame:
     """Structure access-log messages, one output row per input row.

@@ -58,7 +58,12 @@ def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Keep one row per message (topic, partition, offset).
 
-    Re-delivered copies of a message are identical rows, so which copy
-    survives does not matter.  Spark deduplicates map-side before the shuffle.
+    Re-delivered copies of a message are identical rows in every column, so
+    removing repeated rows keeps exactly one row per message.  Spark runs this
+    as a hash aggregate with a map-side partial step, so a message copied many
+    times collapses to one row per map partition before the shuffle, and no
+    sort is needed (a per-key ``first()`` over text or bytes would sort).  A
+    partitioning on the message key, such as the one ``spread`` makes, already
+    satisfies it and is reused.
     """
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    return df.distinct()
