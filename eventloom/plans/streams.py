@@ -19,9 +19,7 @@ from eventloom.sources.streams import message_files
 from eventloom.streaming import jobs
 from eventloom.streaming.storage import read_counts, read_latest, run_dir
 
-CLICK_COUNTERS = StructType(
-    [StructField("counter_table", StringType()), StructField("row_key", StringType()), StructField("click_count", LongType())]
-)
+CLICK_COUNTERS = StructType([StructField("row_key", StringType()), StructField("click_count", LongType())])
 
 WINDOWS = StructType(
     [
@@ -38,8 +36,17 @@ def _song_counters(action: str) -> StructType:
 
 
 def read_click_counters(spark: SparkSession, store: str) -> DataFrame:
-    """Current click counters of a clickstream job's store."""
-    return read_counts(spark, f"{store}/counters", CLICK_COUNTERS, ["counter_table", "row_key"], "click_count")
+    """Current values of the clickstream job's three counter tables, as ``counter_table, row_key, click_count``."""
+    tables = [
+        read_counts(spark, f"{store}/{table}", CLICK_COUNTERS, ["row_key"], "click_count").select(
+            F.lit(table).alias("counter_table"), "row_key", "click_count"
+        )
+        for table in jobs.CLICK_TABLES
+    ]
+    result = tables[0]
+    for table in tables[1:]:
+        result = result.unionByName(table)
+    return result
 
 
 def read_song_counters(spark: SparkSession, store: str, action: str) -> DataFrame:

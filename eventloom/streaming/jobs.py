@@ -98,21 +98,28 @@ def fan_out(
     return run
 
 
+# The counter tables of the clickstream job.
+CLICK_TABLES = ("daily_clicks", "daily_referrer_clicks", "click_trend")
+
+
 def clickstream_batch(store: str) -> Callable[[DataFrame, int], None]:
     """The per-batch work of the clickstream job, writing under ``store``.
 
-    Writes the batch's rejected lines to ``<store>/rejects`` and the
-    increments of the three click counters to ``<store>/counters``, each as
-    partition ``batch_id=<n>``.
+    Writes the batch's rejected lines to ``<store>/rejects`` and its
+    increments to the three counter tables ``<store>/daily_clicks``,
+    ``<store>/daily_referrer_clicks`` and ``<store>/click_trend``
+    (``row_key``, ``click_count``), each as partition ``batch_id=<n>``.
     """
-    return fan_out(
-        acc.parse_access,
-        {
-            "rejects": acc.access_rejects,
-            "counters": lambda parsed: clk.click_counter_rows(acc.with_host(acc.valid_clicks(parsed))),
-        },
-        store,
-    )
+
+    def counters(table: str) -> Callable[[DataFrame], DataFrame]:
+        def derive(parsed: DataFrame) -> DataFrame:
+            rows = clk.click_counter_rows(acc.with_host(acc.valid_clicks(parsed)))
+            return rows.where(F.col("counter_table") == table).select("row_key", "click_count")
+
+        return derive
+
+    outputs = {"rejects": acc.access_rejects, **{table: counters(table) for table in CLICK_TABLES}}
+    return fan_out(acc.parse_access, outputs, store)
 
 
 def clickstream_job(

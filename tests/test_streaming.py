@@ -78,7 +78,7 @@ def test_clickstream_across_files_and_restart(spark, data_dir, tmp_path):
     expected = model.click_counters(model.valid_clicks(tables))
     got = {(r.counter_table, r.row_key): r.click_count for r in streams.read_click_counters(spark, store).collect()}
     assert got == dict(expected)
-    batches = spark.read.parquet(f"{store}/counters").select("batch_id").distinct().count()
+    batches = spark.read.parquet(f"{store}/daily_clicks").select("batch_id").distinct().count()
     assert batches >= 4
 
 
