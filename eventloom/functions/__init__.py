@@ -10,6 +10,7 @@ from eventloom.functions.time import (
     parse_log_time,
     utc_date,
     utc_hour,
+    utc_instant,
 )
 
 __all__ = [
@@ -29,5 +30,6 @@ __all__ = [
     "trim_controls",
     "utc_date",
     "utc_hour",
+    "utc_instant",
     "words",
 ]

@@ -7,6 +7,8 @@ rather than on the session zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,3 +84,19 @@ def parse_day_label(col: Column) -> Column:
         ),
     )
     return utc_date(midnight)
+
+
+def utc_instant(value) -> Column:
+    """A time parameter as an instant column, reading text and naive datetimes as UTC.
+
+    Accepts a ``Column``, a ``datetime`` (naive ones are UTC) or text such as
+    ``'2024-03-10 12:34:56'`` (UTC unless it names an offset).
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = round(value.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))

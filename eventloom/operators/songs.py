@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions import decode_line, floor_to, parse_log_time, song_id, utc_date
+from eventloom.functions import decode_line, floor_to, parse_log_time, song_id, utc_date, utc_instant
 from eventloom.operators.common import settled
 from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
 
@@ -157,7 +157,7 @@ def default_as_of(slots: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> Colum
 
 
 def _boundary(as_of, slide_seconds: int) -> Column:
-    secs = F.unix_seconds(as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp"))
+    secs = F.unix_seconds(utc_instant(as_of))
     return secs - F.pmod(secs, F.lit(slide_seconds))
 
 
@@ -183,7 +183,7 @@ def recent_plays(
     )
 
 
-def recent_plays_stale(windows: DataFrame, as_of: Column) -> DataFrame:
+def recent_plays_stale(windows: DataFrame, as_of) -> DataFrame:
     """The last-window table as an overwrite-only writer leaves it.
 
     Over sliding-window rows ended by ``as_of``, each (day, song) keeps the
@@ -192,7 +192,7 @@ def recent_plays_stale(windows: DataFrame, as_of: Column) -> DataFrame:
     song costs one row per map partition.
     """
     return (
-        windows.where(F.col("window_end") <= as_of)
+        windows.where(F.col("window_end") <= utc_instant(as_of))
         .groupBy("day", "song_id")
         .agg(
             F.max_by("play_count", "window_end").alias("play_count"),

@@ -90,7 +90,7 @@ def recent_plays_stale(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     slots = _slots(spark, root)
     if as_of is None:
         slots = checkpointed(slots)
-    cutoff = sg.default_as_of(slots) if as_of is None else F.lit(as_of).cast("timestamp")
+    cutoff = sg.default_as_of(slots) if as_of is None else as_of
     return sg.recent_plays_stale(sg.windows_from_slots(slots), cutoff)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DateType
 
+from eventloom.functions import utc_instant
 from eventloom.operators import songs as sg
 from eventloom.sources.streams import message_files
 from eventloom.streaming import jobs
@@ -114,9 +115,8 @@ def read_recent_plays(spark: SparkSession, store: str, as_of, keep_stale: bool =
     overwrite-only table would.
     """
     windows = read_windows(spark, store)
-    cutoff = F.lit(as_of).cast("timestamp")
     if keep_stale:
-        return sg.recent_plays_stale(windows, cutoff)
-    secs = F.unix_seconds(cutoff)
+        return sg.recent_plays_stale(windows, as_of)
+    secs = F.unix_seconds(utc_instant(as_of))
     boundary = F.timestamp_seconds(secs - F.pmod(secs, F.lit(sg.SLIDE_SECONDS)))
     return windows.where(F.col("window_end") == boundary).select("day", "song_id", "play_count")

@@ -85,3 +85,14 @@ def test_song_increments(spark, tables):
     )
     got = {(r.batch_start, r.action, r.row_key): r.amount for r in songs.song_count_increments(spark, tables).collect()}
     assert got == dict(expected)
+
+
+def test_as_of_is_read_as_utc_in_any_session_zone(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    before = {tuple(r) for r in songs.recent_plays(spark, tables, "2024-03-10 12:34:56").collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = {tuple(r) for r in songs.recent_plays(spark, tables, dt.datetime(2024, 3, 10, 12, 34, 56)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after and before
