@@ -65,7 +65,7 @@ def counter_replay_audit(spark: SparkSession, root: str) -> DataFrame:
     return ct.replay_audit(_mutations(spark, root))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
+# SQL stating the result of each job above (DuckDB dialect, raw tables as views), used as a test oracle.
 EFFECTIVE_MUTATIONS_SQL = """
 WITH last AS (SELECT writer, batch_id, max(attempt) AS attempt FROM store_mutations GROUP BY writer, batch_id)
 SELECT m.* FROM store_mutations m JOIN last USING (writer, batch_id, attempt)

@@ -159,7 +159,7 @@ def relational_word_counts(spark: SparkSession, root: str, origin_epoch: int = B
     return counts.select(batch_id.alias("batch_id"), "word", F.col("total").alias("word_count"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
+# SQL stating the result of each job above (DuckDB dialect, raw tables as views), used as a test oracle.
 _WORDS = (
     "CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim(value, ' '), ' ') END"
