@@ -108,18 +108,26 @@ def clickstream_batch(store: str) -> Callable[[DataFrame, int], None]:
     Writes the batch's rejected lines to ``<store>/rejects`` and its
     increments to the three counter tables ``<store>/daily_clicks``,
     ``<store>/daily_referrer_clicks`` and ``<store>/click_trend``
-    (``row_key``, ``click_count``), each as partition ``batch_id=<n>``.
+    (``row_key``, ``click_count``), each as partition ``batch_id=<n>``.  The
+    batch is parsed once and the counters are aggregated once, then split.
     """
 
-    def counters(table: str) -> Callable[[DataFrame], DataFrame]:
-        def derive(parsed: DataFrame) -> DataFrame:
-            rows = clk.click_counter_rows(acc.with_host(acc.valid_clicks(parsed)))
-            return rows.where(F.col("counter_table") == table).select("row_key", "click_count")
+    def counters(parsed: DataFrame) -> DataFrame:
+        return clk.click_counter_rows(acc.with_host(acc.valid_clicks(parsed)))
 
-        return derive
+    def split(rows: DataFrame, batch_id: int) -> None:
+        for table in CLICK_TABLES:
+            part = rows.where(F.col("counter_table") == table).select("row_key", "click_count")
+            write_batch(part, f"{store}/{table}", batch_id)
 
-    outputs = {"rejects": acc.access_rejects, **{table: counters(table) for table in CLICK_TABLES}}
-    return fan_out(acc.parse_access, outputs, store)
+    def run(messages: DataFrame, batch_id: int) -> None:
+        def work(parsed: DataFrame) -> None:
+            write_batch(acc.access_rejects(parsed), f"{store}/rejects", batch_id)
+            _in_batch(counters(parsed), lambda rows: split(rows, batch_id))
+
+        _in_batch(acc.parse_access(messages), work)
+
+    return run
 
 
 def clickstream_job(
