@@ -120,3 +120,8 @@ def read_recent_plays(spark: SparkSession, store: str, as_of, keep_stale: bool =
     secs = F.unix_seconds(utc_instant(as_of))
     boundary = F.timestamp_seconds(secs - F.pmod(secs, F.lit(sg.SLIDE_SECONDS)))
     return windows.where(F.col("window_end") == boundary).select("day", "song_id", "play_count")
+
+
+def read_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """Rejected lines a clickstream or song job quarantined, with their reason and batch id."""
+    return spark.read.option("basePath", f"{store}/rejects").parquet(f"{store}/rejects/batch_id=*")

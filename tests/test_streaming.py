@@ -207,3 +207,14 @@ def test_sql_per_batch(spark, tmp_path, capsys):
     jobs.start(lines, jobs.sql_batches(query), str(tmp_path / "cp"), available_now=True).awaitTermination()
     printed = capsys.readouterr().out
     assert "batch 0" in printed and "|x   |2    |" in printed and "|y   |1    |" in printed
+
+
+def test_stream_rejects_are_quarantined(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/odd"
+    store = str(tmp_path / "store")
+    streams.song_like_counters(spark, tables, store)
+    rejects = streams.read_rejects(spark, store)
+    expected = Counter(
+        (e["msg_offset"], e["error"]) for e in model.song_events(tables) if e["error"] and e["action"] == "like"
+    )
+    assert Counter((r.msg_offset, r.error) for r in rejects.collect()) == expected
