@@ -15,6 +15,7 @@ a watermark on the arrival time, removes them across batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -270,7 +271,8 @@ def sql_batches(query: str, view: str = "words", rows: int = 20) -> Callable[[Da
 
     def run(lines: DataFrame, batch_id: int) -> None:
         result = tx.batch_sql(tx.line_words(lines), view, query)
-        print(f"-------- batch {batch_id} --------")
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        print(f"-------- batch {batch_id} at {now} UTC --------")
         result.show(rows, truncate=False)
 
     return run
