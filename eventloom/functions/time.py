@@ -16,23 +16,36 @@ from pyspark.sql import functions as F
 _LOG_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date ``year-month-day``, or NULL when that day does not exist (years start at 1).
+
+    Built from date arithmetic only, so no parser setting or ANSI mode
+    changes which dates are accepted.
+    """
+    month_start = F.when((year >= 1) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    days_in_month = F.dayofmonth(F.last_day(month_start))
+    return F.when((day >= 1) & (day <= days_in_month), F.date_add(month_start, day - 1))
+
+
 def parse_log_time(col: Column) -> Column:
     """Parse the first 19 characters of ``col`` as a UTC ``yyyy-MM-dd HH:mm:ss``.
 
     Fields must be zero-padded and form a real calendar time (no February 30,
     hour 24 or second 60).  Anything after the 19th character, such as a
     ``,SSS`` suffix, is ignored.  Returns NULL when the text is not such a time.
-    The calendar date is checked by the date parser and the clock fields by
-    range, and the instant is built from epoch seconds, so the result does not
-    depend on the session time zone.
+    The instant is built from epoch seconds, so the result does not depend on
+    the session time zone or parser settings.
     """
     head = F.substring(col, 1, 19)
-    date = F.try_to_date(F.substring(head, 1, 10), "yyyy-MM-dd")
-    hour = F.substring(head, 12, 2).try_cast("int")
-    minute = F.substring(head, 15, 2).try_cast("int")
-    second = F.substring(head, 18, 2).try_cast("int")
+    shaped = head.rlike(_LOG_TIME)
+
+    def number(start: int, length: int) -> Column:
+        return F.when(shaped, F.substring(head, start, length).try_cast("int"))
+
+    date = calendar_date(number(1, 4), number(6, 2), number(9, 2))
+    hour, minute, second = number(12, 2), number(15, 2), number(18, 2)
     secs = F.unix_date(date).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
-    ok = head.rlike(_LOG_TIME) & date.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
+    ok = date.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, F.timestamp_seconds(secs))
 
 
@@ -71,19 +84,12 @@ def minute_label(ts: Column) -> Column:
 def parse_day_label(col: Column) -> Column:
     """Read the first 8 characters of ``col`` as a ``yyyyMMdd`` date, else NULL."""
     head = F.substring(col, 1, 8)
-    midnight = F.when(
-        head.rlike(r"^[0-9]{8}\z"),
-        F.try_make_timestamp(
-            F.substring(head, 1, 4).try_cast("int"),
-            F.substring(head, 5, 2).try_cast("int"),
-            F.substring(head, 7, 2).try_cast("int"),
-            F.lit(0),
-            F.lit(0),
-            F.lit(0),
-            F.lit("UTC"),
-        ),
-    )
-    return utc_date(midnight)
+    shaped = head.rlike(r"^[0-9]{8}\z")
+
+    def number(start: int, length: int) -> Column:
+        return F.when(shaped, F.substring(head, start, length).try_cast("int"))
+
+    return calendar_date(number(1, 4), number(5, 2), number(7, 2))
 
 
 def utc_instant(value) -> Column:
