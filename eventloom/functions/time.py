@@ -16,15 +16,23 @@ from pyspark.sql import functions as F
 _LOG_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date ``year-month-day``, or NULL when that day does not exist (years start at 1).
+def real_date(year: Column, month: Column, day: Column) -> Column:
+    """Whether ``year-month-day`` is a day of the Gregorian calendar (years start at 1).
 
-    Built from date arithmetic only, so no parser setting or ANSI mode
-    changes which dates are accepted.
+    Plain integer arithmetic, so no parser setting or ANSI mode changes the answer.
     """
-    month_start = F.when((year >= 1) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    days_in_month = F.dayofmonth(F.last_day(month_start))
-    return F.when((day >= 1) & (day <= days_in_month), F.date_add(month_start, day - 1))
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    return (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month)
+
+
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date ``year-month-day``, or NULL when that day does not exist."""
+    return F.when(real_date(year, month, day), F.make_date(year, month, day))
 
 
 def parse_log_time(col: Column) -> Column:
@@ -37,15 +45,14 @@ def parse_log_time(col: Column) -> Column:
     the session time zone or parser settings.
     """
     head = F.substring(col, 1, 19)
-    shaped = head.rlike(_LOG_TIME)
 
     def number(start: int, length: int) -> Column:
-        return F.when(shaped, F.substring(head, start, length).try_cast("int"))
+        return F.substring(head, start, length).try_cast("int")
 
-    date = calendar_date(number(1, 4), number(6, 2), number(9, 2))
+    year, month, day = number(1, 4), number(6, 2), number(9, 2)
     hour, minute, second = number(12, 2), number(15, 2), number(18, 2)
-    secs = F.unix_date(date).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
-    ok = date.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
+    ok = head.rlike(_LOG_TIME) & real_date(year, month, day) & (hour < 24) & (minute < 60) & (second < 60)
+    secs = F.unix_date(F.make_date(year, month, day)).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
     return F.when(ok, F.timestamp_seconds(secs))
 
 
@@ -84,12 +91,8 @@ def minute_label(ts: Column) -> Column:
 def parse_day_label(col: Column) -> Column:
     """Read the first 8 characters of ``col`` as a ``yyyyMMdd`` date, else NULL."""
     head = F.substring(col, 1, 8)
-    shaped = head.rlike(r"^[0-9]{8}\z")
-
-    def number(start: int, length: int) -> Column:
-        return F.when(shaped, F.substring(head, start, length).try_cast("int"))
-
-    return calendar_date(number(1, 4), number(5, 2), number(7, 2))
+    year, month, day = (F.substring(head, start, length).try_cast("int") for start, length in ((1, 4), (5, 2), (7, 2)))
+    return F.when(head.rlike(r"^[0-9]{8}\z") & real_date(year, month, day), F.make_date(year, month, day))
 
 
 def utc_instant(value) -> Column:
