@@ -8,9 +8,12 @@ micro-batch's increments to the ``batch_id=<n>`` partition of a Parquet
 table (``eventloom.streaming.storage``): a retried or replayed batch
 overwrites its own partition and never counts twice.
 
-Re-delivered copies of a message carry the same (topic, partition, offset)
-and arrival time, so a stateful de-duplication on those columns, bounded by
-a watermark on the arrival time, removes them across batches.
+Re-delivered copies of a message carry the same (topic, partition, offset).
+Kafka hands out each partition's messages in offset order, so the counter
+jobs remember, per topic partition, the highest offset processed so far
+(``<store>/offsets``, one row per partition and batch) and treat any message
+at or below it as a re-delivery.  Unlike a watermark, this never drops an
+original message from a partition that lags behind the others.
 """
 
 from __future__ import annotations
@@ -18,19 +21,30 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventloom.operators import access as acc
 from eventloom.operators import clicks as clk
 from eventloom.operators import songs as sg
 from eventloom.operators import text as tx
-from eventloom.sources.tables import MESSAGE_KEY
+from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
 from eventloom.streaming.storage import write_batch
 
-# How long after a message's arrival a re-delivered copy can still show up.
-REDELIVERY_WINDOW = "1 hour"
+# Highest offset processed per topic partition, kept per batch.
+OFFSET_MARKS = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("max_offset", LongType()),
+    ]
+)
+
+# Offset marks up to this many topic partitions are broadcast.
+MARKS_BROADCAST_LIMIT = 100_000
 
 CLICK_TRIGGER = "60 seconds"
 SONG_TRIGGER = "5 seconds"
@@ -61,15 +75,6 @@ def start(
     return writer.start()
 
 
-def without_redeliveries(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop re-delivered message copies across micro-batches.
-
-    State holds each message key until the arrival-time watermark passes it
-    by ``window``, so it stays bounded however long the job runs.
-    """
-    return messages.withWatermark("kafka_ts", window).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-
-
 def _in_batch(batch: DataFrame, work: Callable[[DataFrame], None]) -> None:
     """Run ``work`` on a persisted batch, so several outputs share one parse."""
     batch.persist()
@@ -79,6 +84,57 @@ def _in_batch(batch: DataFrame, work: Callable[[DataFrame], None]) -> None:
         batch.unpersist()
 
 
+def _marks(spark, store: str, batch_id: int) -> DataFrame:
+    """Offset marks left by batch ``batch_id`` (none before the first batch)."""
+    path = f"{store}/offsets/batch_id={int(batch_id)}"
+    try:
+        return spark.read.schema(OFFSET_MARKS).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], OFFSET_MARKS)
+
+
+def unseen_messages(messages: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The batch's messages that no earlier batch processed, one row per message.
+
+    A message whose offset is at or below its partition's mark from batch
+    ``batch_id - 1`` is a re-delivery; copies inside the batch collapse to
+    one row.  The marks hold one row per topic partition, so they are
+    broadcast once a row-count check confirms that.
+    """
+    previous = _marks(messages.sparkSession, store, batch_id - 1).withColumnRenamed("max_offset", "_seen")
+    if tx.is_small(previous, MARKS_BROADCAST_LIMIT):
+        previous = F.broadcast(previous)
+    fresh = messages.join(previous, ["topic", "kafka_partition"], "left").where(
+        F.col("_seen").isNull() | (F.col("msg_offset") > F.col("_seen"))
+    )
+    return distinct_messages(fresh.drop("_seen"))
+
+
+def save_marks(messages: DataFrame, store: str, batch_id: int) -> None:
+    """Record the highest offset seen per topic partition up to and including this batch."""
+    spark = messages.sparkSession
+    seen = messages.groupBy("topic", "kafka_partition").agg(F.max("msg_offset").alias("max_offset"))
+    marks = seen.unionByName(_marks(spark, store, batch_id - 1)).groupBy("topic", "kafka_partition").agg(
+        F.max("max_offset").alias("max_offset")
+    )
+    write_batch(marks, f"{store}/offsets", batch_id)
+
+
+def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap per-batch ``work`` so it sees each message once across batches and replays."""
+
+    def run(messages: DataFrame, batch_id: int) -> None:
+        def process(batch: DataFrame) -> None:
+            work(unseen_messages(batch, store, batch_id), batch_id)
+            save_marks(batch, store, batch_id)
+
+        _in_batch(messages.select("topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value"), process)
+
+    return run
+
+
 def fan_out(
     prepare: Callable[[DataFrame], DataFrame], outputs: dict[str, Callable[[DataFrame], DataFrame]], store: str
 ) -> Callable[[DataFrame, int], None]:
@@ -139,7 +195,7 @@ def clickstream_job(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Consume access-log messages and keep daily, per-referrer and 30-minute click counters."""
-    return start(without_redeliveries(messages), clickstream_batch(store), checkpoint, every, available_now)
+    return start(messages, once_per_message(store, clickstream_batch(store)), checkpoint, every, available_now)
 
 
 def song_batch(store: str, action: str, preview: bool = True) -> Callable[[DataFrame, int], None]:
@@ -171,7 +227,7 @@ def song_job(
     """Consume one song topic and keep per-day counters of ``action`` per song."""
     topic = {v: k for k, v in sg.SONG_TOPICS.items()}[action]
     mine = messages.where(F.col("topic") == topic)
-    return start(without_redeliveries(mine), song_batch(store, action), checkpoint, every, available_now)
+    return start(mine, once_per_message(store, song_batch(store, action)), checkpoint, every, available_now)
 
 
 def recent_plays_job(

@@ -218,3 +218,29 @@ def test_stream_rejects_are_quarantined(spark, data_dir, tmp_path):
         (e["msg_offset"], e["error"]) for e in model.song_events(tables) if e["error"] and e["action"] == "like"
     )
     assert Counter((r.msg_offset, r.error) for r in rejects.collect()) == expected
+
+
+def test_lagging_partition_is_counted_whole(spark, tmp_path):
+    # Access-log lines made up for the test: partition 1 lags three hours behind
+    # partition 0 and arrives in a later batch, together with a copy of a
+    # partition-0 message that was already counted.
+    schema = "topic string, kafka_partition int, msg_offset bigint, kafka_ts timestamp, msg_key binary, msg_value binary"
+    day = model.dt.datetime(2024, 3, 1)
+
+    def line(hour, item):
+        return f"192.0.2.1\t2024-03-01 {hour:02d}:00:00\tGET /music/{item}.html HTTP/1.1\t200\t-".encode()
+
+    first = [("web_access", 0, i, day.replace(hour=12), None, line(12, 5)) for i in range(3)]
+    later = [("web_access", 1, i, day.replace(hour=9), None, line(9, 6)) for i in range(4)] + [first[0]]
+    inbox, scratch, store = str(tmp_path / "inbox"), str(tmp_path / "scratch"), str(tmp_path / "store")
+    for i, rows in enumerate([first, later]):
+        _write_file(spark, spark.createDataFrame(rows, schema), scratch, inbox, i)
+    stream = parquet_files(spark, inbox, spark.createDataFrame([], schema).schema, 1)
+    jobs.clickstream_job(stream, store, f"{store}/cp", available_now=True).awaitTermination()
+    got = {(r.counter_table, r.row_key): r.click_count for r in streams.read_click_counters(spark, store).collect()}
+    assert got[("daily_clicks", "20240301_5")] == 3
+    assert got[("daily_clicks", "20240301_6")] == 4
+    # Replaying the second batch changes nothing.
+    jobs.once_per_message(store, jobs.clickstream_batch(store))(spark.createDataFrame(later, schema), 1)
+    again = {(r.counter_table, r.row_key): r.click_count for r in streams.read_click_counters(spark, store).collect()}
+    assert again == got
