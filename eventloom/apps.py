@@ -12,13 +12,18 @@ Examples::
     python -m eventloom.apps sql-word-count --socket localhost:9999 --checkpoint ... \\
         --query "SELECT word, count(*) AS total FROM words GROUP BY word"
     python -m eventloom.apps message-count --brokers b1:9092 --topics chatter --checkpoint ...
+    python -m eventloom.apps batch --job clickstream.daily_clicks --tables /data/logs --out /warehouse/daily_clicks
 
-Each command runs until stopped; ``--once`` processes what is available and exits.
+Streaming commands run until stopped; ``--once`` processes what is available
+and exits.  ``batch`` runs one ready-made job from ``eventloom.plans`` over a
+folder of tables and writes its result as Parquet, partitioned by ``day`` when
+the result has that column.
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +84,30 @@ def _parser() -> argparse.ArgumentParser:
     add("running-word-count", lines=True).add_argument("--out", required=True)
     add("sql-word-count", lines=True).add_argument("--query", required=True)
     add("message-count", kafka=True)
+    batch = sub.add_parser("batch")
+    batch.add_argument("--job", required=True, help="module.function in eventloom.plans, e.g. songs.daily_plays")
+    batch.add_argument("--tables", required=True, help="folder holding the input tables")
+    batch.add_argument("--out", required=True, help="folder the result is written to (replaced)")
     return parser
 
 
+def run_batch(spark: SparkSession, job: str, tables: str, out: str) -> None:
+    """Run ``eventloom.plans.<job>`` over ``tables`` and write the result to ``out``."""
+    module, _, name = job.rpartition(".")
+    fn = getattr(importlib.import_module(f"eventloom.plans.{module}"), name)
+    result = fn(spark, tables)
+    writer = result.write.mode("overwrite")
+    if "day" in result.columns:
+        writer = writer.partitionBy("day")
+    writer.parquet(out)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"eventloom-{args.command}").getOrCreate()
+    if args.command == "batch":
+        run_batch(spark, args.job, args.tables, args.out)
+        return
     if not spark.conf.get(STATE_STORE_CONF, None):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     once = args.once

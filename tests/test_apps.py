@@ -28,3 +28,14 @@ def test_song_action_is_checked():
     with pytest.raises(SystemExit):
         _parser().parse_args(["songs", "--action", "skip", "--brokers", "b", "--topics", "t", "--store", "s",
                               "--checkpoint", "c"])
+
+
+def test_batch_command_writes_the_job_result(spark, data_dir, tmp_path):
+    from eventloom.apps import run_batch
+    from eventloom.plans import clickstream
+
+    out = str(tmp_path / "daily")
+    run_batch(spark, "clickstream.daily_clicks", f"{data_dir}/sf0.001", out)
+    written = {(r.day, r.item_id, r.click_count) for r in spark.read.parquet(out).collect()}
+    expected = {tuple(r) for r in clickstream.daily_clicks(spark, f"{data_dir}/sf0.001").collect()}
+    assert written == expected
