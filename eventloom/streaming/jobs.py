@@ -113,7 +113,12 @@ def unseen_messages(messages: DataFrame, store: str, batch_id: int) -> DataFrame
 
 
 def save_marks(messages: DataFrame, store: str, batch_id: int) -> None:
-    """Record the highest offset seen per topic partition up to and including this batch."""
+    """Record the highest offset seen per topic partition up to and including this batch.
+
+    A re-delivered copy's offset is at or below the previous mark, so taking
+    the maximum over the whole batch, copies included, gives the same marks;
+    it reads only the three key columns.
+    """
     spark = messages.sparkSession
     seen = messages.groupBy("topic", "kafka_partition").agg(F.max("msg_offset").alias("max_offset"))
     marks = seen.unionByName(_marks(spark, store, batch_id - 1)).groupBy("topic", "kafka_partition").agg(
@@ -123,14 +128,16 @@ def save_marks(messages: DataFrame, store: str, batch_id: int) -> None:
 
 
 def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap per-batch ``work`` so it sees each message once across batches and replays."""
+    """Wrap per-batch ``work`` so it sees each message once across batches and replays.
 
-    def run(messages: DataFrame, batch_id: int) -> None:
-        def process(batch: DataFrame) -> None:
-            work(unseen_messages(batch, store, batch_id), batch_id)
-            save_marks(batch, store, batch_id)
+    The new offset marks are written only after ``work`` succeeds, so a batch
+    that fails part-way is replayed against the same marks.
+    """
 
-        _in_batch(messages.select("topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value"), process)
+    def run(messages: DataFrame, batch_id: int) -> None:
+        columns = messages.select("topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value")
+        work(unseen_messages(columns, store, batch_id), batch_id)
+        save_marks(columns, store, batch_id)
 
     return run
 
