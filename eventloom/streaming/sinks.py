@@ -37,6 +37,12 @@ def to_console(stream: DataFrame, checkpoint: str, rows: int = 10, mode: str = "
     return (writer.trigger(processingTime=every) if every else writer).start()
 
 
+def batch_statements(table: str, batch_id: int, batch_col: str = "batch_id") -> tuple[str, str]:
+    """The statements that clear one batch from a relational table: (delete, count of what is left)."""
+    where = f"{batch_col} = {int(batch_id)}"
+    return f"DELETE FROM {table} WHERE {where}", f"SELECT COUNT(*) AS n FROM {table} WHERE {where}"
+
+
 def replace_jdbc_batch(
     batch: DataFrame,
     batch_id: int,
@@ -55,13 +61,13 @@ def replace_jdbc_batch(
     escaping.  Connection details come from the caller.
     """
     props = dict(properties or {})
-    spark = batch.sparkSession
+    delete, remaining = batch_statements(table, batch_id, batch_col)
     left = (
-        spark.read.format("jdbc")
+        batch.sparkSession.read.format("jdbc")
         .options(**props)
         .option("url", url)
-        .option("query", f"SELECT COUNT(*) AS n FROM {table} WHERE {batch_col} = {int(batch_id)}")
-        .option("sessionInitStatement", f"DELETE FROM {table} WHERE {batch_col} = {int(batch_id)}")
+        .option("query", remaining)
+        .option("sessionInitStatement", delete)
         .load()
         .first()[0]
     )

@@ -39,3 +39,11 @@ def test_batch_command_writes_the_job_result(spark, data_dir, tmp_path):
     written = {(r.day, r.item_id, r.click_count) for r in spark.read.parquet(out).collect()}
     expected = {tuple(r) for r in clickstream.daily_clicks(spark, f"{data_dir}/sf0.001").collect()}
     assert written == expected
+
+
+def test_jdbc_batch_statements():
+    from eventloom.streaming.sinks import batch_statements
+
+    delete, remaining = batch_statements("word_counts", 7)
+    assert delete == "DELETE FROM word_counts WHERE batch_id = 7"
+    assert remaining == "SELECT COUNT(*) AS n FROM word_counts WHERE batch_id = 7"
