@@ -5,7 +5,8 @@ until the table is consumed (``availableNow``), and returns the job's
 counter table as readers see it.  The result does not depend on how the
 input is cut into micro-batches, on restarts, or on a batch being replayed.
 Jobs write under a fresh folder inside the shared checkpoint folder unless a
-``store`` folder is given.
+``store`` folder is given.  The runs use one shuffle partition per core: a
+micro-batch does not coalesce partitions adaptively.
 """
 
 from __future__ import annotations
@@ -66,7 +67,11 @@ def clickstream_counters(spark: SparkSession, root: str, store: str | None = Non
     """Run the clickstream job over ``access_messages`` and return its three counter tables."""
     store = store or run_dir(spark, "clickstream")
     query = jobs.clickstream_job(
-        message_files(spark, root, "access_messages"), store, f"{store}/checkpoint", available_now=True
+        message_files(spark, root, "access_messages"),
+        store,
+        f"{store}/checkpoint",
+        available_now=True,
+        partitions=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return read_click_counters(spark, store)
@@ -75,7 +80,12 @@ def clickstream_counters(spark: SparkSession, root: str, store: str | None = Non
 def _song_counters_run(spark: SparkSession, root: str, action: str, store: str | None) -> DataFrame:
     store = store or run_dir(spark, f"song_{action}")
     query = jobs.song_job(
-        message_files(spark, root, "song_messages"), action, store, f"{store}/checkpoint", available_now=True
+        message_files(spark, root, "song_messages"),
+        action,
+        store,
+        f"{store}/checkpoint",
+        available_now=True,
+        partitions=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return read_song_counters(spark, store, action)
@@ -100,7 +110,11 @@ def watermarked_sliding_plays(spark: SparkSession, root: str, store: str | None
     """Run the recent-plays job over ``song_messages`` and return the windows it closed."""
     store = store or run_dir(spark, "recent_plays")
     query = jobs.recent_plays_job(
-        message_files(spark, root, "song_messages"), store, f"{store}/checkpoint", available_now=True
+        message_files(spark, root, "song_messages"),
+        store,
+        f"{store}/checkpoint",
+        available_now=True,
+        partitions=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return read_windows(spark, store)

@@ -59,11 +59,13 @@ def start(
     every: str | None = None,
     available_now: bool = False,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` on every micro-batch of ``stream``.
 
     ``every`` is the trigger interval; ``available_now=True`` processes what
-    is there now and stops, which serves backfills and tests.
+    is there now and stops, which serves backfills and tests.  ``partitions``
+    sets the shuffle width of the per-batch work (see ``start_with_partitions``).
     """
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if name:
@@ -72,7 +74,29 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif every:
         writer = writer.trigger(processingTime=every)
-    return writer.start()
+    return start_with_partitions(writer, stream.sparkSession, partitions)
+
+
+def start_with_partitions(writer, spark, partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query, optionally with its own shuffle width.
+
+    A new query copies the session configuration when it starts; its
+    micro-batches, their ``foreachBatch`` work and its state all use that
+    copy, and a stateful query keeps the shuffle width of its first batch in
+    its checkpoint.  The width is therefore applied only while the query
+    starts and the session is left as it was.  Micro-batches do not coalesce
+    partitions adaptively, so a small stream wants a small width; a large
+    one enough partitions that each holds a manageable share.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _in_batch(batch: DataFrame, work: Callable[[DataFrame], None]) -> None:
@@ -200,9 +224,11 @@ def clickstream_job(
     checkpoint: str,
     every: str = CLICK_TRIGGER,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Consume access-log messages and keep daily, per-referrer and 30-minute click counters."""
-    return start(messages, once_per_message(store, clickstream_batch(store)), checkpoint, every, available_now)
+    work = once_per_message(store, clickstream_batch(store))
+    return start(messages, work, checkpoint, every, available_now, partitions=partitions)
 
 
 def song_batch(store: str, action: str, preview: bool = True) -> Callable[[DataFrame, int], None]:
@@ -230,11 +256,13 @@ def song_job(
     checkpoint: str,
     every: str = SONG_TRIGGER,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Consume one song topic and keep per-day counters of ``action`` per song."""
     topic = {v: k for k, v in sg.SONG_TOPICS.items()}[action]
     mine = messages.where(F.col("topic") == topic)
-    return start(mine, once_per_message(store, song_batch(store, action)), checkpoint, every, available_now)
+    work = once_per_message(store, song_batch(store, action))
+    return start(mine, work, checkpoint, every, available_now, partitions=partitions)
 
 
 def recent_plays_job(
@@ -244,6 +272,7 @@ def recent_plays_job(
     lateness: str = "10 minutes",
     every: str = RECENT_PLAYS_TRIGGER,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the sliding one-hour play windows, each written once when it closes.
 
@@ -272,7 +301,7 @@ def recent_plays_job(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    return start_with_partitions(writer, messages.sparkSession, partitions)
 
 
 def word_count_job(
@@ -283,6 +312,7 @@ def word_count_job(
     rows: int = 10,
     sink: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Word counts per arrival interval of ``seconds``, each interval emitted once.
 
@@ -302,7 +332,7 @@ def word_count_job(
     else:
         writer = writer.foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
-    return writer.start()
+    return start_with_partitions(writer, lines.sparkSession, partitions)
 
 
 def running_word_count_job(
@@ -312,6 +342,7 @@ def running_word_count_job(
     changed_only: bool = False,
     every: str = TEXT_TRIGGER,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running word totals since the stream started, kept in checkpointed state.
 
@@ -326,7 +357,7 @@ def running_word_count_job(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    return start_with_partitions(writer, lines.sparkSession, partitions)
 
 
 def sql_batches(query: str, view: str = "words", rows: int = 20) -> Callable[[DataFrame, int], None]:
