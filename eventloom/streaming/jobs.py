@@ -136,15 +136,15 @@ def unseen_messages(messages: DataFrame, store: str, batch_id: int) -> DataFrame
     return distinct_messages(fresh.drop("_seen"))
 
 
-def save_marks(messages: DataFrame, store: str, batch_id: int) -> None:
-    """Record the highest offset seen per topic partition up to and including this batch.
+def save_marks(fresh: DataFrame, store: str, batch_id: int) -> None:
+    """Record the highest offset processed per topic partition up to and including this batch.
 
-    A re-delivered copy's offset is at or below the previous mark, so taking
-    the maximum over the whole batch, copies included, gives the same marks;
-    it reads only the three key columns.
+    ``fresh`` is the batch after ``unseen_messages``.  A re-delivered copy's
+    offset is at or below the previous mark, so the previous marks raised by
+    the fresh rows equal the maximum over the whole batch.
     """
-    spark = messages.sparkSession
-    seen = messages.groupBy("topic", "kafka_partition").agg(F.max("msg_offset").alias("max_offset"))
+    spark = fresh.sparkSession
+    seen = fresh.groupBy("topic", "kafka_partition").agg(F.max("msg_offset").alias("max_offset"))
     marks = seen.unionByName(_marks(spark, store, batch_id - 1)).groupBy("topic", "kafka_partition").agg(
         F.max("max_offset").alias("max_offset")
     )
@@ -154,14 +154,19 @@ def save_marks(messages: DataFrame, store: str, batch_id: int) -> None:
 def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap per-batch ``work`` so it sees each message once across batches and replays.
 
-    The new offset marks are written only after ``work`` succeeds, so a batch
-    that fails part-way is replayed against the same marks.
+    The batch's unseen messages are persisted, so the source is read once per
+    batch for both ``work`` and the new offset marks.  The marks are written
+    only after ``work`` succeeds, so a batch that fails part-way is replayed
+    against the same marks.
     """
 
     def run(messages: DataFrame, batch_id: int) -> None:
+        def process(fresh: DataFrame) -> None:
+            work(fresh, batch_id)
+            save_marks(fresh, store, batch_id)
+
         columns = messages.select("topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value")
-        work(unseen_messages(columns, store, batch_id), batch_id)
-        save_marks(columns, store, batch_id)
+        _in_batch(unseen_messages(columns, store, batch_id), process)
 
     return run
 
