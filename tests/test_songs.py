@@ -62,7 +62,9 @@ def test_sliding_and_recent_plays(spark, tables):
     assert {(r.day, r.song_id): r.play_count for r in songs.recent_plays(spark, tables).collect()} == dict(recent)
     stale = {}
     for (end, day, song), n in windows.items():
-        if end <= boundary and (day, song) not in stale or (end <= boundary and end > stale[(day, song)][1]):
+        if end > boundary:
+            continue
+        if (day, song) not in stale or end > stale[(day, song)][1]:
             stale[(day, song)] = (n, end)
     got = {(r.day, r.song_id): (r.play_count, r.last_window_end) for r in songs.recent_plays_stale(spark, tables).collect()}
     assert got == stale
