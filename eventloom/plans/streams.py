@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DateType
 
-from eventloom.functions import utc_instant
+from eventloom.functions import parse_day_label, utc_instant
 from eventloom.operators import songs as sg
 from eventloom.sources.streams import message_files
 from eventloom.streaming import jobs
-from eventloom.streaming.storage import read_counts, read_latest, run_dir
+from eventloom.streaming.storage import publish_by_day, read_counts, read_latest, run_dir
 
 CLICK_COUNTERS = StructType([StructField("row_key", StringType()), StructField("click_count", LongType())])
 
@@ -139,3 +139,18 @@ def read_recent_plays(spark: SparkSession, store: str, as_of, keep_stale: bool =
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Rejected lines a clickstream or song job quarantined, with their reason and batch id."""
     return spark.read.option("basePath", f"{store}/rejects").parquet(f"{store}/rejects/batch_id=*")
+
+
+def publish_click_counters(spark: SparkSession, store: str, path: str) -> DataFrame:
+    """Fold a clickstream store's per-batch counters into a day-partitioned table at ``path``.
+
+    The day is the ``yyyyMMdd`` that each row key starts with.  Only the days
+    present are replaced, so the publish can run on a schedule next to the
+    streaming job, and readers of ``path`` see a few files per day instead of
+    one per micro-batch.
+    """
+    counters = read_click_counters(spark, store).select(
+        parse_day_label(F.col("row_key")).alias("day"), "counter_table", "row_key", "click_count"
+    )
+    publish_by_day(counters, path)
+    return spark.read.parquet(path)

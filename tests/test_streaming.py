@@ -244,3 +244,13 @@ def test_lagging_partition_is_counted_whole(spark, tmp_path):
     jobs.once_per_message(store, jobs.clickstream_batch(store))(spark.createDataFrame(later, schema), 1)
     again = {(r.counter_table, r.row_key): r.click_count for r in streams.read_click_counters(spark, store).collect()}
     assert again == got
+
+
+def test_publish_click_counters_by_day(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.01"
+    store, out = str(tmp_path / "store"), str(tmp_path / "published")
+    counters = {(r.counter_table, r.row_key): r.click_count
+                for r in streams.clickstream_counters(spark, tables, store).collect()}
+    published = streams.publish_click_counters(spark, store, out).collect()
+    assert {(r.counter_table, r.row_key): r.click_count for r in published} == counters
+    assert all(r.day.strftime("%Y%m%d") == r.row_key[:8] for r in published)
