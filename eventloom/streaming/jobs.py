@@ -13,7 +13,9 @@ Kafka hands out each partition's messages in offset order, so the counter
 jobs remember, per topic partition, the highest offset processed so far
 (``<store>/offsets``, one row per partition and batch) and treat any message
 at or below it as a re-delivery.  Unlike a watermark, this never drops an
-original message from a partition that lags behind the others.
+original message from a partition that lags behind the others.  It relies on
+each partition arriving in offset order, which Kafka guarantees; message
+files landed in a folder must therefore be landed in arrival order.
 """
 
 from __future__ import annotations

@@ -35,11 +35,18 @@ def _stage(spark, folder, tables, name, parts):
 
 
 def _move_in(src, inbox, i):
-    """Land the Parquet files written under ``src`` directly in ``inbox``."""
+    """Land the Parquet files written under ``src`` directly in ``inbox``, as arrival ``i``.
+
+    The file source reads files in order of modification time, so each
+    arrival gets a strictly later time than the ones before it.
+    """
     os.makedirs(inbox, exist_ok=True)
-    for name in sorted(os.listdir(src)):
+    landed = 1_700_000_000 + 10 * i
+    for k, name in enumerate(sorted(os.listdir(src))):
         if name.endswith(".parquet") and not name.startswith("."):
-            shutil.copy(os.path.join(src, name), os.path.join(inbox, f"f{i}-{name}"))
+            target = os.path.join(inbox, f"f{i}-{name}")
+            shutil.copy(os.path.join(src, name), target)
+            os.utime(target, (landed + k, landed + k))
 
 
 def _write_file(spark, df, scratch, inbox, i):
