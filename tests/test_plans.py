@@ -57,3 +57,11 @@ def test_preview_limits_rows_before_the_shuffle(spark, folder):
 def test_filters_reach_the_scan(spark, folder):
     plan = _plan(text.socket_word_counts(spark, folder))
     assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,socket)]" in plan
+
+
+def test_parse_stays_in_one_codegen_stage(spark, folder):
+    import re
+
+    plan = _plan(clickstream.daily_clicks(spark, folder))
+    stages = {m.group(2): m.group(1) for m in re.finditer(r"\*\((\d+)\) (Generate|Filter) ", plan)}
+    assert set(stages) == {"Generate", "Filter"} and stages["Generate"] == stages["Filter"]
