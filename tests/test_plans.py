@@ -62,6 +62,8 @@ def test_filters_reach_the_scan(spark, folder):
 def test_parse_stays_in_one_codegen_stage(spark, folder):
     import re
 
-    plan = _plan(clickstream.daily_clicks(spark, folder))
+    df = clickstream.daily_clicks(spark, folder)
+    df.collect()
+    plan = _plan(df)
     stages = {m.group(2): m.group(1) for m in re.finditer(r"\*\((\d+)\) (Generate|Filter) ", plan)}
     assert set(stages) == {"Generate", "Filter"} and stages["Generate"] == stages["Filter"]
