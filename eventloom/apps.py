@@ -119,7 +119,8 @@ def main(argv: list[str] | None = None) -> None:
         if args.action == "play":
             queries.append(jobs.recent_plays_job(messages, args.store, f"{args.checkpoint}/recent", available_now=once))
     elif args.command == "word-count":
-        queries = [jobs.word_count_job(_lines(spark, args), args.checkpoint, available_now=once)]
+        mode = "update" if once else "append"
+        queries = [jobs.word_count_job(_lines(spark, args), args.checkpoint, available_now=once, output_mode=mode)]
     elif args.command == "running-word-count":
 
         def keep_totals(batch: DataFrame, batch_id: int) -> None:

@@ -320,12 +320,16 @@ def word_count_job(
     sink: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = False,
     partitions: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Word counts per arrival interval of ``seconds``, each interval emitted once.
 
     The watermark on the arrival time has no delay, so an interval is final
     once a later one has started.  By default each interval's counts are
-    previewed on the console (``rows`` rows); ``sink`` replaces that.
+    previewed on the console (``rows`` rows); ``sink`` replaces that.  In
+    ``append`` mode the newest interval waits for a later arrival; a one-off
+    run over what is there (``available_now``) can use ``update`` mode to see
+    every interval's count as it stands.
     """
     words = tx.line_words(lines.withWatermark(time_col, "0 seconds"), time_col)
     counts = (
@@ -333,7 +337,7 @@ def word_count_job(
         .agg(F.count(F.lit(1)).alias("total"))
         .select(F.col("w.start").alias("batch_start"), "word", "total")
     )
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink is None:
         writer = writer.format("console").option("numRows", str(rows)).option("truncate", "false")
     else:
