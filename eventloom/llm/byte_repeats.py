@@ -43,7 +43,7 @@ class SuffixArrays:
 
 
 class ByteRepeats(Repeats):
-    window, gram = 100, 16
+    window, gram = 100, 12
 
     def symbols(self, texts):
         joined = b"".join(texts)
@@ -52,27 +52,19 @@ class ByteRepeats(Repeats):
         for step in (1, 2, 4):  # eight bytes from each on
             words = words[:-step] | (words[step:] << np.uint64(8 * step))
         hashes = (words[:size] ^ (words[:size] >> np.uint64(31))) * MIX
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX + words[8 : 8 + size] * np.uint64(0xC2B2AE3D27D4EB4F)
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX + words[self.gram - 8 :][:size] * np.uint64(0xC2B2AE3D27D4EB4F)
         return np.array([len(t) for t in texts]), hashes ^ (hashes >> np.uint64(32)), np.arange(size + 1), joined
 
     def repeated(self, packed):
-        arrays, flags, waiting, count = SuffixArrays(), [], [], 0
-
-        def suffixes(text: bytes) -> np.ndarray:
-            return np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), self.window)
-
-        def scan() -> None:
-            batch = np.ascontiguousarray(np.concatenate(waiting)).view(f"S{self.window}").ravel()
-            flags.extend(np.split(arrays.add(batch), np.cumsum([len(w) for w in waiting])[:-1]))
-
-        for text in packed:
-            waiting.append(suffixes(text))
-            count += len(waiting[-1])
-            if count >= BATCH:
-                scan()
-                waiting, count = [], 0
-        if waiting:
-            scan()
+        arrays, flags = SuffixArrays(), []
+        counts = np.array([len(text) - self.window + 1 for text in packed])
+        batch = np.cumsum(counts) // BATCH
+        edges = np.flatnonzero(np.r_[True, batch[1:] != batch[:-1], True]).tolist()
+        for a, b in zip(edges, edges[1:]):
+            joined = np.frombuffer(b"".join(packed[a:b]), np.uint8)
+            inside = np.arange(counts[a:b].sum()) + np.repeat(np.arange(b - a) * (self.window - 1), counts[a:b])
+            suffixes = np.lib.stride_tricks.sliding_window_view(joined, self.window)[inside]
+            flags += np.split(arrays.add(suffixes.view(f"S{self.window}").ravel()), np.cumsum(counts[a:b])[:-1])
         return flags
 
 

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from eventloom.llm.text import raw_texts
 
 #: Bytes of text whose windows are found at once, and of packed strings sent at once.
-READ, SEND = 4 << 20, 64 << 20
+READ, SEND = 1 << 18, 64 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64((1 << 32) - 1)
-RUN = pa.schema([("key", pa.uint64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int64()),
-                 ("count", pa.int64()), ("packed", pa.binary())])
+RUN = pa.schema([("key", pa.uint32()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()),
+                 ("count", pa.int32()), ("packed", pa.binary())])
 
 
 ORDER = [("doc_id", "ascending"), ("version", "ascending"), ("start", "ascending")]
@@ -41,11 +41,18 @@ def in_order(runs: pa.Table) -> pa.Table:
     return runs.filter(pa.array(np.r_[True, (own[:, 1:] != own[:, :-1]).any(axis=0)][: len(runs)]))
 
 
-def seen_before(packed: pa.ChunkedArray) -> np.ndarray:
-    """Whether each string equals an earlier one."""
-    codes = packed.combine_chunks().dictionary_encode().indices.to_numpy()
-    again = np.ones(len(codes), bool)
-    again[np.unique(codes, return_index=True)[1]] = False
+def several(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once."""
+    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[inverse] > 1
+
+
+def seen_before(runs: pa.Table) -> np.ndarray:
+    """Whether each run's string equals that of an earlier run; equal strings have equal keys."""
+    again = several(runs["key"].to_numpy())
+    rows = np.flatnonzero(again)
+    codes = runs["packed"].take(pa.array(rows)).combine_chunks().dictionary_encode().indices.to_numpy()
+    again[rows[np.unique(codes, return_index=True)[1]]] = False
     return again
 
 
@@ -90,7 +97,8 @@ class Repeats(ABC):
         start, text = at[new], text[new]
         ends = places[start + count + self.window - 1].tolist()
         packed = [joined[a:b] for a, b in zip(places[start].tolist(), ends)]
-        columns = [hashes[where[new]], doc_ids[text], versions[text], start - first[text], count, packed]
+        keys = (hashes[where[new]] >> np.uint64(32)).astype(np.uint32)
+        columns = [keys, doc_ids[text], versions[text], start - first[text], count.astype(np.int32), packed]
         return pa.table(columns, schema=RUN)
 
     def sent(self, buckets: int):
@@ -99,16 +107,17 @@ class Repeats(ABC):
         def packets(waiting: list[pa.Table]) -> Iterator[pa.RecordBatch]:
             runs = in_order(pa.concat_tables(waiting))
             # Of equal strings only the first travels whole: the others are known to be repeats.
-            known = seen_before(runs["packed"])
+            known = seen_before(runs)
             runs = runs.set_column(5, "packed", pc.if_else(pa.array(known), None, runs["packed"]))
-            spread = np.where(known, runs["version"].to_numpy().view(np.uint64), runs["key"].to_numpy())
+            spread = np.where(known, runs["version"].to_numpy().view(np.uint32), runs["key"].to_numpy()).astype(np.uint64)
             bucket = ((spread * MIX) >> np.uint64(33)).astype(np.int64) % buckets
             order = np.argsort(bucket, kind="stable")
             runs, bucket = runs.take(pa.array(order)), bucket[order]
             edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
             for a, b in zip(edges[:-1], edges[1:]):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                with pa.ipc.new_stream(sink, RUN, options=options) as writer:
                     writer.write_table(runs.slice(a, b - a).combine_chunks())
                 yield pa.RecordBatch.from_pydict({"bucket": [bucket[a]], "runs": [sink.getvalue().to_pybytes()]})
 
@@ -135,10 +144,9 @@ class Repeats(ABC):
         known = runs["packed"].is_null()
         stretches = [runs.filter(known).select(["doc_id", "version", "start", "count"])]
         runs = runs.filter(pc.invert(known))
-        _, inverse, counts = np.unique(runs["key"].to_numpy(), return_inverse=True, return_counts=True)
-        runs = in_order(runs.filter(pa.array(counts[inverse] > 1)))
+        runs = in_order(runs.filter(pa.array(several(runs["key"].to_numpy()))))
         if len(runs):
-            again = seen_before(runs["packed"])
+            again = seen_before(runs)
             stretches.append(runs.filter(pa.array(again)).select(["doc_id", "version", "start", "count"]))
             runs = runs.filter(pa.array(~again))
             found = self.repeated(runs["packed"].to_pylist())
@@ -151,9 +159,9 @@ class Repeats(ABC):
             count = np.diff(np.r_[begin, len(flags)])
             begin, count = begin[flags[begin]], count[flags[begin]]
             ids, versions, starts = (runs[c].to_numpy()[row[begin]] for c in ("doc_id", "version", "start"))
-            stretches.append(pa.table([ids, versions, starts + place[begin], count], ["doc_id", "version", "start", "count"]))
+            stretches.append(pa.table([ids, versions, starts + place[begin], count.astype(np.int32)], ["doc_id", "version", "start", "count"]))
         found = pa.concat_tables(stretches)
-        end = pc.add(pc.add(found["start"], found["count"]), self.window - 1)
+        end = pc.add(pc.add(found["start"], found["count"].cast(pa.int64())), self.window - 1)
         return pa.table([found["doc_id"], found["version"], found["start"], end], ["doc_id", "version", "begin", "end"])
 
     def stretches(self, documents: DataFrame) -> DataFrame:
@@ -166,14 +174,14 @@ class Repeats(ABC):
         spark = documents.sparkSession
         first = F.lit(-(2**63)).cast("bigint")
         rows = documents.select(
-            F.struct("*").alias("document"), "text", F.coalesce("doc_id", first).alias("_id"), F.xxhash64("text").alias("_version")
+            F.struct("*").alias("document"), "text", F.coalesce("doc_id", first).alias("_id"), F.hash("text").alias("_version")
         )
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # which a cluster sizes to its input
         found = (
             rows.select("_id", "_version", "text")
             .mapInArrow(self.sent(buckets), "bucket bigint, runs binary")
             .groupBy("bucket")
-            .applyInArrow(lambda packets: self.compared(packets), "doc_id bigint, version bigint, begin bigint, end bigint")
+            .applyInArrow(lambda packets: self.compared(packets), "doc_id bigint, version int, begin bigint, end bigint")
             .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
             .agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
         )
