@@ -55,6 +55,11 @@ class ByteRepeats(Repeats):
         hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX + words[self.gram - 8 :][:size] * np.uint64(0xC2B2AE3D27D4EB4F)
         return np.array([len(t) for t in texts]), hashes ^ (hashes >> np.uint64(32)), np.arange(size + 1), joined
 
+    def sides(self, packed, at):
+        after = packed[at : at + self.gram + self.side]
+        before = packed[at - self.side : at + self.gram] if at >= self.side else b""
+        return before, after if len(after) == self.gram + self.side else b""
+
     def repeated(self, packed):
         arrays, flags = SuffixArrays(), []
         counts = np.array([len(text) - self.window + 1 for text in packed])

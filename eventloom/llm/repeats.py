@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from eventloom.llm.text import raw_texts
 
 #: Bytes of text whose windows are found at once, and of packed strings sent at once.
-READ, SEND = 1 << 18, 64 << 20
+READ, SEND = 1 << 18, 48 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64((1 << 32) - 1)
-RUN = pa.schema([("key", pa.uint32()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()),
+RUN = pa.schema([("at", pa.int8()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()),
                  ("count", pa.int32()), ("packed", pa.binary())])
-
-
 ORDER = [("doc_id", "ascending"), ("version", "ascending"), ("start", "ascending")]
 
 
@@ -42,16 +40,16 @@ def in_order(runs: pa.Table) -> pa.Table:
 
 
 def several(keys: np.ndarray) -> np.ndarray:
-    """Whether each key occurs more than once."""
+    """Whether each key occurs more than once; 0 stands for no key."""
     _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[inverse] > 1
+    return (counts[inverse] > 1) & (keys != 0)
 
 
-def seen_before(runs: pa.Table) -> np.ndarray:
-    """Whether each run's string equals that of an earlier run; equal strings have equal keys."""
-    again = several(runs["key"].to_numpy())
+def seen_before(packed: pa.ChunkedArray) -> np.ndarray:
+    """Whether each string equals an earlier one."""
+    again = several(np.fromiter(map(hash, packed.to_pylist()), np.int64, len(packed)))
     rows = np.flatnonzero(again)
-    codes = runs["packed"].take(pa.array(rows)).combine_chunks().dictionary_encode().indices.to_numpy()
+    codes = packed.take(pa.array(rows)).combine_chunks().dictionary_encode().indices.to_numpy()
     again[rows[np.unique(codes, return_index=True)[1]]] = False
     return again
 
@@ -76,17 +74,27 @@ class Repeats(ABC):
         """The number of symbols of each text, a hash of the ``gram`` symbols from each on, where each
         symbol starts in the joined texts (and where one after the last would), and the joined texts."""
 
+    @abstractmethod
+    def sides(self, packed: bytes, at: int) -> tuple[bytes, bytes]:
+        """The minimiser, the symbol ``at`` of a packed string, with ``side`` symbols before it, and with
+        as many after it; empty where the string has fewer."""
+
     @abstractmethod
     def repeated(self, packed: list[bytes]) -> list[np.ndarray]:
         """For each packed string, whether each of its windows occurs earlier in the list or in the string."""
 
+    @property
+    def side(self) -> int:
+        """Every window has so many symbols before its minimiser, or so many after it."""
+        return (self.window - self.gram + 1) // 2
+
     def runs(self, doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes]) -> pa.Table:
         """The runs of windows with one minimiser, as rows of ``RUN``."""
         sizes, hashes, places, joined = self.symbols(texts)
         windows = np.maximum(sizes - self.window + 1, 0)
         total = int(windows.sum())
         if not total:
-            return RUN.empty_table()
+            return RUN.append(pa.field("key", pa.uint64())).empty_table()
         first = np.cumsum(sizes) - sizes
         text = np.repeat(np.arange(len(texts)), windows)
         at = np.arange(total) + (first - np.cumsum(windows) + windows)[text]
@@ -97,9 +105,8 @@ class Repeats(ABC):
         start, text = at[new], text[new]
         ends = places[start + count + self.window - 1].tolist()
         packed = [joined[a:b] for a, b in zip(places[start].tolist(), ends)]
-        keys = (hashes[where[new]] >> np.uint64(32)).astype(np.uint32)
-        columns = [keys, doc_ids[text], versions[text], start - first[text], count.astype(np.int32), packed]
-        return pa.table(columns, schema=RUN)
+        columns = [(where[new] - start).astype(np.int8), doc_ids[text], versions[text], start - first[text], count.astype(np.int32), packed]
+        return pa.table(columns, schema=RUN).append_column("key", pa.array(hashes[where[new]] >> np.uint64(32)))
 
     def sent(self, buckets: int):
         """The task that packs a corpus's runs by bucket."""
@@ -107,12 +114,12 @@ class Repeats(ABC):
         def packets(waiting: list[pa.Table]) -> Iterator[pa.RecordBatch]:
             runs = in_order(pa.concat_tables(waiting))
             # Of equal strings only the first travels whole: the others are known to be repeats.
-            known = seen_before(runs)
+            known = seen_before(runs["packed"])
             runs = runs.set_column(5, "packed", pc.if_else(pa.array(known), None, runs["packed"]))
-            spread = np.where(known, runs["version"].to_numpy().view(np.uint32), runs["key"].to_numpy()).astype(np.uint64)
+            spread = np.where(known, runs["version"].to_numpy().view(np.uint32), runs["key"].to_numpy())
             bucket = ((spread * MIX) >> np.uint64(33)).astype(np.int64) % buckets
             order = np.argsort(bucket, kind="stable")
-            runs, bucket = runs.take(pa.array(order)), bucket[order]
+            runs, bucket = runs.select(RUN.names).take(pa.array(order)), bucket[order]
             edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
             options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
             for a, b in zip(edges[:-1], edges[1:]):
@@ -144,9 +151,12 @@ class Repeats(ABC):
         known = runs["packed"].is_null()
         stretches = [runs.filter(known).select(["doc_id", "version", "start", "count"])]
         runs = runs.filter(pc.invert(known))
-        runs = in_order(runs.filter(pa.array(several(runs["key"].to_numpy()))))
+        # Equal windows share a minimiser and what stands on one side of it.
+        sides = (self.sides(p, a) for p, a in zip(runs["packed"].to_pylist(), runs["at"].to_pylist()))
+        before, after = np.fromiter((hash(s) if s else 0 for pair in sides for s in pair), np.int64).reshape(-1, 2).T
+        runs = in_order(runs.filter(pa.array(several(before) | several(after))))
         if len(runs):
-            again = seen_before(runs)
+            again = seen_before(runs["packed"])
             stretches.append(runs.filter(pa.array(again)).select(["doc_id", "version", "start", "count"]))
             runs = runs.filter(pa.array(~again))
             found = self.repeated(runs["packed"].to_pylist())

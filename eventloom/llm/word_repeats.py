@@ -30,6 +30,12 @@ class WordRepeats(Repeats):
             hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX + codes[i : i + len(words)]
         return np.array([len(t) for t in found]), hashes, places, b" ".join([*words, b""])
 
+    def sides(self, packed, at):
+        words = packed.split()
+        after = words[at : at + self.gram + self.side]
+        before = words[at - self.side : at + self.gram] if at >= self.side else []
+        return b" ".join(before), b" ".join(after) if len(after) == self.gram + self.side else b""
+
     def repeated(self, packed):
         windows, sizes = [], []
         for row, text in enumerate(packed):
