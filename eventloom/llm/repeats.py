@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.text import raw_texts
 
 #: Bytes of text whose windows are found at once, and of packed strings sent at once.
-READ, SEND = 1 << 18, 48 << 20
+READ, SEND = 1 << 18, 24 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64((1 << 32) - 1)
 RUN = pa.schema([("at", pa.int8()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()),

@@ -18,23 +18,23 @@ MEMO_KEY = 64
 class Memo(dict):
     """Results of ``work`` by word: invented and rare words repeat within a task.
 
-    It lives as long as its Python worker and holds at most ``MEMO_ENTRIES``
+    It lives as long as its Python worker and holds at most ``entries``
     short keys, so its memory is bounded whatever the corpus.
     """
 
-    def __init__(self, work: Callable[[Any], Any]):
-        self.work = work
+    def __init__(self, work: Callable[[Any], Any], entries: int = MEMO_ENTRIES):
+        self.work, self.entries = work, entries
 
     def __missing__(self, key):
         value = self.work(key)
         if len(key) <= MEMO_KEY:
-            if len(self) >= MEMO_ENTRIES:
+            if len(self) >= self.entries:
                 self.clear()
             self[key] = value
         return value
 
 
-HASHES = Memo(xxh64_intdigest)
+HASHES = Memo(xxh64_intdigest, 150_000)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:

@@ -51,7 +51,7 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 5, alpha:
         shrunk = np.sign(z[i]) * np.maximum(np.abs(z[i]) - penalty, 0.0)
         return -shrunk / ((beta + np.sqrt(n[i])) / alpha + l2)
 
-    rows = [np.append(row, BUCKETS) for row in rows]
+    rows = [np.append(row, np.int32(BUCKETS)) for row in rows]
     for _ in range(epochs):
         for i, label in zip(rows, labels):
             w = weights(i)
@@ -62,7 +62,7 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 5, alpha:
     return ToxicityModel(used.astype(np.int32), weights(used).astype(np.float32), float(weights(np.array([BUCKETS]))[0]))
 
 
-def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int = 16_000) -> ToxicityModel:
+def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int = 12_000) -> ToxicityModel:
     """Fit a model to labelled texts.
 
     ``texts`` has ``key`` and ``text``, ``labels`` has ``key`` and ``toxic`` (0 or
