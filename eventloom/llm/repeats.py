@@ -142,6 +142,7 @@ class Repeats(ABC):
                         waiting, size = [], 0
             if size:
                 yield from packets(waiting)
+            pa.default_memory_pool().release_unused()  # the worker lives on
 
         return send
 
