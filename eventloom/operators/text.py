@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from eventloom.functions import decode_utf8, fields, floor_to, trim_controls, words
 from eventloom.sources.tables import MESSAGE_KEY
 
-# A blocklist up to this many rows is broadcast; a larger one is joined by shuffle.
-BROADCAST_KEYS_LIMIT = 1_000_000
-
 
 def message_count(messages: DataFrame) -> DataFrame:
     """Number of messages, before any parsing: one row ``total`` (0 for no messages)."""
@@ -55,25 +52,17 @@ def line_keys(lines: DataFrame, sep: str = ",", index: int = 1) -> DataFrame:
     )
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def drop_blocked(
-    keyed: DataFrame, blocked: DataFrame, blocked_col: str = "blocked_key", max_broadcast: int = BROADCAST_KEYS_LIMIT
+    keyed: DataFrame, blocked: DataFrame, blocked_col: str = "blocked_key"
 ) -> DataFrame:
     """Keep keyed lines whose key is on no blocklist entry, duplicates included.
 
     Keys compare exactly: no trimming, case folding or Unicode folding.  Rows
-    without a key must be removed first (``line_keys`` marks them).  The
-    blocklist is broadcast when its size check passes, so the hot key of the
-    lines never meets a shuffle; beyond the limit a shuffled anti join runs
-    and adaptive execution splits skewed partitions.
+    without a key must be removed first (``line_keys`` marks them).  Spark
+    broadcasts a blocklist that is small in bytes, and splits the partition of a
+    hot key when it has to shuffle.
     """
     keys = blocked.select(F.col(blocked_col).alias("key")).distinct()
-    if is_small(keys, max_broadcast):
-        keys = F.broadcast(keys)
     return keyed.join(keys, "key", "left_anti")
 
 

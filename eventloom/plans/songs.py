@@ -17,12 +17,16 @@ from eventloom.streaming.storage import checkpointed, run_dir, write_table
 SONG_TABLE = "song_messages"
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return sg.parse_songs(read_messages(spark, root, SONG_TABLE))
+def _parsed(spark: SparkSession, root: str, action: str | None = None) -> DataFrame:
+    """Parsed song messages, of one action's topic only if ``action`` is given."""
+    messages = read_messages(spark, root, SONG_TABLE)
+    if action:
+        messages = messages.where(F.col("topic") == next(t for t, a in sg.SONG_TOPICS.items() if a == action))
+    return sg.parse_songs(messages)
 
 
 def _plays(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    return sg.distinct_song_events(_parsed(spark, root), *columns, action="play")
+    return sg.distinct_song_events(_parsed(spark, root, "play"), *columns, action="play")
 
 
 def song_events(spark: SparkSession, root: str) -> DataFrame:
@@ -42,17 +46,17 @@ def song_rejects(spark: SparkSession, root: str, path: str | None = None) -> Dat
 
 def daily_plays(spark: SparkSession, root: str) -> DataFrame:
     """Plays per event day and song."""
-    return sg.daily_song_counts(sg.distinct_song_events(_parsed(spark, root), "day", "song_id", "action"), "play")
+    return sg.daily_song_counts(sg.distinct_song_events(_parsed(spark, root, "play"), "day", "song_id", "action"), "play")
 
 
 def daily_likes(spark: SparkSession, root: str) -> DataFrame:
     """Likes per event day and song."""
-    return sg.daily_song_counts(sg.distinct_song_events(_parsed(spark, root), "day", "song_id", "action"), "like")
+    return sg.daily_song_counts(sg.distinct_song_events(_parsed(spark, root, "like"), "day", "song_id", "action"), "like")
 
 
 def daily_comments(spark: SparkSession, root: str) -> DataFrame:
     """Comments per event day and song."""
-    events = sg.distinct_song_events(_parsed(spark, root), "day", "song_id", "action")
+    events = sg.distinct_song_events(_parsed(spark, root, "comment"), "day", "song_id", "action")
     return sg.daily_song_counts(events, "comment")
 
 

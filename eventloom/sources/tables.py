@@ -30,29 +30,10 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    Parsing log lines is CPU-bound, and a table stored as a few large row
-    groups scans as a few tasks.  Such a scan is redistributed over all cores,
-    hashed on ``keys`` when given so that a later de-duplication on them needs
-    no second shuffle.  A scan that already has enough partitions (any large
-    table) is returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a consumed-message table without the unused message key, spread for parsing."""
+    """Read a consumed-message table without the unused message key."""
     columns = ["topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value"]
-    return spread(read_table(spark, root, name, columns), *MESSAGE_KEY)
+    return read_table(spark, root, name, columns)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -62,8 +43,6 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     removing repeated rows keeps exactly one row per message.  Spark runs this
     as a hash aggregate with a map-side partial step, so a message copied many
     times collapses to one row per map partition before the shuffle, and no
-    sort is needed (a per-key ``first()`` over text or bytes would sort).  A
-    partitioning on the message key, such as the one ``spread`` makes, already
-    satisfies it and is reused.
+    sort is needed (a per-key ``first()`` over text or bytes would sort). 
     """
     return df.distinct()

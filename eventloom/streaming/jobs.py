@@ -9,13 +9,9 @@ table (``eventloom.streaming.storage``): a retried or replayed batch
 overwrites its own partition and never counts twice.
 
 Re-delivered copies of a message carry the same (topic, partition, offset).
-Kafka hands out each partition's messages in offset order, so the counter
-jobs remember, per topic partition, the highest offset processed so far
-(``<store>/offsets``, one row per partition and batch) and treat any message
-at or below it as a re-delivery.  Unlike a watermark, this never drops an
-original message from a partition that lags behind the others.  It relies on
-each partition arriving in offset order, which Kafka guarantees; message
-files landed in a folder must therefore be landed in arrival order.
+The counter jobs remember which ranges of offsets they have processed
+(``<store>/offsets``) and treat any message inside one as a re-delivery.  Unlike a
+watermark, this never drops an original message that arrives late or out of order.
 """
 
 from __future__ import annotations
@@ -24,7 +20,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -41,12 +37,14 @@ OFFSET_MARKS = StructType(
     [
         StructField("topic", StringType()),
         StructField("kafka_partition", IntegerType()),
-        StructField("max_offset", LongType()),
+        StructField("block", LongType()),
+        StructField("first_offset", LongType()),
+        StructField("last_offset", LongType()),
     ]
 )
 
-# Offset marks up to this many topic partitions are broadcast.
-MARKS_BROADCAST_LIMIT = 100_000
+# Processed offsets are kept as ranges inside blocks of this many offsets.
+OFFSET_BLOCK = 1_000_000
 
 CLICK_TRIGGER = "60 seconds"
 SONG_TRIGGER = "5 seconds"
@@ -124,33 +122,41 @@ def _marks(spark, store: str, batch_id: int) -> DataFrame:
 def unseen_messages(messages: DataFrame, store: str, batch_id: int) -> DataFrame:
     """The batch's messages that no earlier batch processed, one row per message.
 
-    A message whose offset is at or below its partition's mark from batch
-    ``batch_id - 1`` is a re-delivery; copies inside the batch collapse to
-    one row.  The marks hold one row per topic partition, so they are
-    broadcast once a row-count check confirms that.
+    A message is a re-delivery if its offset lies in a range that earlier
+    batches processed, so messages may arrive in any order of offsets.  Copies
+    inside the batch collapse to one row.
     """
-    previous = _marks(messages.sparkSession, store, batch_id - 1).withColumnRenamed("max_offset", "_seen")
-    if tx.is_small(previous, MARKS_BROADCAST_LIMIT):
-        previous = F.broadcast(previous)
-    fresh = messages.join(previous, ["topic", "kafka_partition"], "left").where(
-        F.col("_seen").isNull() | (F.col("msg_offset") > F.col("_seen"))
-    )
-    return distinct_messages(fresh.drop("_seen"))
+    seen = _marks(messages.sparkSession, store, batch_id - 1).alias("seen")
+    new = messages.alias("new")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in ("topic", "kafka_partition")]
+    same.append(F.floor(F.col("new.msg_offset") / OFFSET_BLOCK) == F.col("seen.block"))
+    same.append(F.col("new.msg_offset").between(F.col("seen.first_offset"), F.col("seen.last_offset")))
+    return distinct_messages(new.join(seen, same, "left_anti"))
 
 
 def save_marks(fresh: DataFrame, store: str, batch_id: int) -> None:
-    """Record the highest offset processed per topic partition up to and including this batch.
+    """Record the ranges of offsets processed up to and including this batch.
 
-    ``fresh`` is the batch after ``unseen_messages``.  A re-delivered copy's
-    offset is at or below the previous mark, so the previous marks raised by
-    the fresh rows equal the maximum over the whole batch.
+    ``fresh`` is the batch after ``unseen_messages``.  Adjoining ranges of a block
+    merge, so a partition without gaps keeps one row per block.
     """
-    spark = fresh.sparkSession
-    seen = fresh.groupBy("topic", "kafka_partition").agg(F.max("msg_offset").alias("max_offset"))
-    marks = seen.unionByName(_marks(spark, store, batch_id - 1)).groupBy("topic", "kafka_partition").agg(
-        F.max("max_offset").alias("max_offset")
+    offset = F.col("msg_offset")
+    added = fresh.select(
+        "topic", "kafka_partition", F.floor(offset / OFFSET_BLOCK).alias("block"),
+        offset.alias("first_offset"), offset.alias("last_offset"),
+    )
+    block = ["topic", "kafka_partition", "block"]
+    ordered = Window.partitionBy(*block).orderBy("first_offset")
+    reached = F.max("last_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first_offset") > reached + 1, F.lit(True)).cast("int")
+    ranges = (
+        added.unionByName(_marks(fresh.sparkSession, store, batch_id - 1))
+        .withColumn("opens", opens)
+        .withColumn("range", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*block, "range")
+        .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
     )
-    write_batch(marks, f"{store}/offsets", batch_id)
+    write_batch(ranges.drop("range"), f"{store}/offsets", batch_id)
 
 
 def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -290,11 +296,14 @@ def recent_plays_job(
     """
     plays = sg.parse_songs(messages.where(F.col("topic") == "song_play"))
     valid = plays.where(F.col("error").isNull()).select(*MESSAGE_KEY, "ts", "day", "song_id")
-    # Copies of a message share its event time, so one event-time watermark
-    # bounds both the de-duplication state and the open windows.
-    distinct = valid.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+    # Each play is first assigned to its windows: a late play is then lost only
+    # from windows that have closed, and copies are dropped window by window.
+    placed = valid.withWatermark("ts", lateness).select(
+        *MESSAGE_KEY, F.window("ts", sg.PLAYS_WINDOW, sg.PLAYS_SLIDE).alias("w"), "day", "song_id"
+    )
     windows = (
-        distinct.groupBy(F.window("ts", sg.PLAYS_WINDOW, sg.PLAYS_SLIDE).alias("w"), "day", "song_id")
+        placed.dropDuplicates([*MESSAGE_KEY, "w"])
+        .groupBy("w", "day", "song_id")
         .agg(F.count(F.lit(1)).alias("play_count"))
         .select(F.col("w.end").alias("window_end"), "day", "song_id", "play_count")
     )
@@ -320,30 +329,24 @@ def word_count_job(
     sink: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = False,
     partitions: int | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Word counts per arrival interval of ``seconds``, each interval emitted once.
-
-    The watermark on the arrival time has no delay, so an interval is final
-    once a later one has started.  By default each interval's counts are
-    previewed on the console (``rows`` rows); ``sink`` replaces that.  In
-    ``append`` mode the newest interval waits for a later arrival; a one-off
-    run over what is there (``available_now``) can use ``update`` mode to see
-    every interval's count as it stands.
+    """Word counts per arrival interval of ``seconds`` and micro-batch.
+
+    A line counts in its own interval whenever it is read, so the counts of an
+    interval add up over batches: store them with ``write_batch`` and read them
+    with ``read_counts``.  By default each batch's counts are previewed on the
+    console (``rows`` rows); ``sink`` replaces that.
     """
-    words = tx.line_words(lines.withWatermark(time_col, "0 seconds"), time_col)
-    counts = (
-        words.groupBy(F.window(time_col, f"{seconds} seconds").alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .select(F.col("w.start").alias("batch_start"), "word", "total")
-    )
-    writer = counts.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if sink is None:
-        writer = writer.format("console").option("numRows", str(rows)).option("truncate", "false")
-    else:
-        writer = writer.foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
-    return start_with_partitions(writer, lines.sparkSession, partitions)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = tx.batch_word_counts(batch, time_col, seconds)
+        if sink:
+            sink(counts, batch_id)
+        else:
+            print(f"-------- batch {batch_id} --------")
+            counts.show(rows, truncate=False)
+
+    return start(lines, run, checkpoint, f"{seconds} seconds", available_now, partitions=partitions)
 
 
 def running_word_count_job(

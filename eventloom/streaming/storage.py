@@ -27,13 +27,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none, as in a local test session, is a new
-    local folder made and registered as the checkpoint folder.  The folder is
+    Only in a local session that names none is a new local folder made and
+    registered as the checkpoint folder; on a cluster that is an error, since
+    executors don't see each other's disks.  The folder is
     also registered with the SparkContext so ``DataFrame.checkpoint`` uses it.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="eventloom-")
         spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():

@@ -69,16 +69,7 @@ def test_parse_stays_in_one_codegen_stage(spark, folder):
     assert set(stages) == {"Generate", "Filter"} and stages["Generate"] == stages["Filter"]
 
 
-def test_spread_leaves_wide_scans_alone(spark, tmp_path):
-    from eventloom.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = str(tmp_path / "wide")
-    spark.range(cores * 1000).repartition(cores * 2).write.parquet(wide)
-    scan = spark.read.parquet(wide)
-    assert scan.rdd.getNumPartitions() >= cores
-    assert spread(scan, "id") is scan
-    narrow = str(tmp_path / "narrow")
-    spark.range(10).coalesce(1).write.parquet(narrow)
-    spread_out = spread(spark.read.parquet(narrow), "id")
-    assert spread_out.rdd.getNumPartitions() == cores
+@pytest.mark.parametrize("job", [songs.daily_plays, songs.daily_likes, songs.daily_comments, songs.sliding_plays])
+def test_topic_filter_reaches_the_scan(spark, folder, job):
+    plan = job(spark, folder)._jdf.queryExecution().toString()
+    assert "EqualTo(topic,song_" in plan

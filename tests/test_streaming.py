@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventloom.plans import streams
 from eventloom.sources.streams import parquet_files
 from eventloom.streaming import jobs
-from eventloom.streaming.storage import write_batch
+from eventloom.streaming.storage import read_counts, write_batch
 
 
 def _stage(spark, folder, tables, name, parts):
@@ -202,7 +202,50 @@ def test_word_count_job_emits_each_interval_once(spark, tmp_path):
     lines = parquet_files(spark, inbox, spark.createDataFrame([], schema).schema, 1)
     jobs.word_count_job(lines, str(tmp_path / "cp"), sink=sink, available_now=True).awaitTermination()
     got = Counter({(r.batch_start.second, r.word): r.total for r in spark.read.parquet(out).collect()})
-    assert got == Counter({(0, "a"): 2, (0, "b"): 2, (0, ""): 1, (0, "c"): 1, (5, "a"): 1})
+    assert got == Counter({(0, "a"): 2, (0, "b"): 2, (0, ""): 1, (0, "c"): 1, (5, "a"): 1, (10, "tick"): 1})
+
+
+def test_late_lines_count_in_their_own_interval(spark, tmp_path):
+    # Arrival times made up for the test: the third line belongs to an interval long past.
+    inbox, out, scratch = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "scratch")
+    schema = "arrived_ts timestamp, value string"
+    for i, second in enumerate([20, 26, 3, 21]):
+        row = (model.dt.datetime(2024, 3, 1, 10, 0, second), "x")
+        _write_file(spark, spark.createDataFrame([row], schema), scratch, inbox, i)
+    lines = parquet_files(spark, inbox, spark.createDataFrame([], schema).schema, 1)
+    jobs.word_count_job(
+        lines, str(tmp_path / "cp"), sink=lambda batch, n: write_batch(batch, out, n), available_now=True
+    ).awaitTermination()
+    counts = read_counts(spark, out, spark.read.parquet(out).drop("batch_id").schema, ["batch_start", "word"], "total")
+    assert {(r.batch_start.second, r.total) for r in counts.collect()} == {(0, 1), (20, 2), (25, 1)}
+
+
+MESSAGE = "topic string, kafka_partition int, msg_offset bigint, kafka_ts timestamp, msg_key binary, msg_value binary"
+
+
+def test_late_play_counts_in_open_windows(spark, tmp_path):
+    # Plays made up for the test: the last one is 16 minutes late.
+    inbox, scratch, store = str(tmp_path / "inbox"), str(tmp_path / "scratch"), str(tmp_path / "store")
+    times = ["12:00:00", "12:01:00", "11:45:00", "14:30:00", "14:31:00"]
+    for i, time in enumerate(times):
+        line = f"2024-03-01 {time},000 INFO PlayerService - user u1 played [song:7]".encode()
+        row = ("song_play", 0, i, model.dt.datetime(2024, 3, 1, 15), None, line)
+        _write_file(spark, spark.createDataFrame([row, row], MESSAGE), scratch, inbox, i)
+    stream = parquet_files(spark, inbox, spark.createDataFrame([], MESSAGE).schema, 1)
+    jobs.recent_plays_job(stream, store, f"{store}/cp", available_now=True).awaitTermination()
+    got = {r.window_end.strftime("%H:%M"): r.play_count for r in streams.read_windows(spark, store).collect()}
+    assert got["12:10"] == 3 and got["13:00"] == 2
+
+
+def test_offsets_may_arrive_in_any_order(spark, tmp_path):
+    store = str(tmp_path / "store")
+    seen = []
+    run = jobs.once_per_message(store, lambda fresh, batch_id: seen.append(sorted(r.msg_offset for r in fresh.collect())))
+    offsets = [[5, 6, 7], [0, 1, 2, 3, 4, 6], [7, 0, 9, 9, 2_000_000], [8, 9, 2_000_000]]
+    for batch_id, batch in enumerate(offsets):
+        run(spark.createDataFrame([("t", 0, o, None, None, None) for o in batch], MESSAGE), batch_id)
+    assert seen == [[5, 6, 7], [0, 1, 2, 3, 4], [9, 2_000_000], [8]]
+    assert spark.read.parquet(f"{store}/offsets/batch_id=3").count() == 2
 
 
 def test_sql_per_batch(spark, tmp_path, capsys):
