@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from eventloom.llm.merging import merge
+from eventloom.llm.merging import WIDE, merge
 from eventloom.llm.text import Memo, texts, tokenizer_file
 
 SPACE = "▁"
@@ -41,7 +42,7 @@ class PieceModel:
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         inner = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.ids = {model.id_to_piece(i): i for i in inner}
-        self.scores = {piece: -model.get_score(i) for piece, i in self.ids.items()}
+        order = {score: rank for rank, score in enumerate(sorted({-model.get_score(i) for i in inner}))}
         if any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError(f"a piece of this model reaches into another word or line: {path}")
         self.spelled = [b""] * size  # what each id stands for
@@ -49,19 +50,48 @@ class PieceModel:
             self.spelled[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.spelled[i] = bytes([b])
+        self.ranks, self.joined = {}, {}
+        self.made = [-1] * size  # when merging makes each piece; characters are there from the start
+        self.halves: dict[int, tuple[int, int]] = {}  # the last merge that makes a piece
         self.matches = ahocorasick.Automaton()
-        for piece in self.ids:
-            if len(piece) == 1 or self.merged(piece) == [piece]:  # others never come out of merging
-                self.matches.add_word(piece, piece)
+        real = {i for piece, i in self.ids.items() if len(piece) == 1}  # others may never come out of merging
+        for piece, i in sorted(self.ids.items(), key=lambda item: -model.get_score(item[1])):
+            rank = order[-model.get_score(i)]
+            for cut in range(1, len(piece)):
+                a, b = self.ids.get(piece[:cut]), self.ids.get(piece[cut:])
+                if a is not None and b is not None:
+                    self.ranks[a * WIDE + b], self.joined[a * WIDE + b], self.made[i] = rank, i, rank
+                    if a in real and b in real and self.apart(a, b, rank):
+                        self.halves[i] = a, b
+                        real.add(i)
+            if i in real and not piece.startswith(SPACE * 2):
+                self.matches.add_word(piece, (i, len(piece)))
         self.matches.make_automaton()
-        self.fits = Memo(lambda pair: self.merged(pair[0] + pair[1]) == list(pair))
+        self.fits = Memo(lambda pair: self.apart(*divmod(pair, WIDE)))
         self.bare = Memo(self.encode_word)
         self.spaced = Memo(lambda word: self.encode_word(SPACE + word))
         self.line_end = self.spell("\n")
 
-    def merged(self, text: str) -> list[str]:
-        parts, _ = merge(text, lambda a, b: self.scores.get(a + b))
-        return [p for p in parts if p is not None]
+    def apart(self, a: int, b: int, until: float = inf) -> bool:
+        """Whether pieces ``a`` and ``b`` stay two when their joint text is merged up to rank ``until``.
+
+        The merges that made them are undone from the last on; in between, the symbols
+        at the border must not have joined.
+        """
+        made, rank = self.made, self.ranks.get
+        while rank(a * WIDE + b, inf) >= until:
+            if made[a] > made[b]:
+                until, a = made[a], self.halves[a][1]
+            elif made[b] >= 0:  # of equal merges the left one comes first
+                until, b = made[b] + 1, self.halves[b][0]
+            else:
+                return True
+        return False
+
+    def merged(self, text: str) -> list[int | str]:
+        """A text's pieces by merging alone: ids, and characters outside the vocabulary as they are."""
+        parts, _ = merge([self.ids.get(c, -1) for c in text], self.ranks, self.joined)
+        return [char if part == -1 else part for char, part in zip(text, parts) if part != -2]
 
     def spell(self, char: str) -> bytes:
         return array("i", [self.bytes[b] for b in char.encode()]).tobytes()
@@ -71,17 +101,18 @@ class PieceModel:
         if word.startswith(SPACE * 2):  # runs of spaces share one score, so their order of merging matters
             pieces = self.merged(word)
         else:
-            last = [""] * (len(word) + 1)  # last[n]: the last piece of the first n characters
-            for end, piece in self.matches.iter(word):  # longest first at each end
-                start = end + 1 - len(piece)
-                if not last[end + 1] and (not last[start] or self.fits[last[start], piece]):
-                    last[end + 1] = piece
+            last = [-1] * (len(word) + 1)  # last[n]: the last piece of the first n characters
+            sizes, fits = [1] * (len(word) + 1), self.fits
+            for end, (piece, size) in self.matches.iter(word):  # longest first at each end
+                end += 1
+                if last[end] < 0 and ((before := last[end - size]) < 0 or fits[before * WIDE + piece]):
+                    last[end], sizes[end] = piece, size
             pieces, end = [], len(word)
             while end:
-                pieces.append(last[end] or word[end - 1])
-                end -= len(pieces[-1])
+                pieces.append(last[end] if last[end] >= 0 else word[end - 1])
+                end -= sizes[end]
             pieces.reverse()
-        return b"".join(array("i", [self.ids[p]]).tobytes() if p in self.ids else self.spell(p) for p in pieces)
+        return b"".join(self.spell(p) if isinstance(p, str) else array("i", [p]).tobytes() for p in pieces)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text without an end id."""

@@ -27,7 +27,7 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self.work(key)
-        if len(key) <= MEMO_KEY:
+        if isinstance(key, int) or len(key) <= MEMO_KEY:
             if len(self) >= self.entries:
                 self.clear()
             self[key] = value

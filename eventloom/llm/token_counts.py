@@ -17,13 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventloom.llm.merging import merge
+from eventloom.llm.merging import WIDE, merge
 from eventloom.llm.text import Memo, texts, tokenizer_file
 
 #: Characters with the Unicode property White_Space.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: White space other than one plain space between words.
 GAP = re.compile(f"([{SPACE}]{{2,}}|[{SPACE.replace(' ', '')}]|^ | $)")
+#: How these tokenizers cut a printable ASCII word, with Ġ for a space before it.
+ASCII_WORDS = re.compile("'(?:s|t|re|ve|m|ll|d)|Ġ?[A-Za-z]+|Ġ?[0-9]+|Ġ?[^A-Za-z0-9Ġ]+|Ġ")
 
 
 class Counter:
@@ -34,18 +36,29 @@ class Counter:
             model = json.load(file)
         if model["normalizer"] or model["pre_tokenizer"]["type"] != "ByteLevel" or model["model"]["type"] != "BPE":
             raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
-        pairs = (p if isinstance(p, list) else p.split(" ") for p in model["model"]["merges"])
-        self.ranks = {tuple(p): i for i, p in enumerate(pairs)}
+        pairs = [tuple(p) if isinstance(p, list) else tuple(p.split(" ")) for p in model["model"]["merges"]]
         self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self.numbers = {c: i for i, c in enumerate({c for a, b in pairs for c in a + b})}
+        numbers = dict(self.numbers)
+        for a, b in pairs:
+            numbers.setdefault(a + b, len(numbers))
+        codes = [numbers[a] * WIDE + numbers[b] for a, b in pairs]
+        self.ranks = {code: rank for rank, code in enumerate(codes)}
+        self.joined = {code: numbers[a + b] for code, (a, b) in zip(codes, pairs)}
         special = [t["content"] for t in model["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.bare = Memo(self.merged)
-        self.spaced = Memo(lambda word: self.merged(f" {word}"))
-
-    def merged(self, piece: str) -> int:
-        rank = self.ranks.get
-        words = (word for word, _ in self.split(piece))
-        return sum(len(word) - merge(word, lambda a, b: rank((a, b)))[1] for word in words)
+        self.parts = Memo(self.merged)
+        self.bare = Memo(self.counted)
+        self.spaced = Memo(lambda word: self.counted(f" {word}"))
+
+    def merged(self, word: str) -> int:
+        """Tokens of one word, given as one character for each of its bytes."""
+        return len(word) - merge([self.numbers.get(c, -1) for c in word], self.ranks, self.joined)[1]
+
+    def counted(self, piece: str) -> int:
+        if piece.isascii() and piece.isprintable():
+            return sum(map(self.parts.__getitem__, ASCII_WORDS.findall(piece.replace(" ", "Ġ"))))
+        return sum(self.parts[word] for word, _ in self.split(piece))
 
     def plain(self, text: str) -> int:
         """Tokens of a text without special tokens."""
