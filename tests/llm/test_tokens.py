@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import combinations
 
 import pytest
 import sentencepiece
@@ -58,3 +59,12 @@ def test_columns_take_nulls_and_empty_tables(spark):
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError):
         Counter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_pieces_stay_apart_exactly_when_merging_leaves_them():
+    model = PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    for word in ("▁unbelievable", "▁Donaudampfschiff", "▁aaaaaaaa", "ational", "▁çréenaux"):
+        for start, cut, end in combinations(range(len(word) + 1), 3):
+            pair = [model.ids.get(word[start:cut]), model.ids.get(word[cut:end])]
+            if all(p is not None and (model.merged(w) == [p]) for p, w in zip(pair, (word[start:cut], word[cut:end]))):
+                assert model.apart(*pair) == (model.merged(word[start:end]) == pair)
