@@ -56,8 +56,8 @@ def counter_table_publish(spark: SparkSession, root: str, path: str | None = Non
     Re-publishing replaces whole day partitions and leaves other days.
     """
     target = path or run_dir(spark, "counter_table_publish")
-    publish_by_day(ct.publishable_counters(ct.counter_totals(_mutations(spark, root))), target)
-    return spark.read.parquet(target).select("day", "table_name", "row_key", "qualifier", "total")
+    published = publish_by_day(ct.publishable_counters(ct.counter_totals(_mutations(spark, root))), target)
+    return published.select("day", "table_name", "row_key", "qualifier", "total")
 
 
 def counter_replay_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -152,5 +152,4 @@ def publish_click_counters(spark: SparkSession, store: str, path: str) -> DataFr
     counters = read_click_counters(spark, store).select(
         parse_day_label(F.col("row_key")).alias("day"), "counter_table", "row_key", "click_count"
     )
-    publish_by_day(counters, path)
-    return spark.read.parquet(path)
+    return publish_by_day(counters, path)

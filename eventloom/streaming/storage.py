@@ -103,16 +103,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish_by_day(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by ``day``, replacing only the days it contains.
+def publish_by_day(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` partitioned by ``day``, replacing only the days it contains, and return the whole table.
 
     Dynamic partition overwrite leaves the other days of the table in place,
     so re-running a day's publish is safe.  Rows without a day go to the
-    default partition.
+    default partition.  Rows are gathered by day first, so that each day gets few
+    files; Spark splits large days.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
     )
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -96,15 +96,26 @@ COUNTS = StructType([StructField("row_key", StringType()), StructField("click_co
 
 def test_counter_table_adds_and_replays(spark, tmp_path):
     table = str(tmp_path / "counts")
-    batch = spark.createDataFrame([("20180906_8", 8), ("20180906_4", 3), ("20180906_2", 2)], COUNTS)
-    storage.write_batch(batch, table, 0)
-    storage.write_batch(batch, table, 1)
-    storage.write_batch(batch, table, 1)
-    got = {r.row_key: r.click_count for r in storage.read_counts(spark, table, COUNTS, ["row_key"], "click_count").collect()}
-    assert got == {"20180906_8": 16, "20180906_4": 6, "20180906_2": 4}
+    once = {"20240229_71": 11, "20240229_72": 6, "20240301_71": 1}
+    batch = spark.createDataFrame(list(once.items()), COUNTS)
+
+    def totals() -> dict[str, int]:
+        rows = storage.read_counts(spark, table, COUNTS, ["row_key"], "click_count").collect()
+        return {r.row_key: r.click_count for r in rows}
+
+    for batch_id in (0, 1, 1):
+        storage.write_batch(batch, table, batch_id)
+    assert totals() == {key: 2 * count for key, count in once.items()}
     storage.write_batch(spark.createDataFrame([], COUNTS), table, 1)
-    got = {r.row_key: r.click_count for r in storage.read_counts(spark, table, COUNTS, ["row_key"], "click_count").collect()}
-    assert got == {"20180906_8": 8, "20180906_4": 3, "20180906_2": 2}
+    assert totals() == once
+
+
+def test_published_days_keep_their_type(spark, tmp_path):
+    rows = spark.createDataFrame([(None, "undated")], "day date, row_key string")
+    found = storage.publish_by_day(rows, str(tmp_path / "published"))
+    assert dict(found.dtypes)["day"] == "date"
+    assert [(r.day, r.row_key) for r in found.collect()] == [(None, "undated")]
+    assert storage.publish_by_day(rows.limit(0), str(tmp_path / "none")).count() == 0
 
 
 def test_upsert_table_keeps_latest(spark, tmp_path):
