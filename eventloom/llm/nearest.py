@@ -124,10 +124,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     rows = vectors.select("vec_id", whole(F.col("embedding"), scale).alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).distinct()
     schema = "ids binary, width int, matrix binary"
-    # Blocks of queries and of candidates meet, not single rows.
+    # Blocks of queries and of candidates meet, not single rows.  Candidates are dealt out to as many
+    # parts as they fill blocks, and the queries go to each part, so no task gets all blocks of one width.
+    parts = vectors.count() // BLOCK + 1
     asked = rows.where("asks").select("vec_id", "vector").mapInArrow(blocks, schema)
-    asked = asked.select(F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("matrix").alias("q_matrix"))
-    met = rows.select("vec_id", "vector").mapInArrow(blocks, schema).join(asked, F.col("width") == F.col("q_width"))
+    asked = asked.select(F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("matrix").alias("q_matrix"),
+                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("q_part"))
+    dealt = rows.select("vec_id", "vector").mapInArrow(blocks, schema).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
+    met = dealt.join(asked, (F.col("width") == F.col("q_width")) & (F.col("part") == F.col("q_part")))
     best = met.mapInArrow(searched(k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
