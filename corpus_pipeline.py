@@ -31,11 +31,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    key = F.coalesce("doc_id", F.lit(-(2**63)).cast("bigint")).alias("_key")
-    first = simhash.near_duplicates(docs.select("doc_id", "text")).select(F.col("component_id").alias("doc_id")).select(key).distinct()
-    whole = docs.select(F.struct("*").alias("document"), key)
-    return whole.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("document.*")
+    """Keep the document with the smallest id of each group of near-duplicates, one without an id only if none has any.
+
+    Ids may be missing or shared by different texts, so a document is known by its id and text.
+    """
+    key = [F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_id"), F.md5(F.coalesce("text", F.lit(""))).alias("_digest")]
+    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text", *key))
+    first = groups.groupBy("group_id").agg(F.min(F.struct("_id", "_digest")).alias("first")).select("first.*")
+    whole = docs.select(F.struct("*").alias("document"), *key)
+    return whole.join(first, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select("document.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

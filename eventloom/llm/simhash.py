@@ -123,17 +123,18 @@ def close_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield linked(owner[near], owner[near + 1]).drop_duplicates()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``documents``.
+def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without ``text``, with ``fingerprint``, ``component_id`` and ``group_id``.
 
     Documents whose fingerprints differ in at most two bits are linked, and
     ``component_id`` is the smallest doc_id that can be reached over links.  Equal
     fingerprints are compared once, however many documents share them.  A null
     text counts as empty; a component of null doc_ids only has a null id.
+    ``group_id`` names the component too and is never null: it is one of its fingerprints.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "fingerprints")
-    prints = write_table(documents.select("doc_id", fingerprint("text").alias("fingerprint")), folder)
+    prints = write_table(documents.withColumn("fingerprint", fingerprint("text")).drop("text"), folder)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     links = (
         distinct.select("fingerprint")
@@ -141,8 +142,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .repartition("group", "key")
         .mapInPandas(close_pairs, "a bigint, b bigint")
     )
-    roots = components(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    roots = components(links).select(F.col("node").alias("fingerprint"), F.col("root").alias("group_id"))
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("group_id", F.coalesce("group_id", "fingerprint"))
+    smallest = rooted.groupBy("group_id").agg(F.min("first").alias("component_id"))
+    found = rooted.join(smallest, "group_id").select("fingerprint", "component_id", "group_id")
+    return prints.join(found, "fingerprint")
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``documents``."""
+    return near_duplicate_groups(documents.select("doc_id", "text")).select("doc_id", "fingerprint", "component_id")

@@ -34,3 +34,12 @@ def test_stages_keep_columns_and_drop_what_they_should(spark, tmp_path):
     assert ids["quality rules"] == [*clean, 1001, 1002, 1005, 1006]
     assert ids["near-duplicates"] == ids["repeated passages"] == ids["packing"] == [*clean, 1001, 1005, 1006] and count == len(clean) + 3
     assert passage in last[1005] and passage.split()[5] not in last[1006].split()[40:60] and len(last[1006].split()) == 59
+
+
+def test_near_duplicates_are_told_apart_without_ids(spark, tmp_path):
+    random.seed(2)
+    a, b, c, d, e = (" ".join(f"w{random.randint(0, 5000)}" for _ in range(200)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, d), (None, e), (9, e), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (9, e), (None, None)], key=str)
