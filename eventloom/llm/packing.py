@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame
 
 from eventloom.llm.text import texts, tokenizer_file
 
-#: Tokens after which a shard is packed, and the terms of a seed that are looked up.
+#: Tokens after which a shard is packed.
 SHARD = 2_000_000
-TERMS = 16
+#: Seeds scored together, and the scores held at most unless one seed has more.
+SEEDS, SCORES = 32, 4_000_000
+#: Terms in more than this share of a shard's documents are scored by a matrix product, the others by their lists.
+COMMON = 1 / 16
 K1, B = 1.2, 0.75
 #: How byte-level BPE vocabularies of this family cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,37 +44,66 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-class Index:
-    """BM25 weights of a shard's documents, listed by term."""
+class Corpus:
+    """How many documents have each term, and the documents' mean length."""
 
-    def __init__(self, documents: Sequence[np.ndarray]):
-        self.size = len(documents)
+    def __init__(self, found: np.ndarray, size: int, mean: float):
+        self.rarity, self.mean = np.log1p((size - found + 0.5) / (found + 0.5)), mean
+
+    @classmethod
+    def of(cls, documents: Sequence[np.ndarray]) -> Corpus:
+        return cls(np.bincount(np.concatenate([np.unique(d) for d in documents])), len(documents), np.mean([len(d) for d in documents]))
+
+    def weights(self, documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, term and BM25 weight of each term of each document, in this order."""
         lengths = np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(self.size), lengths)
+        owner = np.repeat(np.arange(len(documents)), lengths)
         pairs, counts = np.unique((owner << 32) | np.concatenate(documents), return_counts=True)
         owner, term = pairs >> 32, pairs & 0xFFFFFFFF
+        return owner, term, self.rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] / self.mean))
+
+
+class Index:
+    """BM25 scores between a shard's documents, over all terms they share."""
+
+    def __init__(self, documents: Sequence[np.ndarray], corpus: Corpus | None = None):
+        self.size = len(documents)
+        owner, term, weight = (corpus or Corpus.of(documents)).weights(documents)
         found = np.bincount(term)
-        rarity = np.log1p((self.size - found + 0.5) / (found + 0.5))
-        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] / lengths.mean()))
-        self.terms, self.term_weights, self.first = term, weight, np.searchsorted(owner, np.arange(self.size + 1))
-        order = np.argsort(term, kind="stable")
-        self.owners, self.weights, self.lists = owner[order], weight[order], np.r_[0, np.cumsum(found)]
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share the seed's weightiest terms, the most similar first."""
-        terms, weights = (x[self.first[seed] : self.first[seed + 1]] for x in (self.terms, self.term_weights))
-        if len(terms) > TERMS:
-            terms = terms[np.argpartition(-weights, TERMS)[:TERMS]]
-        parts = [slice(self.lists[t], self.lists[t + 1]) for t in terms.tolist()]
-        owners = np.concatenate([self.owners[p] for p in parts])
-        scores = np.bincount(owners, np.concatenate([self.weights[p] for p in parts]), self.size)
-        near = np.flatnonzero(scores)
+        common = found > COMMON * self.size
+        column, often = np.cumsum(common) - 1, common[term]
+        self.common = np.zeros((self.size, common.sum()), np.float32)
+        self.common[owner[often], column[term[often]]] = weight[often]
+        owner, self.terms, weight = owner[~often], term[~often], weight[~often]
+        self.first = np.searchsorted(owner, np.arange(self.size + 1))
+        order = np.argsort(self.terms, kind="stable")
+        self.owners, self.weights = owner[order], weight[order]
+        self.lists = np.r_[0, np.cumsum(np.where(common, 0, found))]
+        self.scored: dict[int, np.ndarray] = {}
+
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """Score of every document for each seed."""
+        terms = np.concatenate([self.terms[self.first[s] : self.first[s + 1]] for s in seeds])
+        row = np.repeat(np.arange(len(seeds)), self.first[seeds + 1] - self.first[seeds])
+        sizes = self.lists[terms + 1] - self.lists[terms]
+        entry = np.arange(sizes.sum()) + np.repeat(self.lists[terms] - np.cumsum(sizes) + sizes, sizes)
+        rare = np.bincount(np.repeat(row * self.size, sizes) + self.owners[entry], self.weights[entry], len(seeds) * self.size)
+        return (self.common[seeds] > 0).astype(np.float32) @ self.common.T + rare.reshape(len(seeds), -1).astype(np.float32)
+
+    def neighbours(self, seed: int, left: np.ndarray | None = None) -> np.ndarray:
+        """Documents that share a term with the seed, the most similar first; with ``left``, only those where it isn't 0."""
+        if seed not in self.scored:  # the next seeds are scored along with it
+            after = np.arange(seed, self.size) if left is None else np.r_[seed, seed + 1 + np.flatnonzero(left[seed + 1 :])]
+            seeds = after[: max(1, min(SEEDS, SCORES // self.size))]
+            self.scored = dict(zip(seeds.tolist(), self.scores(seeds)))
+        scores = self.scored[seed]
+        near = np.flatnonzero(scores if left is None else (scores > 0) & (left > 0))
         return near[np.argsort(-scores[near], kind="stable")]
 
 
-def packed(documents: Sequence[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def packed(documents: Sequence[np.ndarray], window: int, corpus: Corpus | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) of one shard; only the last sequence may have room left."""
-    index = Index(documents)
+    index = Index(documents, corpus)
     start = np.zeros(len(documents), np.int64)
     left = np.array([len(d) for d in documents])
     sequence, following = 0, 0
@@ -89,12 +121,11 @@ def packed(documents: Sequence[np.ndarray], window: int) -> Iterator[tuple[int,
             yield (made := piece(seed, room))
             room -= made[2]
             if room:
-                for other in index.neighbours(seed).tolist():
-                    if left[other]:
-                        yield (made := piece(other, room))
-                        room -= made[2]
-                        if not room:
-                            break
+                for other in index.neighbours(seed, left).tolist():
+                    yield (made := piece(other, room))
+                    room -= made[2]
+                    if not room:
+                        break
             while room and following < len(documents):  # nothing similar is left
                 if left[following]:
                     yield (made := piece(following, room))
