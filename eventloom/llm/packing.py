@@ -1,9 +1,11 @@
 """Packing of documents into training sequences with their lexical neighbours.
 
-Documents are read in shards.  Each shard gets an inverted index with BM25
-weights over token ids.  A sequence starts with a seed document, and the index
-names the unused documents most like it, which fill the sequence greedily; the
-last one is cut where the sequence ends, and its rest stays available.
+Terms are token ids with BM25 weights, for which the whole corpus is counted first.
+Documents are then sorted by weighted min-hashes of their terms, so that those
+that share rare terms stand together, and packed in shards of that order.  A
+sequence starts with a seed document, and the unused documents of its shard most
+like it fill the sequence greedily; the last one is cut where the sequence ends,
+and its rest stays available.
 """
 
 from __future__ import annotations
@@ -17,11 +19,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventloom.llm.text import texts, tokenizer_file
+from eventloom.streaming.storage import run_dir, write_table
 
 #: Tokens after which a shard is packed.
 SHARD = 2_000_000
+#: Min-hashes by which documents are sorted.
+HASHES = 4
 #: Seeds scored together, and the scores held at most unless one seed has more.
 SEEDS, SCORES = 32, 4_000_000
 #: Terms in more than this share of a shard's documents are scored by a matrix product, the others by their lists.
@@ -62,6 +68,17 @@ class Corpus:
         owner, term = pairs >> 32, pairs & 0xFFFFFFFF
         return owner, term, self.rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] / self.mean))
 
+    def places(self, documents: Sequence[np.ndarray]) -> list[bytes]:
+        """Sort keys: the more weight two documents share, the likelier they start alike."""
+        owner, term, weight = self.weights(documents)
+        first = np.searchsorted(owner, np.arange(len(documents)))
+        chosen = np.zeros((len(documents), HASHES), ">u4")
+        for n, draws in enumerate(np.random.default_rng(7).exponential(size=(HASHES, len(self.rarity)))):
+            drawn = draws[term] / weight**2
+            least = np.flatnonzero(drawn == np.minimum.reduceat(drawn, first)[owner])
+            chosen[owner[least], n] = term[least]
+        return [key.tobytes() for key in chosen]
+
 
 class Index:
     """BM25 scores between a shard's documents, over all terms they share."""
@@ -135,21 +152,53 @@ def packed(documents: Sequence[np.ndarray], window: int, corpus: Corpus | None =
             sequence += 1
 
 
-def pack(documents: DataFrame, window: int = 1024, near: Sequence[str] = ("source", "doc_id"), tokenizer: str | None = None) -> DataFrame:
+def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None) -> DataFrame:
     """The pieces of documents that make up sequences of ``window`` tokens.
 
-    ``documents`` has ``doc_id``, ``text`` and the columns of ``near``, by which it is
-    sorted into shards; documents that may be alike should stand together.  A
-    document's tokens are those of the tokenizer's JSON file, special strings
-    included, and a closing 0; a null or empty text has only that.  Returns
-    ``doc_id``, ``start`` (tokens of the document before the piece), ``length``,
-    ``ids`` (little-endian 32-bit integers), ``doc_tokens``, ``sequence_id`` and
-    ``offset`` (the piece's place there).  Every token lies in one piece, and sequences
-    are full but for the last of each shard.  Repeated rows are packed like others.
+    ``documents`` has ``doc_id`` and ``text``.  A document's tokens are those of the
+    tokenizer's JSON file, special strings included, and a closing 0; a null or empty
+    text has only that.  Returns ``doc_id``, ``start`` (tokens of the document before
+    the piece), ``length``, ``ids`` (little-endian 32-bit integers), ``doc_tokens``,
+    ``sequence_id`` and ``offset`` (the piece's place there).  Every token lies in one
+    piece, and sequences are full but for the last of each shard.  Repeated rows are
+    packed like others.
     """
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoding(tokenizer or tokenizer_file("byte_bpe_50k.json")).encode_to_numpy
+        for batch in batches:
+            tokens = [np.append(encode(t, allowed_special="all"), np.uint32(0)) for t in texts(batch.column(1))]
+            # Most vocabularies fit into 16 bits; the others' documents take twice the room.
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0), "wide": pa.array([bool(t.max() >> 16) for t in tokens]),
+                "tokens": pa.array([t.astype("<u4" if t.max() >> 16 else "<u2").tobytes() for t in tokens], pa.binary()),
+            })
+
+    def decoded(batch: pa.RecordBatch) -> list[np.ndarray]:
+        wide, tokens = (batch.column(c).to_pylist() for c in ("wide", "tokens"))
+        return [np.frombuffer(t, "<u4" if w else "<u2").astype(np.int64) for w, t in zip(wide, tokens)]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = total = np.zeros(0, np.int64)
+        for batch in filter(len, batches):
+            documents = decoded(batch)
+            size = max(len(found), 1 + max(int(d.max()) for d in documents))
+            found, total = (np.pad(x, (0, size - len(x))) for x in (found, total))
+            found += np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=size)
+            total += np.bincount(np.concatenate(documents), minlength=size)
+        term = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"term": term, "found": found[term], "total": total[term]})
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in filter(len, batches):
+            # The row's number deals out documents with equal keys, such as copies.
+            rows = pa.array(np.arange(row, row + len(batch)))
+            row += len(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(corpus.places(decoded(batch)), pa.binary()), rows, *batch.columns], ["place", "row", *batch.schema.names])
+
     def shard(ids: list[int | None], tokens: list[np.ndarray], sequence: int) -> pa.RecordBatch:
-        rows = np.array(list(packed(tokens, window)), np.int64)
+        rows = np.array(list(packed(tokens, window, corpus)), np.int64)
         document, start, length, place, offset = rows.T
         coded = [tokens[d][s : s + n].astype("<u4").tobytes() for d, s, n in rows[:, :3].tolist()]
         sizes = np.array([len(t) for t in tokens])
@@ -159,14 +208,13 @@ def pack(documents: DataFrame, window: int = 1024, near: Sequence[str] = ("sourc
         })
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer or tokenizer_file("byte_bpe_50k.json")).encode_to_numpy
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+            for doc_id, document in zip(batch.column("doc_id").to_pylist(), decoded(batch)):
                 ids.append(doc_id)
-                tokens.append(np.append(encode(text, allowed_special="all"), np.uint32(0)).astype(np.int64))
-                size += len(tokens[-1])
+                tokens.append(document)
+                size += len(document)
                 if size >= SHARD:
                     yield (made := shard(ids, tokens, sequence))
                     sequence = made["sequence_id"][-1].as_py() + 1
@@ -174,7 +222,15 @@ def pack(documents: DataFrame, window: int = 1024, near: Sequence[str] = ("sourc
         if ids:
             yield shard(ids, tokens, sequence)
 
+    columns = "doc_id bigint, wide boolean, tokens binary"
+    folder = run_dir(documents.sparkSession, "tokens")
+    coded = write_table(documents.select("doc_id", "text").mapInArrow(encoded, columns), folder)
+    counts = coded.mapInArrow(counted, "term bigint, found bigint, total bigint").groupBy("term").agg(F.sum("found"), F.sum("total"))
+    term, found, total = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, 3).T
+    size = int(found.max(initial=0))  # every document has the closing 0
+    corpus = Corpus(np.bincount(term, found), size, total.sum() / max(size, 1))
     return (
-        documents.repartitionByRange(*near).sortWithinPartitions(*near).select("doc_id", "text")
+        coded.mapInArrow(placed, f"place binary, row bigint, {columns}")
+        .repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "wide", "tokens")
         .mapInArrow(shards, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
     )

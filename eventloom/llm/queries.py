@@ -29,7 +29,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of every document in sequences of 1,024 tokens, one row per piece."""
-    pieces_made = packing.pack(read_table(spark, folder, "documents", ["doc_id", "text", "source"]))
+    pieces_made = packing.pack(read_table(spark, folder, "documents", ["doc_id", "text"]))
     return pieces_made.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
