@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +50,9 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 5, alpha:
         shrunk = np.sign(z[i]) * np.maximum(np.abs(z[i]) - penalty, 0.0)
         return -shrunk / ((beta + np.sqrt(n[i])) / alpha + l2)
 
-    rows = [np.append(row, np.int32(BUCKETS)) for row in rows]
     for _ in range(epochs):
-        for i, label in zip(rows, labels):
+        for row, label in zip(rows, labels):
+            i = np.append(row, np.int32(BUCKETS))
             w = weights(i)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             z[i] += gradient - (np.sqrt(n[i] + gradient**2) - np.sqrt(n[i])) / alpha * w
@@ -62,7 +61,7 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 5, alpha:
     return ToxicityModel(used.astype(np.int32), weights(used).astype(np.float32), float(weights(np.array([BUCKETS]))[0]))
 
 
-def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int = 12_000) -> ToxicityModel:
+def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int = 16_000) -> ToxicityModel:
     """Fit a model to labelled texts.
 
     ``texts`` has ``key`` and ``text``, ``labels`` has ``key`` and ``toxic`` (0 or
@@ -82,17 +81,24 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: in
         return pa.array([features(t) for t in raw_texts(column)], pa.list_(pa.int32()))
 
     def fit(batches):
-        rows = pd.concat([pd.DataFrame({"place": [], "toxic": [], "buckets": []}), *batches]).sort_values("place")
-        model = fit_ftrl(list(rows["buckets"]), rows["toxic"].to_numpy(float))
-        yield pd.DataFrame({"buckets": [model.buckets.tobytes()], "weights": [model.weights.tobytes()],
-                            "intercept": [model.intercept if len(rows) else -35.0]})
+        rows, places, labels = [], [], []
+        for batch in batches:
+            place, toxic, found = batch.columns
+            ends, values = found.offsets.to_numpy(), found.values.to_numpy()
+            rows += [values[a:b] for a, b in zip(ends[:-1], ends[1:])]  # parts of the batch, not copies
+            places += place.to_pylist()
+            labels += toxic.to_pylist()
+        order = np.argsort(np.array(places, np.int64), kind="stable")
+        model = fit_ftrl([rows[i] for i in order], np.array(labels, float)[order])
+        yield pa.RecordBatch.from_pydict({"buckets": [model.buckets.tobytes()], "weights": [model.weights.tobytes()],
+                                          "intercept": [model.intercept if rows else -35.0]})
 
     fitted = (
         texts.select(key, "text").where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), key)  # at most max_rows keys
         .select(F.xxhash64(key, "text").alias("place"), "toxic", buckets("text").alias("buckets"))
         .repartition(1)  # at most max_rows texts
-        .mapInPandas(fit, "buckets binary, weights binary, intercept double")
+        .mapInArrow(fit, "buckets binary, weights binary, intercept double")
         .first()
     )
     if not fitted:
