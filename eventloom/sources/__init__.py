@@ -6,6 +6,7 @@ from eventloom.sources.streams import (
     kafka_messages,
     kafka_options,
     key_table,
+    landed_tables,
     message_files,
     parquet_files,
     socket_lines,
@@ -28,6 +29,7 @@ __all__ = [
     "kafka_messages",
     "kafka_options",
     "key_table",
+    "landed_tables",
     "message_files",
     "parquet_files",
     "read_messages",

@@ -19,20 +19,20 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from eventloom.functions import floor_to, utc_instant
 from eventloom.operators import access as acc
 from eventloom.operators import clicks as clk
 from eventloom.operators import songs as sg
 from eventloom.operators import text as tx
-from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
-from eventloom.streaming.storage import write_batch
+from eventloom.sources.tables import MESSAGE_KEY
+from eventloom.streaming.storage import folder_names, read_counts, write_batch
 
-# Highest offset processed per topic partition, kept per batch.
+# Ranges of offsets processed per topic partition, kept per batch.
 OFFSET_MARKS = StructType(
     [
         StructField("topic", StringType()),
@@ -43,6 +43,17 @@ OFFSET_MARKS = StructType(
     ]
 )
 
+# What a job has read of each topic partition, kept per batch.
+PROGRESS = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("highest_offset", LongType()),
+        StructField("new_messages", LongType()),
+        StructField("repeated_rows", LongType()),
+    ]
+)
+
 # Processed offsets are kept as ranges inside blocks of this many offsets.
 OFFSET_BLOCK = 1_000_000
 
@@ -108,36 +119,34 @@ def _in_batch(batch: DataFrame, work: Callable[[DataFrame], None]) -> None:
         batch.unpersist()
 
 
-def _marks(spark, store: str, batch_id: int) -> DataFrame:
-    """Offset marks left by batch ``batch_id`` (none before the first batch)."""
-    path = f"{store}/offsets/batch_id={int(batch_id)}"
-    try:
-        return spark.read.schema(OFFSET_MARKS).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], OFFSET_MARKS)
+def _left_by(spark, store: str, table: str, batch_id: int, schema: StructType) -> DataFrame | None:
+    """What batch ``batch_id`` left in a bookkeeping table of ``store``; None before the first batch."""
+    path = f"{store}/{table}/batch_id={int(batch_id)}"
+    return spark.read.schema(schema).parquet(path) if folder_names(spark, path) else None
 
 
-def unseen_messages(messages: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """The batch's messages that no earlier batch processed, one row per message.
+def tagged_messages(messages: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """One row per message of the batch, with its number of ``copies`` and whether it was ``seen`` before.
 
-    A message is a re-delivery if its offset lies in a range that earlier
-    batches processed, so messages may arrive in any order of offsets.  Copies
-    inside the batch collapse to one row.
+    A message was seen if its offset lies in a range that earlier batches
+    processed, so messages may arrive in any order of offsets.
     """
-    seen = _marks(messages.sparkSession, store, batch_id - 1).alias("seen")
-    new = messages.alias("new")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in ("topic", "kafka_partition")]
-    same.append(F.floor(F.col("new.msg_offset") / OFFSET_BLOCK) == F.col("seen.block"))
-    same.append(F.col("new.msg_offset").between(F.col("seen.first_offset"), F.col("seen.last_offset")))
-    return distinct_messages(new.join(seen, same, "left_anti"))
+    tagged = messages.groupBy(*messages.columns).agg(F.count(F.lit(1)).alias("copies"))
+    marks = _left_by(messages.sparkSession, store, "offsets", batch_id - 1, OFFSET_MARKS)
+    if marks is None:
+        return tagged.withColumn("seen", F.lit(False))
+    new, old = tagged.alias("new"), marks.alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("topic", "kafka_partition")]
+    same.append(F.floor(F.col("new.msg_offset") / OFFSET_BLOCK) == F.col("old.block"))
+    same.append(F.col("new.msg_offset").between(F.col("old.first_offset"), F.col("old.last_offset")))
+    # Ranges don't overlap, so a message meets at most one.
+    return new.join(old, same, "left").select("new.*", F.col("old.block").isNotNull().alias("seen"))
 
 
 def save_marks(fresh: DataFrame, store: str, batch_id: int) -> None:
     """Record the ranges of offsets processed up to and including this batch.
 
-    ``fresh`` is the batch after ``unseen_messages``.  Adjoining ranges of a block
+    ``fresh`` holds the batch's messages that no earlier batch processed.  Adjoining ranges of a block
     merge, so a partition without gaps keeps one row per block.
     """
     offset = F.col("msg_offset")
@@ -147,10 +156,11 @@ def save_marks(fresh: DataFrame, store: str, batch_id: int) -> None:
     )
     block = ["topic", "kafka_partition", "block"]
     ordered = Window.partitionBy(*block).orderBy("first_offset")
+    before = _left_by(fresh.sparkSession, store, "offsets", batch_id - 1, OFFSET_MARKS)
     reached = F.max("last_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_offset") > reached + 1, F.lit(True)).cast("int")
     ranges = (
-        added.unionByName(_marks(fresh.sparkSession, store, batch_id - 1))
+        (added.unionByName(before) if before else added)
         .withColumn("opens", opens)
         .withColumn("range", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*block, "range")
@@ -159,22 +169,47 @@ def save_marks(fresh: DataFrame, store: str, batch_id: int) -> None:
     write_batch(ranges.drop("range"), f"{store}/offsets", batch_id)
 
 
+def save_progress(tagged: DataFrame, store: str, batch_id: int) -> None:
+    """Record how far each topic partition has been read and what this batch held of it.
+
+    A partition stays listed, with the highest offset ever read, in batches that
+    hold nothing of it.  ``new_messages`` counts messages that no earlier batch had, also
+    those below the highest offset; ``repeated_rows`` counts the batch's other rows.
+    """
+    partition = ["topic", "kafka_partition"]
+    new = F.count_if(~F.col("seen"))
+    here = tagged.groupBy(*partition).agg(
+        F.max("msg_offset").alias("highest_offset"), new.alias("new_messages"),
+        (F.sum("copies") - new).alias("repeated_rows"),
+    )
+    before = _left_by(tagged.sparkSession, store, "progress", batch_id - 1, PROGRESS)
+    if before is not None:
+        idle = before.withColumns({"new_messages": F.lit(0), "repeated_rows": F.lit(0)})
+        here = here.unionByName(idle).groupBy(*partition).agg(
+            F.max("highest_offset").alias("highest_offset"), F.sum("new_messages").alias("new_messages"),
+            F.sum("repeated_rows").alias("repeated_rows"),
+        )
+    write_batch(here.coalesce(1), f"{store}/progress", batch_id)  # one row per topic partition
+
+
 def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap per-batch ``work`` so it sees each message once across batches and replays.
 
-    The batch's unseen messages are persisted, so the source is read once per
-    batch for both ``work`` and the new offset marks.  The marks are written
-    only after ``work`` succeeds, so a batch that fails part-way is replayed
-    against the same marks.
+    The batch is persisted, so the source is read once for ``work``, the new
+    offset marks (``<store>/offsets``) and the progress (``<store>/progress``).  These
+    are written only after ``work`` succeeds, so a batch that fails part-way is
+    replayed against the same marks.
     """
 
     def run(messages: DataFrame, batch_id: int) -> None:
-        def process(fresh: DataFrame) -> None:
+        def process(tagged: DataFrame) -> None:
+            fresh = tagged.where(~F.col("seen")).drop("seen", "copies")
             work(fresh, batch_id)
             save_marks(fresh, store, batch_id)
+            save_progress(tagged, store, batch_id)
 
         columns = messages.select("topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value")
-        _in_batch(unseen_messages(columns, store, batch_id), process)
+        _in_batch(tagged_messages(columns, store, batch_id), process)
 
     return run
 
@@ -244,18 +279,60 @@ def clickstream_job(
     return start(messages, work, checkpoint, every, available_now, partitions=partitions)
 
 
+# Plays per ten-minute slot, day and song: every last-hour table is a sum of six slots.
+PLAY_SLOTS = StructType(
+    [
+        StructField("slot", TimestampType()),
+        StructField("day", DateType()),
+        StructField("song_id", StringType()),
+        StructField("plays", LongType()),
+    ]
+)
+
+
+def last_hour(spark, store: str, as_of) -> DataFrame:
+    """Plays per day and song in the hour that ends at the last ten-minute boundary not after ``as_of``.
+
+    Summed from the slots that the play job keeps, so plays count however late
+    they arrived.  Songs without a play in that hour have no row.
+    """
+    slots = read_counts(spark, f"{store}/play_slots", PLAY_SLOTS, ["slot", "day", "song_id"], "plays")
+    return sg.recent_plays(slots, as_of).select(
+        "day", "song_id", floor_to(utc_instant(as_of), sg.SLIDE_SECONDS).alias("window_end"), "play_count"
+    )
+
+
 def song_batch(store: str, action: str, preview: bool = True) -> Callable[[DataFrame, int], None]:
-    """The per-batch work of a song job: message count, rejects and daily counter increments."""
+    """The per-batch work of a song job: message count, rejects and daily counter increments.
+
+    The play job also adds the batch's plays to their ten-minute slots
+    (``<store>/play_slots``) and, whenever arrivals have passed another ten-minute
+    boundary, puts the last hour's plays into ``<store>/recent_plays``.
+    """
+    put = None
+
+    def keep_recent_plays(plays: DataFrame, batch_id: int, arrived: int | None) -> None:
+        nonlocal put
+        write_batch(sg.play_slots(plays), f"{store}/play_slots", batch_id)
+        boundary = None if arrived is None else arrived - arrived % sg.SLIDE_SECONDS
+        if boundary is not None and (put is None or boundary > put):
+            table = last_hour(plays.sparkSession, store, F.timestamp_seconds(F.lit(boundary)))
+            write_batch(table, f"{store}/recent_plays", batch_id)
+            put = boundary
 
     def run(messages: DataFrame, batch_id: int) -> None:
         events = sg.parse_songs(messages)
 
         def work(parsed: DataFrame) -> None:
+            batch = parsed.agg(F.count(F.lit(1)).alias("total"), F.max(F.unix_seconds("kafka_ts")).alias("arrived")).first()
             if preview:
-                print(f"batch {batch_id}: {parsed.count()} messages")
-            write_batch(sg.song_rejects(parsed), f"{store}/rejects", batch_id)
+                print(f"batch {batch_id}: {batch.total} messages")
+            rejects = parsed.where(F.col("error").isNotNull())
+            write_batch(rejects.select(*MESSAGE_KEY, "kafka_ts", "line", "action", "error"), f"{store}/rejects", batch_id)
             valid = parsed.where(F.col("error").isNull())
             write_batch(sg.song_counter_rows(valid, action), f"{store}/counters", batch_id)
+            if action == "play":
+                keep_recent_plays(valid, batch_id, batch.arrived)
 
         _in_batch(events, work)
 
@@ -271,7 +348,7 @@ def song_job(
     available_now: bool = False,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Consume one song topic and keep per-day counters of ``action`` per song."""
+    """Consume one song topic and keep per-day counters of ``action`` per song; plays also fill the last-hour table."""
     topic = {v: k for k, v in sg.SONG_TOPICS.items()}[action]
     mine = messages.where(F.col("topic") == topic)
     work = once_per_message(store, song_batch(store, action))
@@ -320,6 +397,39 @@ def recent_plays_job(
     return start_with_partitions(writer, messages.sparkSession, partitions)
 
 
+def blocklist_job(
+    lines: DataFrame,
+    blocklist: Callable[[SparkSession], DataFrame],
+    store: str,
+    checkpoint: str,
+    seconds: int = 5,
+    rows: int = 10,
+    available_now: bool = False,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Pass on the comma-separated lines of a stream whose key is on no blocklist entry.
+
+    ``blocklist`` reads the entries (``blocked_key``) and is called for every batch,
+    so new entries take effect with the next one.  Lines that pass go unchanged
+    to ``<store>/lines`` and lines without a key to ``<store>/rejects``, each with the
+    arrival interval (``batch_start``) it came in; ``rows`` rows of each batch are printed.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        def work(keyed: DataFrame) -> None:
+            rejected = keyed.where(F.col("error").isNotNull())
+            write_batch(rejected.select("batch_start", "value", "error"), f"{store}/rejects", batch_id)
+            keyed = keyed.where(F.col("error").isNull())
+            passed = tx.drop_blocked(keyed, blocklist(batch.sparkSession)).select("batch_start", "value")
+            write_batch(passed, f"{store}/lines", batch_id)
+            print(f"-------- batch {batch_id} --------")
+            passed.show(rows, truncate=False)
+
+        _in_batch(tx.with_batch_start(tx.line_keys(batch), "arrived_ts", seconds), work)
+
+    return start(lines, run, checkpoint, f"{seconds} seconds", available_now, partitions=partitions)
+
+
 def word_count_job(
     lines: DataFrame,
     checkpoint: str,
