@@ -9,7 +9,7 @@ replaces that batch, so only the rows of the greatest attempt of each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import parse_day_label
@@ -67,6 +67,54 @@ def lookup_counts(totals: DataFrame, requests: DataFrame, family: str = "info")
     return joined.select("request_id", "table_name", "row_key", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
 
 
+def folded_mutations(mutations: DataFrame, open_batches: int = 10) -> DataFrame:
+    """The write log with each writer's old batches folded into one row per cell and kind of write.
+
+    The ``open_batches`` greatest batch ids of each writer stay as they are
+    (``state`` 'open'), so a re-run can still replace them.  Of the older ones ('folded')
+    increments are added up, and the last put of a cell stays.  Counter totals and cell
+    values are the same before and after; folding again changes nothing.
+    """
+    newest = Window.partitionBy("writer").orderBy(F.desc("batch_id"))
+    opened = (
+        mutations.select(*BATCH).distinct().withColumn("n", F.row_number().over(newest))
+        .where(F.col("n") <= open_batches)
+        .groupBy("writer").agg(F.min("batch_id").alias("first_open"))
+    )
+    placed = effective_mutations(mutations).join(opened, "writer")
+    written = ["writer", "batch_id", *CELL, "op", "amount", "cell_value", "written_ts"]
+    still_open = placed.where(F.col("batch_id") >= F.col("first_open")).select(F.lit("open").alias("state"), *written)
+    last = F.max(F.struct("batch_id", "written_ts", "cell_value")).alias("last")
+    added = F.sum(F.coalesce("amount", F.lit(0))).alias("added")
+    is_put = F.col("op") == "put"
+    folded = (
+        placed.where(F.col("batch_id") < F.col("first_open"))
+        .groupBy("writer", *CELL, "op").agg(last, added)
+        .select(
+            F.lit("folded").alias("state"), "writer", "last.batch_id", *CELL, "op",
+            F.when(~is_put, F.col("added")).alias("amount"),
+            F.when(is_put, F.col("last.cell_value")).alias("cell_value"), "last.written_ts",
+        )
+    )
+    return still_open.unionByName(folded)
+
+
+def reconciled(stored: DataFrame, logged: DataFrame) -> DataFrame:
+    """Stored counters beside logged ones: ``table_name, row_key, stored_total, logged_total, difference``.
+
+    Both inputs have ``table_name, row_key, total``.  Adding up the two sides' rows
+    compares them in full without a join: a key on one side only has 0 on the other.
+    """
+    zero = F.lit(0).cast("bigint")
+    sides = stored.select("table_name", "row_key", F.col("total").alias("stored"), zero.alias("logged")).unionByName(
+        logged.select("table_name", "row_key", zero.alias("stored"), F.col("total").alias("logged"))
+    )
+    both = sides.groupBy("table_name", "row_key").agg(
+        F.sum("stored").alias("stored_total"), F.sum("logged").alias("logged_total")
+    )
+    return both.withColumn("difference", F.col("stored_total") - F.col("logged_total"))
+
+
 def publishable_counters(totals: DataFrame, family: str = "info") -> DataFrame:
     """Counter totals of ``family`` with the day their row key starts with (NULL if none)."""
     return totals.where(F.col("family") == family).select(

@@ -7,7 +7,7 @@ A song-log line starts with ``yyyy-MM-dd HH:mm:ss`` (often followed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import decode_line, floor_to, parse_log_time, song_id, utc_date, utc_instant
@@ -104,6 +104,31 @@ def daily_song_engagement(events: DataFrame) -> DataFrame:
     return events.groupBy("day", "song_id").agg(*counts)
 
 
+def song_charts(plays: DataFrame, n: int = 100) -> DataFrame:
+    """Songs of each day's ``n`` first ranks, with the rank they had the day before.
+
+    Input: ``daily_song_counts`` of plays.  A rank is 1 plus the number of songs
+    with more plays that day, so it follows from how many songs have each play count.
+    Only these few numbers are put in order, not the songs.  Ties at the last rank all stay;
+    ``previous_rank`` may exceed ``n`` and is NULL for a song without a play the day before.
+    """
+    sizes = plays.groupBy("day", "play_count").agg(F.count(F.lit(1)).alias("songs"))
+    above = Window.partitionBy("day").orderBy(F.desc("play_count")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("songs").over(above), F.lit(0)) + 1
+    ranks = sizes.select("day", "play_count", rank.alias("chart_rank"))
+    next_day = F.date_add("day", 1).alias("day")
+    before = plays.select(next_day, "song_id", F.col("play_count").alias("count_before"))
+    ranks_before = ranks.select(
+        next_day, F.col("play_count").alias("count_before"), F.col("chart_rank").alias("previous_rank")
+    )
+    return (
+        plays.join(ranks.where(F.col("chart_rank") <= n), ["day", "play_count"])
+        .join(before, ["day", "song_id"], "left")
+        .join(ranks_before, ["day", "count_before"], "left")
+        .select("day", "song_id", "chart_rank", "play_count", "previous_rank")
+    )
+
+
 def sliding_plays(
     plays: DataFrame, size: str = PLAYS_WINDOW, slide: str = PLAYS_SLIDE, time_col: str = "ts"
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from eventloom.functions import floor_to
 from eventloom.operators import access as acc
 from eventloom.operators import clicks as clk
-from eventloom.sources.tables import read_messages
+from eventloom.operators import visitors as vis
+from eventloom.sources.tables import MESSAGE_KEY, read_messages
 from eventloom.streaming.storage import run_dir, write_table
 
 ACCESS_TABLE = "access_messages"
@@ -94,3 +95,19 @@ def click_count_increments(spark: SparkSession, root: str, batch_seconds: int =
     per_batch = clicks.withColumn("batch_start", floor_to(F.col("kafka_ts"), batch_seconds))
     return clk.click_counter_rows(per_batch, "batch_start").withColumnRenamed("click_count", "amount")
 
+
+def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every client's requests grouped into visits that end after 30 idle minutes."""
+    events = _parsed(spark, root).where(F.col("error").isNull())
+    viewed = F.when(acc.is_valid_click(), F.col("item_id")).alias("item_id")
+    return vis.visits(acc.distinct_messages(events.select(*MESSAGE_KEY, "ip", "ts", viewed)))
+
+
+def item_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Unique visitors per event day and item, and how many of them came to the item for the first time."""
+    return vis.item_audience(acc.valid_clicks(_parsed(spark, root)))
+
+
+def search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Search phrases that brought visitors to items, per event day."""
+    return vis.search_terms(acc.distinct_clicks(_parsed(spark, root), "day", "item_id", "referrer", referred_only=True))

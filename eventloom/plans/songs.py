@@ -49,6 +49,11 @@ def daily_plays(spark: SparkSession, root: str) -> DataFrame:
     return sg.daily_song_counts(sg.distinct_song_events(_parsed(spark, root, "play"), "day", "song_id", "action"), "play")
 
 
+def song_charts(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Each day's ``n`` most played songs, with their rank and the rank they had the day before."""
+    return sg.song_charts(daily_plays(spark, root), n)
+
+
 def daily_likes(spark: SparkSession, root: str) -> DataFrame:
     """Likes per event day and song."""
     return sg.daily_song_counts(sg.distinct_song_events(_parsed(spark, root, "like"), "day", "song_id", "action"), "like")

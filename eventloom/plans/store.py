@@ -8,11 +8,16 @@ counters for batch readers and audit re-runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventloom.functions import day_label
+from eventloom.operators import access as acc
+from eventloom.operators import clicks as clk
 from eventloom.operators import counters as ct
-from eventloom.sources.tables import read_table
-from eventloom.streaming.storage import publish_by_day, run_dir
+from eventloom.operators import songs as sg
+from eventloom.sources.tables import read_messages, read_table
+from eventloom.streaming.storage import newest_snapshot, publish_by_day, run_dir, write_snapshot
 
 _MUTATION_COLUMNS = [
     "writer",
@@ -65,6 +70,56 @@ def counter_replay_audit(spark: SparkSession, root: str) -> DataFrame:
     return ct.replay_audit(_mutations(spark, root))
 
 
+#: Counter table of the store that holds each counter of the clickstream job and of the song jobs.
+CLICK_STORE = {
+    "daily_clicks": "item_daily_clicks",
+    "daily_referrer_clicks": "item_referrer_clicks",
+    "click_trend": "item_click_trend",
+}
+SONG_STORE = {"play": "song_daily_plays", "like": "song_daily_likes", "comment": "song_daily_comments"}
+
+
+def _named(column: str, names: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(part) for pair in names.items() for part in pair])[F.col(column)].alias("table_name")
+
+
+def logged_counters(spark: SparkSession, root: str) -> DataFrame:
+    """The counters that the raw access and song messages give: ``table_name, row_key, total``."""
+    events = acc.parse_access(read_messages(spark, root, "access_messages"))
+    clicks = acc.with_host(acc.distinct_clicks(events, "ts", "day", "item_id", "referrer"))
+    from_clicks = clk.click_counter_rows(clicks).select(
+        _named("counter_table", CLICK_STORE), "row_key", F.col("click_count").alias("total")
+    )
+    songs = sg.parse_songs(read_messages(spark, root, "song_messages"))
+    row_key = F.concat_ws("_", day_label(F.col("day")), "song_id").alias("row_key")
+    from_songs = (
+        sg.distinct_song_events(songs, "day", "song_id", "action")
+        .select(_named("action", SONG_STORE), row_key)
+        .groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("total"))
+    )
+    return from_clicks.unionByName(from_songs)
+
+
+def counter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every counter of the click and song tables as stored, beside the count that the raw messages give."""
+    kept = [*CLICK_STORE.values(), *SONG_STORE.values()]
+    stored = ct.counter_totals(_mutations(spark, root).where(F.col("family") == "info")).where(F.col("table_name").isin(kept))
+    return ct.reconciled(stored, logged_counters(spark, root))
+
+
+def counter_compaction(spark: SparkSession, root: str, path: str | None = None, open_batches: int = 10) -> DataFrame:
+    """Fold each writer's old batches of the write log into one row per cell, and return the log as then stored.
+
+    Every run adds a version to the folder ``path`` (default: a fresh one in the shared checkpoint
+    folder).  A version counts once it is complete, so readers see the old log or the
+    new one, and an interrupted run changes nothing.
+    """
+    target = path or run_dir(spark, "counter_compaction")
+    before = newest_snapshot(spark, target)
+    write_snapshot(ct.folded_mutations(_mutations(spark, root), open_batches), target, before[0] + 1 if before else 0)
+    return spark.read.parquet(newest_snapshot(spark, target)[1])
+
+
 # SQL stating the result of each job above (DuckDB dialect, raw tables as views), used as a test oracle.
 EFFECTIVE_MUTATIONS_SQL = """
 WITH last AS (SELECT writer, batch_id, max(attempt) AS attempt FROM store_mutations GROUP BY writer, batch_id)
@@ -109,3 +164,18 @@ SELECT m.writer, count(DISTINCT m.batch_id) AS batches,
 FROM store_mutations m JOIN last l USING (writer, batch_id)
 GROUP BY m.writer
 """
+
+COUNTER_COMPACTION_SQL = f"""
+WITH eff AS ({EFFECTIVE_MUTATIONS_SQL}),
+edge AS (SELECT writer, batch_id FROM (SELECT DISTINCT writer, batch_id FROM store_mutations)
+         QUALIFY row_number() OVER (PARTITION BY writer ORDER BY batch_id DESC) <= 10),
+first_open AS (SELECT writer, min(batch_id) AS b FROM edge GROUP BY writer)
+SELECT 'open' AS state, writer, batch_id, table_name, row_key, family, qualifier, op, amount, cell_value, written_ts
+FROM eff JOIN first_open USING (writer) WHERE batch_id >= b
+UNION ALL
+SELECT 'folded', writer, max(batch_id), table_name, row_key, family, qualifier, op,
+       CASE WHEN op = 'increment' THEN CAST(sum(coalesce(amount, 0)) AS BIGINT) END,
+       CASE WHEN op = 'put' THEN last(cell_value ORDER BY batch_id) END, last(written_ts ORDER BY batch_id)
+FROM eff JOIN first_open USING (writer) WHERE batch_id < b
+GROUP BY writer, table_name, row_key, family, qualifier, op
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 
 import model
 from helpers import from_dicts, rows
@@ -98,3 +98,20 @@ def test_as_of_is_read_as_utc_in_any_session_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after and before
+
+
+def test_song_charts(spark, tables):
+    plays = Counter((e["day"], e["song_id"]) for e in _valid(tables, "play"))
+    per_day = defaultdict(list)
+    for (day, _), n in plays.items():
+        per_day[day].append(n)
+
+    def rank(day, song):
+        return 1 + sum(n > plays[(day, song)] for n in per_day[day]) if (day, song) in plays else None
+
+    for n in (3, 100):
+        expected = {(day, song, rank(day, song), count, rank(day - dt.timedelta(days=1), song))
+                    for (day, song), count in plays.items() if rank(day, song) <= n}
+        got = rows(songs.song_charts(spark, tables, n))
+        assert set(got) == expected and sum(got.values()) == len(expected)
+    assert any(r[4] and r[4] > 3 for r in rows(songs.song_charts(spark, tables, 3)))

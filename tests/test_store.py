@@ -7,8 +7,11 @@ from collections import defaultdict
 
 import model
 import pytest
+from helpers import rows
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventloom.operators import counters
 from eventloom.plans import store
 from eventloom.streaming import storage
 
@@ -133,3 +136,75 @@ def test_empty_table_reads_as_no_rows(spark, tmp_path):
 @pytest.mark.parametrize("name", ["x"])
 def test_run_dirs_are_fresh(spark, name):
     assert storage.run_dir(spark, name) != storage.run_dir(spark, name)
+
+
+def test_counter_reconciliation(spark, tables):
+    stored, logged = defaultdict(int), defaultdict(int)
+    kept = {**store.CLICK_STORE, **store.SONG_STORE}
+    for (table, key, family, _), total in model.counter_totals(tables).items():
+        if family == "info" and table in kept.values():
+            stored[(table, key)] += total
+    for (counter, key), n in model.click_counters(model.valid_clicks(tables)).items():
+        logged[(kept[counter], key)] += n
+    for e in model.song_events(tables):
+        if e["error"] is None:
+            logged[(kept[e["action"]], e["day"].strftime("%Y%m%d") + "_" + e["song_id"])] += 1
+    got = {(r.table_name, r.row_key): (r.stored_total, r.logged_total, r.difference)
+           for r in store.counter_reconciliation(spark, tables).collect()}
+    assert got == {k: (stored[k], logged[k], stored[k] - logged[k]) for k in {*stored, *logged}}
+
+
+def test_compaction_keeps_counters_and_cells(spark, tables, tmp_path):
+    before = spark.read.parquet(f"{tables}/store_mutations.parquet")
+    path = str(tmp_path / "log")
+    folded = store.counter_compaction(spark, tables, path)
+    assert folded.where("state = 'folded'").count() > 0
+    log = folded.drop("state").withColumn("attempt", F.lit(1))
+    for view in (counters.counter_totals, counters.latest_cells):
+        assert rows(view(log)) == rows(view(before))
+    assert rows(counters.folded_mutations(log).drop("state")) == rows(folded.drop("state"))
+    # A later re-run of an open batch still replaces its rows.
+    newest = before.where("writer = 'song_play'").agg(F.max("batch_id")).first()[0]
+    rerun = before.where(f"writer = 'song_play' AND batch_id = {newest}").limit(1).withColumn("attempt", F.lit(9))
+    assert rows(counters.counter_totals(log.unionByName(rerun))) == rows(counters.counter_totals(before.unionByName(rerun)))
+    # Another run adds a version; one that never finished is not read.
+    store.counter_compaction(spark, tables, path)
+    (tmp_path / "log" / f"{7:019d}-unfinished").mkdir()
+    assert storage.newest_snapshot(spark, path)[0] == 1
+
+
+def test_folded_batches_read_as_before(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
+
+    def write(batch_id, *found):
+        storage.write_batch(spark.createDataFrame(found, schema), table, batch_id)
+
+    def read():
+        counts = rows(storage.read_counts(spark, table, schema, ["word"], "n"))
+        return counts, rows(storage.read_latest(spark, table, schema, ["word"], "n"))
+
+    for n in range(6):
+        write(n, ("a", n), (None if n == 2 else f"w{n}", 1))
+    before = read()
+    assert storage.fold_counts(spark, table, schema, ["word"], "n", open_batches=2)
+    assert rows(storage.read_counts(spark, table, schema, ["word"], "n")) == before[0]
+    assert not storage.fold_counts(spark, table, schema, ["word"], "n", open_batches=2)
+    write(5, ("a", 5), ("w5", 1))  # the last batch is replayed
+    write(6, ("a", 10))
+    assert rows(storage.read_counts(spark, table, schema, ["word"], "n"))[("a", 25)] == 1
+    assert storage.fold_counts(spark, table, schema, ["word"], "n", open_batches=1)
+    assert storage.read_batches(spark, table, schema).count() == 8  # a, w0 to w5 without w2, and null; then a again
+    with pytest.raises(ValueError):
+        storage.fold_counts(spark, table, schema, ["word"], "n", open_batches=0)
+
+
+def test_folded_puts_keep_the_latest_value(spark, tmp_path):
+    table = str(tmp_path / "cells")
+    schema = StructType([StructField("cell", StringType()), StructField("value", StringType())])
+    for n, found in enumerate([[("x", "1"), ("y", "old")], [("x", "2")], [("z", None)], [("y", "new")]]):
+        storage.write_batch(spark.createDataFrame(found, schema), table, n)
+    before = rows(storage.read_latest(spark, table, schema, ["cell"], "value"))
+    assert storage.fold_latest(spark, table, schema, ["cell"], "value", open_batches=1)
+    assert rows(storage.read_latest(spark, table, schema, ["cell"], "value")) == before
+    assert before[("x", "2", 1)] == before[("y", "new", 3)] == before[("z", None, 2)] == 1
