@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import byte_repeats, licenses, nearest, packing, pieces, quality, simhash, token_counts, toxicity, word_repeats
+from eventloom.llm import (
+    alignment,
+    byte_repeats,
+    filter_audit,
+    languages,
+    licenses,
+    nearest,
+    packing,
+    pieces,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    word_repeats,
+)
 from eventloom.sources import read_table
 
 #: Documents of one remainder are held out of training.
@@ -96,3 +110,23 @@ def token_totals(spark: SparkSession, folder: str, limit: int = 512) -> DataFram
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         token_counts.token_count("text").alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model of three quarters of them; the others are held out."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = languages.train(documents.where(~apart))
+    found = languages.language("text", model).alias("found")
+    return documents.select("doc_id", apart.alias("held_out"), found).select("doc_id", "held_out", "found.*")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level BPE and SentencePiece tokens of every document lie on each other."""
+    return alignment.align(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    return filter_audit.audit(documents, read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"]))
