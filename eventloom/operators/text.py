@@ -149,3 +149,21 @@ def batch_sql(batch: DataFrame, view: str, query: str) -> DataFrame:
     """
     batch.createOrReplaceTempView(view)
     return batch.sparkSession.sql(query)
+
+
+def sql_per_batch(batched: DataFrame, view: str, query: str, batch_col: str = "batch_start") -> DataFrame:
+    """Run ``query`` on every batch of ``batched`` and return the results with their batch.
+
+    For the query, ``view`` holds the rows of one batch, without the batch column.  Spark turns the lateral
+    join into joins and groupings on ``batch_col``, so all batches run at once.  Batches
+    for which the query gives no rows have none.
+    """
+    rows, batches = f"{view}_of_all_batches", f"batches_of_{view}"
+    batched.createOrReplaceTempView(rows)
+    batched.select(batch_col).distinct().createOrReplaceTempView(batches)
+    columns = ", ".join(f"`{c}`" for c in batched.columns if c != batch_col)
+    return batched.sparkSession.sql(
+        f"SELECT b.`{batch_col}`, result.* FROM {batches} b, LATERAL ("
+        f"WITH `{view}` AS (SELECT {columns} FROM {rows} r WHERE r.`{batch_col}` = b.`{batch_col}`) "
+        f"SELECT * FROM ({query})) result"
+    )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.streaming.storage import checkpointed
+
 #: Idle time after which the next request starts a new visit.
 IDLE_SECONDS = 30 * 60
 
@@ -29,6 +31,7 @@ def visits(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
         requests.select("ip", slot.alias("slot"), "item_id", F.col("ts").alias("first"), F.col("ts").alias("last"), F.lit(1).alias("n"))
         .groupBy("ip", "slot", "item_id").agg(*sums)
     )
+    per_item = checkpointed(per_item)  # read twice below, while the requests are read once
     slots = per_item.groupBy("ip", "slot").agg(*sums[:2])
     by_time = Window.partitionBy("ip").orderBy("slot")
     idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))

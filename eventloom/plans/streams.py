@@ -22,7 +22,7 @@ from eventloom.operators import songs as sg
 from eventloom.sources.streams import landed_tables, message_files
 from eventloom.sources.tables import read_table, table_path
 from eventloom.streaming import jobs
-from eventloom.streaming.storage import publish_by_day, read_batches, read_counts, read_latest, run_dir
+from eventloom.streaming.storage import fold_counts, publish_by_day, read_batches, read_counts, read_latest, run_dir
 
 CLICK_COUNTERS = StructType([StructField("row_key", StringType()), StructField("click_count", LongType())])
 
@@ -73,6 +73,19 @@ def read_song_counters(spark: SparkSession, store: str, action: str) -> DataFram
     return read_counts(spark, f"{store}/counters", _song_counters(action), ["row_key"], f"{action}_count")
 
 
+def fold_click_counters(spark: SparkSession, store: str, open_batches: int = 10) -> None:
+    """Fold the old batches of a clickstream store's counter tables, so that readers meet one row per counter."""
+    for table in jobs.CLICK_TABLES:
+        fold_counts(spark, f"{store}/{table}", CLICK_COUNTERS, ["row_key"], "click_count", open_batches)
+
+
+def fold_song_counters(spark: SparkSession, store: str, action: str, open_batches: int = 10) -> None:
+    """The same for a song job's daily counters and, for plays, the ten-minute slots."""
+    fold_counts(spark, f"{store}/counters", _song_counters(action), ["row_key"], f"{action}_count", open_batches)
+    if action == "play":
+        fold_counts(spark, f"{store}/play_slots", jobs.PLAY_SLOTS, ["slot", "day", "song_id"], "plays", open_batches)
+
+
 def read_windows(spark: SparkSession, store: str) -> DataFrame:
     """Closed play windows stored by the recent-plays job."""
     return read_latest(spark, f"{store}/windows", WINDOWS, ["window_end", "day", "song_id"], "play_count").drop(

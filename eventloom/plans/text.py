@@ -17,9 +17,8 @@ from eventloom.streaming.storage import run_dir, write_table
 
 BATCH_SECONDS = 5
 
-# Query a user runs on each batch's ``words`` view; grouping by the batch
-# column as well makes one run over all batches equal to one run per batch.
-WORD_COUNT_SQL = "SELECT batch_start, word, count(*) AS total FROM words GROUP BY batch_start, word"
+# Query a user runs on each batch's ``words`` view.
+WORD_COUNT_SQL = "SELECT word, count(*) AS total FROM words GROUP BY word"
 
 
 def _lines(spark: SparkSession, root: str, channel: str | None = None) -> DataFrame:
@@ -92,9 +91,12 @@ def topic_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_word_counts(spark: SparkSession, root: str, query: str = WORD_COUNT_SQL) -> DataFrame:
-    """Socket word counts computed by a user's SQL over the ``words`` view of the batches."""
+    """Result of a user's SQL on the words of each 5-second batch of socket lines.
+
+    The query sees one batch at a time as the view ``words`` with the column ``word``.
+    """
     lines = tx.with_batch_start(_lines(spark, root, "socket"), "arrived_ts", BATCH_SECONDS)
-    return tx.batch_sql(tx.line_words(lines, "batch_start"), "words", query)
+    return tx.sql_per_batch(tx.line_words(lines, "batch_start"), "words", query)
 
 
 def running_word_counts(spark: SparkSession, root: str) -> DataFrame:

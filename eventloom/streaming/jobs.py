@@ -30,6 +30,7 @@ from eventloom.operators import clicks as clk
 from eventloom.operators import songs as sg
 from eventloom.operators import text as tx
 from eventloom.sources.tables import MESSAGE_KEY
+from eventloom.streaming.sinks import console_preview
 from eventloom.streaming.storage import folder_names, read_counts, write_batch
 
 # Ranges of offsets processed per topic partition, kept per batch.
@@ -484,8 +485,24 @@ def running_word_count_job(
     return start_with_partitions(writer, lines.sparkSession, partitions)
 
 
+def kept_and_shown(table: str, rows: int = 10) -> Callable[[DataFrame, int], None]:
+    """A sink that stores each batch as a partition of ``table`` and prints up to ``rows`` of its rows."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        def work(kept: DataFrame) -> None:
+            write_batch(kept, table, batch_id)
+            console_preview(rows, banner=True)(kept, batch_id)
+
+        _in_batch(batch, work)
+
+    return run
+
+
 def sql_batches(query: str, view: str = "words", rows: int = 20) -> Callable[[DataFrame, int], None]:
-    """Per-batch work that exposes the batch's words as ``view`` and shows ``query``'s result."""
+    """Per-batch work that exposes the batch's words as ``view`` and shows ``query``'s result.
+
+    The view has one column, ``word``, with a row for each occurrence.
+    """
 
     def run(lines: DataFrame, batch_id: int) -> None:
         result = tx.batch_sql(tx.line_words(lines), view, query)
@@ -496,10 +513,17 @@ def sql_batches(query: str, view: str = "words", rows: int = 20) -> Callable[[Da
     return run
 
 
-def message_count_batches() -> Callable[[DataFrame, int], None]:
-    """Per-batch work that prints how many messages the batch holds."""
+def message_count_batches(store: str | None = None, seconds: int = 5) -> Callable[[DataFrame, int], None]:
+    """Per-batch work that prints how many messages the batch holds.
+
+    With ``store`` it also adds them to the number of messages per arrival interval in ``<store>/volume``.
+    Wrap it in ``once_per_message`` so that re-delivered messages don't count again.
+    """
 
     def run(messages: DataFrame, batch_id: int) -> None:
         print(f"batch {batch_id}: {tx.message_count(messages).first().total} messages")
+        if store:
+            arrived = tx.with_batch_start(messages, "kafka_ts", seconds)
+            write_batch(arrived.groupBy("batch_start").agg(F.count(F.lit(1)).alias("total")), f"{store}/volume", batch_id)
 
     return run

@@ -100,12 +100,15 @@ def to_kafka(records: DataFrame, brokers: str, topic: str) -> None:
     )
 
 
-def stream_to_kafka(records: DataFrame, brokers: str, topic: str, checkpoint: str):
-    """Publish a stream of ``records`` to ``topic``; returns the started query."""
-    return (
+def stream_to_kafka(records: DataFrame, brokers: str, topic: str, checkpoint: str, available_now: bool = False):
+    """Publish a stream of ``records`` to ``topic``; returns the started query.
+
+    ``available_now`` publishes what is there now and stops.
+    """
+    writer = (
         records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         .writeStream.format("kafka")
         .options(**kafka_write_options(brokers, topic))
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -117,6 +117,14 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return rows or spark.createDataFrame([], full)
 
 
+def read_newest_batch(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Rows of the batch of ``table`` written last, for jobs that store their whole result each time."""
+    written = batch_numbers(spark, table)
+    if not written:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/batch_id={written[-1]}")
+
+
 def _counts(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return batches.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value), F.max("batch_id").alias("batch_id"))
 
