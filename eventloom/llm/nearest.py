@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BLOCK = 8192
 #: Entries of each list read before the bound is first computed.
 FIRST_READ = 8
+#: Queries scored at once against a whole block.
+TOGETHER = 256
 
 
 def whole(vector: Column, scale: int) -> Column:
@@ -57,35 +59,40 @@ class SortedLists:
         self.lists = np.concatenate([rising[::-1], rising], axis=1)  # largest first, then smallest first
         self.values = np.take_along_axis(np.tile(self.vectors, 2), self.lists, axis=0)
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows other than the query's own; equal scores go to smaller ids."""
+    def best(self, rows: np.ndarray, scores: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best of ``rows`` other than the query's own; equal scores go to smaller ids."""
+        others = self.ids[rows] != query_id
+        rows, scores = rows[others], scores[others]
+        if len(rows) > k:
+            near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+            rows, scores = rows[near], scores[near]
+        order = np.lexsort((self.ids[rows], -scores))[:k]
+        return self.ids[rows[order]], scores[order]
+
+    def read(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """The k best rows if reading the lists finds them within a quarter of the block's entries, else None."""
         n, width = self.vectors.shape
         used = np.flatnonzero(query)
         lists = np.where(query[used] > 0, used, used + width)
-        bounds = self.values[:, lists] @ query[used]  # by entries read
-        seen = np.zeros(n, bool)
-        depth, read = min(FIRST_READ, n), 0
-        while True:
-            seen[self.lists[read:depth, lists]] = True
-            if depth == n:
-                seen[:] = True
-            rows = np.flatnonzero(seen)
-            rows = rows[self.ids[rows] != query_id]
-            scores = self.vectors[rows] @ query
-            if depth == n:
-                break
-            if len(rows) >= k:
-                worst = np.partition(scores, len(scores) - k)[len(scores) - k]
-                if bounds[depth - 1] < worst:
-                    break
-                # The bound only falls, so reading can go straight to where it may end.
-                read, depth = depth, max(2 * depth, int(np.searchsorted(-bounds, -worst, side="right")) + 1)
-            else:
-                read, depth = depth, 4 * depth
-            if not len(lists) or depth * len(lists) > 2 * n:  # so many entries name nearly every row
-                depth = n
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+        depth = min(FIRST_READ, n)
+        while len(used) and depth * len(used) <= n / 4:
+            rows = np.unique(self.lists[:depth, lists])
+            ids, scores = self.best(rows, self.vectors[rows] @ query, query_id, k)
+            if len(ids) == k and self.values[depth - 1, lists] @ query[used] < scores[-1]:
+                return ids, scores
+            depth = min(4 * depth, n)
+        return None
+
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each query's k best rows.  Queries whose lists can't be left early are scored together against all rows."""
+        found = [self.read(i, q, k) for i, q in zip(query_ids, queries)]
+        late = [n for n, result in enumerate(found) if result is None]
+        every = np.arange(len(self.ids))
+        for start in range(0, len(late), TOGETHER):
+            some = late[start : start + TOGETHER]
+            for n, scores in zip(some, queries[some] @ self.vectors.T):
+                found[n] = self.best(every, scores, query_ids[n], k)
+        return found
 
 
 def searched(k: int):
@@ -101,7 +108,7 @@ def searched(k: int):
                     lists = SortedLists(np.frombuffer(last, np.int64), np.frombuffer(row["matrix"], np.int64).reshape(-1, width))
                 queries = np.frombuffer(row["q_matrix"], np.int64).reshape(-1, width).astype(float)
                 query_ids = np.frombuffer(row["q_ids"], np.int64)
-                found = [lists.top(i, q, k) for i, q in zip(query_ids, queries)]
+                found = lists.top(query_ids, queries, k)
                 yield pa.RecordBatch.from_pydict({
                     "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
                     "vec_id": np.concatenate([ids for ids, _ in found]),
@@ -130,7 +137,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     asked = rows.where("asks").select("vec_id", "vector").mapInArrow(blocks, schema)
     asked = asked.select(F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("matrix").alias("q_matrix"),
                          F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("q_part"))
-    dealt = rows.select("vec_id", "vector").mapInArrow(blocks, schema).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
+    dealt = (
+        rows.select("vec_id", "vector").repartition(parts).mapInArrow(blocks, schema)
+        .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(parts)))
+    )
     met = dealt.join(asked, (F.col("width") == F.col("q_width")) & (F.col("part") == F.col("q_part")))
     best = met.mapInArrow(searched(k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
