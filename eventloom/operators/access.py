@@ -8,6 +8,8 @@ the order ``fields``, ``request``, ``time``, ``status``, ``id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,12 @@ from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
 ACCESS_ERRORS = ("fields", "request", "time", "status", "id")
 
 
-def parse_access(messages: DataFrame, prefix: str = ITEM_PREFIX) -> DataFrame:
+def parse_access(messages: DataFrame, prefix: str = ITEM_PREFIX, keep: Sequence[str] = ()) -> DataFrame:
     """Structure access-log messages, one output row per input row.
 
     Input: message rows (``topic, kafka_partition, msg_offset, kafka_ts,
     msg_value``).  Output adds ``line, ip, ts, day, url, item_id, status,
-    referrer, error``.  Parsed fields are NULL on rows with an error.
+    referrer, error``.  Parsed fields are NULL on rows with an error.  Columns in ``keep`` are passed on.
     Works on batch and streaming DataFrames.
     """
     parts = messages.withColumn("line", decode_line(F.col("msg_value"))).withColumn(
@@ -60,7 +62,7 @@ def parse_access(messages: DataFrame, prefix: str = ITEM_PREFIX) -> DataFrame:
     ok = F.col("error").isNull()
     return settled(
         with_error,
-        [*MESSAGE_KEY, "kafka_ts"],
+        [*MESSAGE_KEY, "kafka_ts", *keep],
         F.col("line"),
         F.when(ok, F.col("_ip")).alias("ip"),
         F.when(ok, F.col("_ts")).alias("ts"),

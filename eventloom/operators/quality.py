@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import utc_date
+from eventloom.operators.common import in_chunks
+
+#: Arrivals are compared in chunks of this length.
+ARRIVAL_CHUNK = 60 * 60
 
 
 def access_outcome() -> F.Column:
@@ -52,3 +56,20 @@ def late_summary(late: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"),
         F.floor(F.max("lag_micros") / 1_000_000).cast("bigint").alias("max_lag_seconds"),
     )
+
+
+def producer_retries(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Messages whose value arrived on the same topic at most ``within_seconds`` before, under another offset.
+
+    Input: distinct messages.  Adds ``earlier_partition`` and ``earlier_offset`` of the arrival just before.  Missing and
+    empty values are no retries.  Arrivals of one value are put in order hour by hour, however often it is sent.
+    """
+    values = messages.where(F.octet_length("msg_value") > 0)
+    arrivals = Window.partitionBy("topic", "msg_value", "chunk").orderBy("kafka_ts", "kafka_partition", "msg_offset")
+    before = F.lag(F.struct("kafka_ts", "kafka_partition", "msg_offset")).over(arrivals)
+    near = in_chunks(values, "kafka_ts", ARRIVAL_CHUNK, before=within_seconds).withColumn("before", before)
+    gap = F.unix_micros("kafka_ts") - F.unix_micros("before.kafka_ts")
+    return near.where(F.col("own") & (gap <= within_seconds * 1_000_000)).select(
+        *messages.columns,
+        F.col("before.kafka_partition").alias("earlier_partition"), F.col("before.msg_offset").alias("earlier_offset"),
+    )

@@ -7,11 +7,13 @@ A song-log line starts with ``yyyy-MM-dd HH:mm:ss`` (often followed by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import decode_line, floor_to, parse_log_time, song_id, utc_date, utc_instant
-from eventloom.operators.common import settled
+from eventloom.operators.common import in_chunks, settled
 from eventloom.sources.tables import MESSAGE_KEY, distinct_messages
 
 # Action of each song topic.
@@ -33,13 +35,13 @@ def topic_action(topic: Column) -> Column:
     return expr
 
 
-def parse_songs(messages: DataFrame) -> DataFrame:
+def parse_songs(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Structure song-log messages, one output row per input row.
 
     Output: ``topic, kafka_partition, msg_offset, kafka_ts, line, ts, day,
     song_id, action, error``.  ``error`` is 'time' when the line does not
     start with a real time, else 'id' when it has no song id, else NULL;
-    ``ts``, ``day`` and ``song_id`` are NULL on error rows.
+    ``ts``, ``day`` and ``song_id`` are NULL on error rows.  Columns in ``keep`` are passed on.
     """
     parsed = (
         messages.withColumn("line", decode_line(F.col("msg_value")))
@@ -51,7 +53,7 @@ def parse_songs(messages: DataFrame) -> DataFrame:
     ok = F.col("error").isNull()
     return settled(
         with_error,
-        [*MESSAGE_KEY, "kafka_ts"],
+        [*MESSAGE_KEY, "kafka_ts", *keep],
         F.col("line"),
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, utc_date(F.col("_ts"))).alias("day"),
@@ -233,3 +235,54 @@ def song_counter_rows(events: DataFrame, action: str) -> DataFrame:
         F.concat(F.date_format("day", "yyyyMMdd"), F.lit("_"), F.col("song_id")).alias("row_key"),
         f"{action}_count",
     ).groupBy("row_key").agg(F.sum(f"{action}_count").alias(f"{action}_count"))
+
+
+def listener(line: Column) -> Column:
+    """Who acted in a song-log line: the piece after the first piece 'user'; NULL or empty if there is none."""
+    pieces = F.split(line, " ")
+    place = F.array_position(pieces, "user").cast("int")
+    return F.when(place > 0, F.get(pieces, place))
+
+
+#: Plays are put in order in chunks of this length.
+PLAY_CHUNK = 24 * 60 * 60
+
+
+def next_songs(plays: DataFrame, within_seconds: int = 30 * 60, n: int = 10) -> DataFrame:
+    """For every song, the ``n`` songs that listeners most often play next: ``song_id, next_rank, next_id, times, share``.
+
+    Input: one row per play with ``listener, ts, song_id``.  A step leads from one play of a listener to the next if the
+    songs differ and lie at most ``within_seconds`` apart; plays at the same time are ordered by song.  ``share`` is of all
+    steps from the song.  Equal ``times`` are ranked by ``next_id``.  A listener's plays are put in order day by day.
+    """
+    in_order = Window.partitionBy("listener", "chunk").orderBy("ts", "song_id")
+    near = in_chunks(plays.select("listener", "ts", "song_id"), "ts", PLAY_CHUNK, before=within_seconds)
+    steps = near.select(
+        "own", F.col("song_id").alias("next_id"), F.lag("song_id").over(in_order).alias("song_id"),
+        (F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_order))).alias("gap"),
+    ).where(F.col("own") & (F.col("song_id") != F.col("next_id")) & (F.col("gap") <= within_seconds * 1_000_000))
+    times = steps.groupBy("song_id", "next_id").agg(F.count(F.lit(1)).alias("times"))
+    rank = F.row_number().over(Window.partitionBy("song_id").orderBy(F.desc("times"), "next_id"))
+    top = times.withColumn("next_rank", rank).where(F.col("next_rank") <= n)
+    every = times.groupBy("song_id").agg(F.sum("times").alias("every"))
+    return top.join(every, "song_id").select("song_id", "next_rank", "next_id", "times", (F.col("times") / F.col("every")).alias("share"))
+
+
+def listener_reactions(events: DataFrame) -> DataFrame:
+    """How many listeners of each song liked it or commented on it, at or after their first play of it.
+
+    Input: song events with ``listener, song_id, action, ts``; repeated ones change nothing.  One pass finds each
+    listener's first play and last like and comment of each song.
+    """
+
+    def when(action: str) -> Column:
+        return F.when(F.col("action") == action, F.col("ts"))
+
+    pairs = events.groupBy("song_id", "listener").agg(
+        F.min(when("play")).alias("played"), F.max(when("like")).alias("liked"), F.max(when("comment")).alias("commented")
+    )
+    return pairs.where(F.col("played").isNotNull()).groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count_if(F.col("liked") >= F.col("played")).alias("likers"),
+        F.count_if(F.col("commented") >= F.col("played")).alias("commenters"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.operators.common import in_chunks
 from eventloom.streaming.storage import checkpointed
 
 #: Idle time after which the next request starts a new visit.
@@ -84,3 +85,70 @@ def search_terms(clicks: DataFrame) -> DataFrame:
     searched = clicks.select("day", "item_id", search_phrase(F.col("referrer")).alias("phrase")).where(F.col("phrase") != "")
     per_item = searched.groupBy("day", "phrase", "item_id").agg(F.count(F.lit(1)).alias("n"))
     return per_item.groupBy("day", "phrase").agg(F.sum("n").alias("click_count"), F.count(F.lit(1)).alias("items"))
+
+
+def visitor_retention(requests: DataFrame) -> DataFrame:
+    """How many visitors of each first day came back, and how many days later.
+
+    Input: requests with ``ip`` and ``day``; repeated ones change nothing.  Output:
+    ``first_day, days_later, visitors, share``, where ``share`` is of those at ``days_later`` 0.
+    """
+    days = requests.groupBy("ip").agg(F.collect_set("day").alias("days"))
+    came = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = came.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    # A first day has one row for each day after it.
+    everyone = F.max("visitors").over(Window.partitionBy("first_day"))
+    return counts.withColumn("share", F.col("visitors") / everyone)
+
+
+#: Requests are searched for bursts in chunks of this length.
+BURST_CHUNK = 60 * 60
+
+
+def request_bursts(requests: DataFrame, span_seconds: int = 60) -> DataFrame:
+    """Each client's requests, the most within ``span_seconds``, and where the first such span starts.
+
+    Input: one row per request with ``ip`` and ``ts``.  A span may start at any request.  Requests are first counted
+    per client and time, and then searched in chunks of an hour, so a crawler's requests don't meet in one task.
+    """
+    times = requests.groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("n"))
+    micros = F.unix_micros("ts")
+    span = Window.partitionBy("ip", "chunk").orderBy(micros).rangeBetween(0, span_seconds * 1_000_000 - 1)
+    peaks = in_chunks(times, "ts", BURST_CHUNK, after=span_seconds).withColumn("peak", F.sum("n").over(span)).where("own")
+    return (
+        peaks.groupBy("ip")
+        .agg(F.sum("n").alias("requests"), F.max(F.struct("peak", (-micros).alias("start"))).alias("most"))
+        .select("ip", "requests", F.col("most.peak").alias("peak_requests"), F.timestamp_micros(-F.col("most.start")).alias("peak_start"))
+    )
+
+
+def failing_pages(requests: DataFrame) -> DataFrame:
+    """Pages that answered with status 400 or above, per page and status.
+
+    Input: requests with ``url, status, ip, ts`` and the referring ``host``.  ``page`` is the URL without query and
+    fragment.  Output also has ``requests``, distinct ``clients``, ``last_seen`` and ``top_host``, the host that most
+    of them came from (ties: the first by code points; NULL if none names one).
+    """
+    failed = requests.where(F.col("status") >= 400).select(
+        F.regexp_extract("url", r"^[^?#]*", 0).alias("page"), "status", "ip", "host", "ts"
+    )
+    # Clients and hosts are counted in one pass: each request counts once for its client and once for its host.
+    sides = F.inline(F.array(
+        F.struct(F.lit(True).alias("of_client"), F.col("ip").alias("who")),
+        F.struct(F.lit(False).alias("of_client"), F.col("host").alias("who")),
+    ))
+    counts = (
+        failed.select("page", "status", "ts", sides)
+        .groupBy("page", "status", "of_client", "who").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
+    )
+    client, host = F.col("of_client"), ~F.col("of_client") & F.col("who").isNotNull()
+    return (
+        counts.groupBy("page", "status")
+        .agg(
+            F.sum(F.when(client, F.col("n"))).alias("requests"),
+            F.count_if(client).alias("clients"),
+            F.max("last").alias("last_seen"),
+            F.min(F.when(host, F.struct((-F.col("n")).alias("n"), "who"))).alias("top"),
+        )
+        .select("page", "status", "requests", "clients", "last_seen", F.col("top.who").alias("top_host"))
+    )

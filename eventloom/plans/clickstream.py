@@ -111,3 +111,28 @@ def item_audience(spark: SparkSession, root: str) -> DataFrame:
 def search_terms(spark: SparkSession, root: str) -> DataFrame:
     """Search phrases that brought visitors to items, per event day."""
     return vis.search_terms(acc.distinct_clicks(_parsed(spark, root), "day", "item_id", "referrer", referred_only=True))
+
+
+def _requests(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Well-formed requests, one row per message."""
+    events = _parsed(spark, root).where(F.col("error").isNull())
+    return acc.distinct_messages(events.select(*MESSAGE_KEY, *columns))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors come back, and after how many days, by the day of their first visit."""
+    return vis.visitor_retention(_parsed(spark, root).where(F.col("error").isNull()))
+
+
+def request_bursts(spark: SparkSession, root: str, span_seconds: int = 60) -> DataFrame:
+    """Every client's requests and its busiest minute."""
+    return vis.request_bursts(_requests(spark, root, "ip", "ts"), span_seconds)
+
+
+def failing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that answer with an error, how many clients hit them, and the site that sends most of them there."""
+    # No URL starts with a space: no item id is looked for, so pages with a malformed one count too.
+    events = acc.parse_access(read_messages(spark, root, ACCESS_TABLE), prefix=" ")
+    failed = events.where(F.col("error").isNull() & (F.col("status") >= 400))
+    messages = acc.distinct_messages(failed.select(*MESSAGE_KEY, "url", "status", "ip", "ts", "referrer"))
+    return vis.failing_pages(acc.with_host(messages))

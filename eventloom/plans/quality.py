@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.operators import access as acc
 from eventloom.operators import quality as ql
 from eventloom.operators import songs as sg
-from eventloom.sources.tables import distinct_messages, read_messages
+from eventloom.sources.tables import MESSAGE_KEY, distinct_messages, read_messages
 
 
 def access_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +39,21 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
     late = ql.late_rows(access, "access").unionByName(ql.late_rows(songs, "song"))
     return ql.late_summary(late)
+
+
+def producer_retries(spark: SparkSession, root: str, within_seconds: int = 60) -> DataFrame:
+    """Log lines that a producer sent twice under new offsets, and whether the counters count them twice."""
+    earlier = ["earlier_partition", "earlier_offset"]
+
+    def retries(table: str) -> DataFrame:
+        return ql.producer_retries(distinct_messages(read_messages(spark, root, table)), within_seconds)
+
+    access = acc.parse_access(retries("access_messages"), keep=earlier)
+    songs = sg.parse_songs(retries("song_messages"), keep=earlier)
+    found = [
+        (access, "access", F.coalesce(acc.is_valid_click(), F.lit(False))),
+        (songs, "song", F.col("error").isNull()),
+    ]
+    columns = [*MESSAGE_KEY, "kafka_ts", *earlier]
+    both = [df.select(F.lit(source).alias("source"), *columns, counted.alias("counted")) for df, source, counted in found]
+    return both[0].unionByName(both[1])

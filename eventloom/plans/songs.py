@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import floor_to
 from eventloom.operators import songs as sg
-from eventloom.sources.tables import distinct_messages, read_messages
+from eventloom.sources.tables import MESSAGE_KEY, distinct_messages, read_messages
 from eventloom.streaming.storage import checkpointed, run_dir, write_table
 
 SONG_TABLE = "song_messages"
@@ -115,3 +115,20 @@ def song_count_increments(spark: SparkSession, root: str, batch_seconds: int = 5
         .groupBy("batch_start", "action", "row_key")
         .agg(F.count(F.lit(1)).alias("amount"))
     )
+
+
+def _by_listener(spark: SparkSession, root: str, action: str | None = None) -> DataFrame:
+    """Valid song events that name a listener."""
+    events = _parsed(spark, root, action).where(F.col("error").isNull())
+    return events.withColumn("listener", sg.listener(F.col("line"))).where(F.col("listener") != "")
+
+
+def next_songs(spark: SparkSession, root: str, within_seconds: int = 30 * 60, n: int = 10) -> DataFrame:
+    """For every song, the songs that listeners most often play next."""
+    plays = distinct_messages(_by_listener(spark, root, "play").select(*MESSAGE_KEY, "listener", "ts", "song_id"))
+    return sg.next_songs(plays, within_seconds, n)
+
+
+def listener_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """How many listeners of each song go on to like it or comment on it."""
+    return sg.listener_reactions(_by_listener(spark, root))

@@ -8,16 +8,18 @@ counters for batch readers and audit re-runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions import day_label
+from eventloom.functions import day_label, parse_day_label
 from eventloom.operators import access as acc
 from eventloom.operators import clicks as clk
 from eventloom.operators import counters as ct
 from eventloom.operators import songs as sg
 from eventloom.sources.tables import read_messages, read_table
-from eventloom.streaming.storage import newest_snapshot, publish_by_day, run_dir, write_snapshot
+from eventloom.streaming.storage import folder_names, newest_snapshot, publish_by_day, run_dir, write_snapshot, write_table
 
 _MUTATION_COLUMNS = [
     "writer",
@@ -83,14 +85,22 @@ def _named(column: str, names: dict[str, str]) -> Column:
     return F.create_map(*[F.lit(part) for pair in names.items() for part in pair])[F.col(column)].alias("table_name")
 
 
-def logged_counters(spark: SparkSession, root: str) -> DataFrame:
-    """The counters that the raw access and song messages give: ``table_name, row_key, total``."""
-    events = acc.parse_access(read_messages(spark, root, "access_messages"))
+def logged_counters(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """The counters that the raw access and song messages give: ``table_name, row_key, total``.
+
+    With ``days`` (first and last) only events of these days and the day before count, which is
+    all that counters of these days need: a trend window may end on the day after its clicks.
+    """
+
+    def wanted(events: DataFrame) -> DataFrame:
+        return events.where(F.col("day").between(days[0] - dt.timedelta(days=1), days[1])) if days else events
+
+    events = wanted(acc.parse_access(read_messages(spark, root, "access_messages")))
     clicks = acc.with_host(acc.distinct_clicks(events, "ts", "day", "item_id", "referrer"))
     from_clicks = clk.click_counter_rows(clicks).select(
         _named("counter_table", CLICK_STORE), "row_key", F.col("click_count").alias("total")
     )
-    songs = sg.parse_songs(read_messages(spark, root, "song_messages"))
+    songs = wanted(sg.parse_songs(read_messages(spark, root, "song_messages")))
     row_key = F.concat_ws("_", day_label(F.col("day")), "song_id").alias("row_key")
     from_songs = (
         sg.distinct_song_events(songs, "day", "song_id", "action")
@@ -100,11 +110,46 @@ def logged_counters(spark: SparkSession, root: str) -> DataFrame:
     return from_clicks.unionByName(from_songs)
 
 
+def _stored_counters(spark: SparkSession, root: str) -> DataFrame:
+    """The click and song counters as stored: ``table_name, row_key, total``, qualifiers added up."""
+    kept = [*CLICK_STORE.values(), *SONG_STORE.values()]
+    totals = ct.counter_totals(_mutations(spark, root)).where((F.col("family") == "info") & F.col("table_name").isin(kept))
+    return totals.groupBy("table_name", "row_key").agg(F.sum("total").alias("total"))
+
+
 def counter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every counter of the click and song tables as stored, beside the count that the raw messages give."""
-    kept = [*CLICK_STORE.values(), *SONG_STORE.values()]
-    stored = ct.counter_totals(_mutations(spark, root).where(F.col("family") == "info")).where(F.col("table_name").isin(kept))
-    return ct.reconciled(stored, logged_counters(spark, root))
+    return ct.reconciled(_stored_counters(spark, root), logged_counters(spark, root))
+
+
+def counter_backfill(
+    spark: SparkSession, root: str, first_day: str = "2024-03-10", last_day: str = "2024-03-12", path: str | None = None
+) -> DataFrame:
+    """Rebuild the stored click and song counters of the days from ``first_day`` to ``last_day`` from the raw logs.
+
+    The counters lie in a table partitioned by the day their key starts with, at ``path`` (default: a fresh folder in
+    the shared checkpoint folder), which is first filled from the store if it doesn't exist.  The chosen days'
+    partitions are replaced, also where the logs have nothing for them; all other data stay untouched, so a
+    second run changes nothing.  ``source`` says where a counter comes from: 'logs' or 'store'.
+    """
+    target = path or run_dir(spark, "counter_backfill")
+    first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
+
+    def by_day(counters: DataFrame, source: str) -> DataFrame:
+        return counters.select(
+            parse_day_label(F.col("row_key")).alias("day"), "table_name", "row_key", "total", F.lit(source).alias("source")
+        )
+
+    if not folder_names(spark, target):
+        publish_by_day(by_day(_stored_counters(spark, root), "store"), target)
+    logged = by_day(logged_counters(spark, root, (first, last)), "logs").where(F.col("day").between(first, last))
+    rebuilt = write_table(logged, run_dir(spark, "logged_counters"))
+    found = {row.day for row in rebuilt.select("day").distinct().collect()}  # chosen days only
+    for n in range((last - first).days + 1):
+        day = first + dt.timedelta(days=n)
+        if day not in found and f"day={day}" in folder_names(spark, target):
+            rebuilt.where("false").drop("day").write.mode("overwrite").parquet(f"{target}/day={day}")
+    return publish_by_day(rebuilt, target).drop("day")
 
 
 def counter_compaction(spark: SparkSession, root: str, path: str | None = None, open_batches: int = 10) -> DataFrame:

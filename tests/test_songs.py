@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import model
 from helpers import from_dicts, rows
 
+from eventloom.operators import songs as sg
 from eventloom.plans import songs
 
 EVENT_COLUMNS = ("topic", "kafka_partition", "msg_offset", "kafka_ts", "line", "ts", "day", "song_id", "action", "error")
@@ -115,3 +116,49 @@ def test_song_charts(spark, tables):
         got = rows(songs.song_charts(spark, tables, n))
         assert set(got) == expected and sum(got.values()) == len(expected)
     assert any(r[4] and r[4] > 3 for r in rows(songs.song_charts(spark, tables, 3)))
+
+
+def _listener(line):
+    pieces = line.split(" ")
+    place = pieces.index("user") + 1 if "user" in pieces else len(pieces)
+    return pieces[place] if place < len(pieces) else ""
+
+
+def _next(plays, minutes=30, n=10):
+    by_listener, times = defaultdict(list), defaultdict(Counter)
+    for listener, ts, song in plays:
+        by_listener[listener].append((ts, song.encode(), song))
+    for found in by_listener.values():
+        found.sort()
+        for (t, _, a), (u, _, b) in zip(found, found[1:]):
+            if a != b and u - t <= dt.timedelta(minutes=minutes):
+                times[a][b] += 1
+    return Counter((song, rank, other, count, count / sum(after.values())) for song, after in times.items()
+                   for rank, (other, count) in enumerate(sorted(after.items(), key=lambda x: (-x[1], x[0].encode()))[:n], 1))
+
+
+def test_next_songs(spark, tables):
+    plays = [(_listener(e["line"]), e["ts"], e["song_id"]) for e in _valid(tables, "play") if _listener(e["line"])]
+    assert rows(songs.next_songs(spark, tables)) == _next(plays)
+    assert rows(songs.next_songs(spark, tables, 86_400, 1)) == _next(plays, 1440, 1)
+
+
+def test_steps_across_midnight(spark):
+    # Plays made up for the test.
+    start = dt.datetime(2024, 3, 1, 23, 30)
+    plays = [("u", start + dt.timedelta(minutes=m), song) for m, song in [(0, "a"), (30, "b"), (60, "b"), (60, "é"), (91, "a"), (91, ""), (1500, "b")]]
+    got = rows(sg.next_songs(spark.createDataFrame(plays[::-1], "listener string, ts timestamp, song_id string")))
+    assert got == _next(plays) and {r[:3] for r in got} == {("a", 1, "b"), ("b", 1, "é"), ("", 1, "a")}
+
+
+def test_listener_reactions(spark, tables):
+    first, after = {}, Counter()
+    events = [(e["song_id"], _listener(e["line"]), e["ts"], e["action"]) for e in _valid(tables) if _listener(e["line"])]
+    for song, who, ts, action in events:
+        if action == "play":
+            first[(song, who)] = min(first.get((song, who), ts), ts)
+    reacted = {(song, who, action) for song, who, ts, action in events if action != "play" and ts >= first.get((song, who), dt.datetime.max)}
+    after = Counter((song, action) for song, _, action in reacted)
+    listeners = Counter(song for song, _ in first)
+    expected = Counter((song, n, after[(song, "like")], after[(song, "comment")]) for song, n in listeners.items())
+    assert rows(songs.listener_reactions(spark, tables)) == expected

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import model
 import pytest
@@ -208,3 +208,28 @@ def test_folded_puts_keep_the_latest_value(spark, tmp_path):
     assert storage.fold_latest(spark, table, schema, ["cell"], "value", open_batches=1)
     assert rows(storage.read_latest(spark, table, schema, ["cell"], "value")) == before
     assert before[("x", "2", 1)] == before[("y", "new", 3)] == before[("z", None, 2)] == 1
+
+
+def test_counter_backfill(spark, tables, tmp_path):
+    both = {(r.table_name, r.row_key): (r.stored_total, r.logged_total) for r in store.counter_reconciliation(spark, tables).collect()}
+    stored = {key for key in both if key in {(t, k) for (t, k, family, _) in model.counter_totals(tables) if family == "info"}}
+
+    def expected(first, last):
+        chosen = {(dt.date(2024, 3, 1) + dt.timedelta(days=n)).strftime("%Y%m%d") for n in range(first - 1, last)}
+        return Counter(
+            [(*key, logged, "logs") for key, (_, logged) in both.items() if key[1][:8] in chosen and logged]
+            + [(*key, both[key][0], "store") for key in stored if key[1][:8] not in chosen]
+        )
+
+    path = str(tmp_path / "counters")
+    assert rows(store.counter_backfill(spark, tables, path=path)) == expected(10, 12)
+    assert rows(store.counter_backfill(spark, tables, path=path)) == expected(10, 12)
+    assert rows(store.counter_backfill(spark, tables, "2024-03-13", "2024-03-14", path)) == expected(10, 14)
+
+
+def test_backfill_empties_days_without_logs(spark, data_dir, tmp_path):
+    # A store whose only counter lies on a day long before the logs, made up for the test.
+    path = str(tmp_path / "counters")
+    row = (dt.date(2020, 1, 2), "item_daily_clicks", "20200102_7", 3, "store")
+    storage.publish_by_day(spark.createDataFrame([row], "day date, table_name string, row_key string, total long, source string"), path)
+    assert store.counter_backfill(spark, f"{data_dir}/sf0.001", "2020-01-01", "2020-01-03", path).count() == 0

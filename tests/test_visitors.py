@@ -107,3 +107,56 @@ def test_search_terms(spark, tables):
 def test_search_phrase(spark, referrer, phrase):
     df = spark.createDataFrame([(referrer,)], "referrer string")
     assert df.select(vis.search_phrase(df.referrer)).first()[0] == phrase == _phrase(referrer)
+
+
+def _well_formed(tables):
+    return [e for e in model.access_events(tables) if e["error"] is None]
+
+
+def test_visitor_retention(spark, tables):
+    days = defaultdict(set)
+    for e in _well_formed(tables):
+        days[e["ip"]].add(e["day"])
+    came = Counter((min(seen), (day - min(seen)).days) for seen in days.values() for day in seen)
+    got = rows(clickstream.visitor_retention(spark, tables))
+    assert got == Counter({(first, later, n, n / came[(first, 0)]): 1 for (first, later), n in came.items()})
+
+
+def _bursts(requests, span=60):
+    by_ip, out = defaultdict(list), Counter()
+    for ip, ts in requests:
+        by_ip[ip].append(ts)
+    for ip, times in by_ip.items():
+        within = {s: sum(s <= t < s + dt.timedelta(seconds=span) for t in times) for s in times}
+        peak = max(within.values())
+        out[(ip, len(times), peak, min(s for s, n in within.items() if n == peak))] += 1
+    return out
+
+
+def test_request_bursts(spark, tables):
+    assert rows(clickstream.request_bursts(spark, tables)) == _bursts([(e["ip"], e["ts"]) for e in _well_formed(tables)])
+
+
+def test_bursts_across_hours(spark):
+    # Requests made up for the test, around full hours and with equal times.
+    start = dt.datetime(2024, 3, 1, 9, 59, 1)
+    seconds = [0, 0, 30, 58, 59, 60, 61, 3599, 3600, 3600, 3658, 3659, 3659, 7200]
+    requests = [("a", start + dt.timedelta(seconds=s)) for s in seconds] + [("", start)]
+    df = spark.createDataFrame(requests, "ip string, ts timestamp")
+    for span in (1, 60, 61, 4000):
+        assert rows(vis.request_bursts(df, span)) == _bursts(requests, span)
+
+
+def test_failing_pages(spark, tables):
+    failed = defaultdict(list)
+    for e in model.access_events(tables):
+        fields = e["line"].rstrip("\t").split("\t")
+        if e["error"] in (None, "id") and model.strict(fields[3]) >= 400:
+            page = fields[2].rstrip(" ").split(" ")[1].split("?")[0].split("#")[0]
+            failed[(page, model.strict(fields[3]))].append((fields[0], model.log_time(fields[1]), model.host_of(fields[4])))
+    expected = Counter()
+    for key, found in failed.items():
+        hosts = Counter(host for *_, host in found if host is not None)
+        top = min(hosts, key=lambda h: (-hosts[h], h.encode())) if hosts else None
+        expected[(*key, len(found), len({ip for ip, *_ in found}), max(ts for _, ts, _ in found), top)] += 1
+    assert rows(clickstream.failing_pages(spark, tables)) == expected
