@@ -26,6 +26,10 @@ from eventloom.streaming.storage import run_dir, write_table
 
 #: Tokens after which a shard is packed.
 SHARD = 2_000_000
+#: Shards in a range of sort keys, which one task packs, and documents sampled for each range.
+SHARDS, SAMPLED = 2, 20
+#: Documents encoded at a time.
+ROWS = 1024
 #: Min-hashes by which documents are sorted.
 HASHES = 4
 #: Seeds scored together, and the scores held at most unless one seed has more.
@@ -166,7 +170,7 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(tokenizer or tokenizer_file("byte_bpe_50k.json")).encode_to_numpy
-        for batch in batches:
+        for batch in (b.slice(start, ROWS) for b in batches for start in range(0, len(b), ROWS)):
             tokens = [np.append(encode(t, allowed_special="all"), np.uint32(0)) for t in texts(batch.column(1))]
             # Most vocabularies fit into 16 bits; the others' documents take twice the room.
             yield pa.RecordBatch.from_pydict({
@@ -189,13 +193,21 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
         term = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"term": term, "found": found[term], "total": total[term]})
 
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_pydict({"place": pa.array(corpus.places(decoded(batch)), pa.binary())})
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in filter(len, batches):
+            found = corpus.places(decoded(batch))
             # The row's number deals out documents with equal keys, such as copies.
-            rows = pa.array(np.arange(row, row + len(batch)))
+            rows = np.arange(row, row + len(batch))
             row += len(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(corpus.places(decoded(batch)), pa.binary()), rows, *batch.columns], ["place", "row", *batch.schema.names])
+            # Copies of a key that fills several ranges are dealt out to all of them.
+            first, last = (np.searchsorted(bounds, np.array(found, object), side) for side in ("left", "right"))
+            part = pa.array(first + rows % (last - first + 1), pa.int64())
+            yield pa.RecordBatch.from_arrays([part, pa.array(found, pa.binary()), pa.array(rows), *batch.columns], ["part", "place", "row", *batch.schema.names])
 
     def shard(ids: list[int | None], tokens: list[np.ndarray], sequence: int) -> pa.RecordBatch:
         rows = np.array(list(packed(tokens, window, corpus)), np.int64)
@@ -229,8 +241,13 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
     term, found, total = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, 3).T
     size = int(found.max(initial=0))  # every document has the closing 0
     corpus = Corpus(np.bincount(term, found), size, total.sum() / max(size, 1))
+    # Ranges of sort keys, from a sample of documents: it only evens out the tasks' load.
+    parts = 1 + int(total.sum()) // (SHARDS * SHARD)
+    sampled = coded.sample(min(1.0, SAMPLED * parts / max(size, 1)), 7).mapInArrow(places, "place binary").collect()
+    keys = sorted(bytes(r.place) for r in sampled)
+    bounds = np.array([keys[i * len(keys) // parts] for i in range(1, parts)] if keys else [], object)
     return (
-        coded.mapInArrow(placed, f"place binary, row bigint, {columns}")
-        .repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "wide", "tokens")
+        coded.mapInArrow(placed, f"part bigint, place binary, row bigint, {columns}")
+        .repartition("part").sortWithinPartitions("part", "place", "row").select("doc_id", "wide", "tokens")
         .mapInArrow(shards, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
     )

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.text import raw_texts
+from eventloom.llm.text import raw_texts, release_memory
 
 #: Bytes of text whose windows are found at once, and of packed strings sent at once.
 READ, SEND = 1 << 18, 24 << 20
@@ -121,7 +121,7 @@ class Repeats(ABC):
             order = np.argsort(bucket, kind="stable")
             runs, bucket = runs.select(RUN.names).take(pa.array(order)), bucket[order]
             edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
             for a, b in zip(edges[:-1], edges[1:]):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, RUN, options=options) as writer:
@@ -132,7 +132,7 @@ class Repeats(ABC):
             waiting, size = [], 0
             for batch in batches:
                 doc_ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                texts = raw_texts(batch.column(2))
+                texts = list(raw_texts(batch.column(2)))
                 part = np.cumsum([len(t) for t in texts]) // READ
                 for a, b in zip(*(lambda e: (e[:-1], e[1:]))(np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]))):
                     waiting.append(self.runs(doc_ids[a:b], versions[a:b], texts[a:b]))
@@ -142,7 +142,8 @@ class Repeats(ABC):
                         waiting, size = [], 0
             if size:
                 yield from packets(waiting)
-            pa.default_memory_pool().release_unused()  # the worker lives on
+            waiting, texts = [], []
+            release_memory()
 
         return send
 
@@ -187,12 +188,18 @@ class Repeats(ABC):
         rows = documents.select(
             F.struct("*").alias("document"), "text", F.coalesce("doc_id", first).alias("_id"), F.hash("text").alias("_version")
         )
+
+        def compared(packets: pa.Table) -> pa.Table:
+            found = self.compared(packets)
+            release_memory()
+            return found
+
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # which a cluster sizes to its input
         found = (
             rows.select("_id", "_version", "text")
             .mapInArrow(self.sent(buckets), "bucket bigint, runs binary")
             .groupBy("bucket")
-            .applyInArrow(lambda packets: self.compared(packets), "doc_id bigint, version int, begin bigint, end bigint")
+            .applyInArrow(compared, "doc_id bigint, version int, begin bigint, end bigint")
             .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
             .agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
         )

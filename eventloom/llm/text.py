@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -13,6 +14,8 @@ from xxhash import xxh64_intdigest
 #: Entries a per-process memo holds before it starts afresh, and the longest key it keeps.
 MEMO_ENTRIES = 800_000
 MEMO_KEY = 64
+#: Texts of a column that are Python objects at a time.
+TEXTS = 256
 
 
 class Memo(dict):
@@ -47,9 +50,19 @@ def texts(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
-def raw_texts(column: pa.Array) -> list[bytes]:
-    """The same as UTF-8 bytes; the words of ``[^\\x20\\x09-\\x0D]+`` are then ``text.split()``."""
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+def raw_texts(column: pa.Array) -> Iterator[bytes]:
+    """The same as UTF-8 bytes, few of them in memory at a time; the words of ``[^\\x20\\x09-\\x0D]+`` are then ``text.split()``."""
+    column = column.cast(pa.binary())
+    for start in range(0, len(column), TEXTS):
+        yield from (t or b"" for t in column.slice(start, TEXTS).to_pylist())
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free again back to the system: Python workers live on between tasks, beside Spark's own heap."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not in every C library
+        trim(0)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
