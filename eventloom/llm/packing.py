@@ -21,14 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.text import texts, tokenizer_file
+from eventloom.llm.text import release_memory, texts, tokenizer_file
 from eventloom.streaming.storage import run_dir, write_table
 
 #: Tokens after which a shard is packed.
 SHARD = 2_000_000
 #: Shards in a range of sort keys, which one task packs, and documents sampled for each range.
 SHARDS, SAMPLED = 2, 20
-#: Documents encoded at a time.
+#: Documents that a task works on at a time, unless it packs them.
 ROWS = 1024
 #: Min-hashes by which documents are sorted.
 HASHES = 4
@@ -156,6 +156,14 @@ def packed(documents: Sequence[np.ndarray], window: int, corpus: Corpus | None =
             sequence += 1
 
 
+def few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``; what their work leaves behind is released at the end."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+    release_memory()
+
+
 def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None) -> DataFrame:
     """The pieces of documents that make up sequences of ``window`` tokens.
 
@@ -170,7 +178,7 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(tokenizer or tokenizer_file("byte_bpe_50k.json")).encode_to_numpy
-        for batch in (b.slice(start, ROWS) for b in batches for start in range(0, len(b), ROWS)):
+        for batch in few(batches):
             tokens = [np.append(encode(t, allowed_special="all"), np.uint32(0)) for t in texts(batch.column(1))]
             # Most vocabularies fit into 16 bits; the others' documents take twice the room.
             yield pa.RecordBatch.from_pydict({
@@ -184,7 +192,7 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = total = np.zeros(0, np.int64)
-        for batch in filter(len, batches):
+        for batch in few(batches):
             documents = decoded(batch)
             size = max(len(found), 1 + max(int(d.max()) for d in documents))
             found, total = (np.pad(x, (0, size - len(x))) for x in (found, total))
@@ -194,12 +202,12 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
         yield pa.RecordBatch.from_pydict({"term": term, "found": found[term], "total": total[term]})
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in few(batches):
             yield pa.RecordBatch.from_pydict({"place": pa.array(corpus.places(decoded(batch)), pa.binary())})
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in filter(len, batches):
+        for batch in few(batches):
             found = corpus.places(decoded(batch))
             # The row's number deals out documents with equal keys, such as copies.
             rows = np.arange(row, row + len(batch))
@@ -222,7 +230,7 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
-        for batch in batches:
+        for batch in few(batches):
             for doc_id, document in zip(batch.column("doc_id").to_pylist(), decoded(batch)):
                 ids.append(doc_id)
                 tokens.append(document)
