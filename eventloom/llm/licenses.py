@@ -13,6 +13,7 @@ expressions.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,7 @@ NOTICES = {
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
 }
 
-#: Blocks are this long and start every half of it, so a notice of up to half a block lies within one.
+#: Blocks are at least this long and start every half of it, so a notice of up to half a block lies within one.
 BLOCK = 64
 #: ASCII characters other than digits and letters.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -63,7 +64,26 @@ def phrase_places(found: Column, phrase: str) -> Column:
 
 
 def notice_matches(documents: DataFrame, keys: list[str], notices: Mapping[str, str], share: float) -> DataFrame:
-    """Per document that holds a notice: ``keys``, the ``notice_labels`` found and their greatest share, ``overlap``."""
+    """Per document that holds a notice: ``keys``, the ``notice_labels`` found and their greatest share, ``overlap``.
+
+    Notices may be of any length: each is looked for in blocks of at least twice its words.
+    """
+    by_block: dict[int, dict[str, str]] = {}
+    for label, notice in notices.items():
+        block = BLOCK
+        while block < 2 * len(notice.split(" ")):
+            block *= 2
+        by_block.setdefault(block, {})[label] = notice
+    found = [matches_in_blocks(documents, keys, some, share, block) for block, some in by_block.items()]
+    if len(found) == 1:
+        return found[0]
+    return reduce(DataFrame.unionByName, found).groupBy(*keys).agg(
+        F.flatten(F.collect_list("notice_labels")).alias("notice_labels"), F.max("overlap").alias("overlap")
+    )
+
+
+def matches_in_blocks(documents: DataFrame, keys: list[str], notices: Mapping[str, str], share: float, size: int) -> DataFrame:
+    """The same for notices that are looked for in blocks of ``size`` words."""
     wanted = {label: set(notice.split(" ")) for label, notice in notices.items()}
     vocabulary = sorted(set().union(*wanted.values()))
     texts = documents.select(*keys, words(F.col("text")).alias("words"))
@@ -86,11 +106,11 @@ def notice_matches(documents: DataFrame, keys: list[str], notices: Mapping[str,
     rare = F.array(*(F.lit(order[i]) for i in sorted({h[1] for h in heads})))
     ranks = F.create_map(*(F.lit(x) for w, i in rank.items() for x in (w, i)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - BLOCK // 2 - 1, F.lit(0)), F.lit(BLOCK // 2))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size // 2 - 1, F.lit(0)), F.lit(size // 2))
     blocks = (
         texts.where(F.arrays_overlap("words", rare))
         .select(*keys, "words", F.explode(starts).alias("start"))
-        .select(*keys, F.array_distinct(F.slice("words", F.col("start") + 1, BLOCK)).alias("block"))
+        .select(*keys, F.array_distinct(F.slice("words", F.col("start") + 1, size)).alias("block"))
         .where(F.arrays_overlap("block", rare))
         .select(*keys, F.array_sort(F.filter(F.transform("block", lambda w: ranks[w]), lambda i: i.isNotNull())).alias("block"))
         .select(*keys, "block", F.posexplode("block").alias("place", "head"))
