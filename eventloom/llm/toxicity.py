@@ -66,7 +66,8 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: in
 
     ``texts`` has ``key`` and ``text``, ``labels`` has ``key`` and ``toxic`` (0 or
     1).  At most ``max_rows`` labels are used, chosen by a hash of the key, so the
-    fitted data are bounded whatever the size of the corpus.  Rows without a key,
+    fitted data are bounded whatever the size of the corpus.  Of rows that share a key,
+    the first text in byte order is used.  Rows without a key,
     label or text are left out; without any labelled text, or with one class
     only, the model gives every text that class's score.
     """
@@ -96,6 +97,7 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: in
     fitted = (
         texts.select(key, "text").where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), key)  # at most max_rows keys
+        .groupBy(key, "toxic").agg(F.min("text").alias("text"))  # and one text for each
         .select(F.xxhash64(key, "text").alias("place"), "toxic", buckets("text").alias("buckets"))
         .repartition(1)  # at most max_rows texts
         .mapInArrow(fit, "buckets binary, weights binary, intercept double")
