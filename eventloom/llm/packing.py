@@ -239,6 +239,7 @@ def pack(documents: DataFrame, window: int = 1024, tokenizer: str | None = None)
                     yield (made := shard(ids, tokens, sequence))
                     sequence = made["sequence_id"][-1].as_py() + 1
                     ids, tokens, size = [], [], 0
+                    release_memory()
         if ids:
             yield shard(ids, tokens, sequence)
 
