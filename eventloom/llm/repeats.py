@@ -4,7 +4,9 @@ A text is a row of symbols (words or bytes), and a window is a fixed number of
 them.  Each window has a minimiser, the short run of symbols inside it with the
 smallest hash.  Equal windows have equal minimisers, and neighbouring windows
 mostly share one, so they travel together as one packed string to the bucket of
-their minimiser.  There each operator compares windows in its own way.
+their minimiser.  There each operator compares windows in its own way.  Where so
+many different strings share a minimiser that they would fill a bucket by
+themselves, each window travels alone, to a bucket that its whole text chooses.
 
 Documents are ordered by id, rows that share an id by a hash of their text; a
 null id comes first.
@@ -20,11 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from eventloom.llm.text import raw_texts, release_memory
 
 #: Bytes of text whose windows are found at once, and of packed strings sent at once.
 READ, SEND = 1 << 18, 24 << 20
+#: Bytes of text for each bucket at most, and those of them sampled to find crowded minimisers.
+BUCKET, SAMPLE = 16 << 20, 16 << 10
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64((1 << 32) - 1)
 RUN = pa.schema([("at", pa.int8()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()),
@@ -88,8 +93,11 @@ class Repeats(ABC):
         """Every window has so many symbols before its minimiser, or so many after it."""
         return (self.window - self.gram + 1) // 2
 
-    def runs(self, doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes]) -> pa.Table:
-        """The runs of windows with one minimiser, as rows of ``RUN``."""
+    def runs(self, doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], crowded: np.ndarray) -> pa.Table:
+        """The runs of windows with one minimiser, as rows of ``RUN`` with the ``key`` that chooses their bucket.
+
+        Windows whose minimiser's key is one of ``crowded`` (sorted) are runs of their own.
+        """
         sizes, hashes, places, joined = self.symbols(texts)
         windows = np.maximum(sizes - self.window + 1, 0)
         total = int(windows.sum())
@@ -100,15 +108,50 @@ class Repeats(ABC):
         at = np.arange(total) + (first - np.cumsum(windows) + windows)[text]
         order = ((hashes * MIX) & ~LOW) | np.arange(len(hashes), dtype=np.uint64)
         where = (least(order, self.window - self.gram + 1)[at] & LOW).astype(np.int64)
-        new = np.flatnonzero(np.r_[True, where[1:] != where[:-1]])
+        keys = hashes[where] >> np.uint64(32)
+        alone = np.isin(keys, crowded)
+        new = np.flatnonzero(np.r_[True, (where[1:] != where[:-1]) | alone[1:]])
         count = np.diff(np.r_[new, total])
         start, text = at[new], text[new]
         ends = places[start + count + self.window - 1].tolist()
         packed = [joined[a:b] for a, b in zip(places[start].tolist(), ends)]
+        keys, alone = keys[new], np.flatnonzero(alone[new])
+        keys[alone] = [xxh64_intdigest(packed[i]) >> 32 for i in alone]
         columns = [(where[new] - start).astype(np.int8), doc_ids[text], versions[text], start - first[text], count.astype(np.int32), packed]
-        return pa.table(columns, schema=RUN).append_column("key", pa.array(hashes[where[new]] >> np.uint64(32)))
+        return pa.table(columns, schema=RUN).append_column("key", pa.array(keys))
+
+    def found(self, batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.Table]:
+        """The runs of documents (``doc_id``, ``version``, ``text``), of few at a time."""
+        for batch in batches:
+            doc_ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            texts = list(raw_texts(batch.column(2)))
+            part = np.cumsum([len(t) for t in texts]) // READ
+            edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+            for a, b in zip(edges[:-1], edges[1:]):
+                yield self.runs(doc_ids[a:b], versions[a:b], texts[a:b], crowded)
+
+    def crowded(self, rows: DataFrame, share: float) -> np.ndarray:
+        """Keys of the minimisers whose different strings would fill an average bucket.
+
+        They are judged by a sample of ``share`` of the documents, ``SAMPLE`` bytes of text for each
+        bucket.  It only evens out the buckets: windows are compared whatever it holds.
+        As strings take a few times the room of the text, there are at most a few keys for each bucket.
+        """
+
+        def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for runs in self.found(batches, np.zeros(0, np.uint64)):
+                yield from runs.select(["key", "packed"]).cast(pa.schema([("key", pa.int64()), ("packed", pa.binary())])).to_batches()
+
+        different = (
+            rows.sample(share, 7)
+            .mapInArrow(strings, "key bigint, packed binary")
+            .select("key", F.xxhash64("packed").alias("digest"), F.octet_length("packed").alias("size"))
+            .distinct()
+        )
+        full = different.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > SAMPLE)
+        return np.array(sorted(r.key for r in full.collect()), np.uint64)
 
-    def sent(self, buckets: int):
+    def sent(self, buckets: int, crowded: np.ndarray):
         """The task that packs a corpus's runs by bucket."""
 
         def packets(waiting: list[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -130,19 +173,15 @@ class Repeats(ABC):
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting, size = [], 0
-            for batch in batches:
-                doc_ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                texts = list(raw_texts(batch.column(2)))
-                part = np.cumsum([len(t) for t in texts]) // READ
-                for a, b in zip(*(lambda e: (e[:-1], e[1:]))(np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]))):
-                    waiting.append(self.runs(doc_ids[a:b], versions[a:b], texts[a:b]))
-                    size += waiting[-1].nbytes
-                    if size >= SEND:
-                        yield from packets(waiting)
-                        waiting, size = [], 0
+            for runs in self.found(batches, crowded):
+                waiting.append(runs)
+                size += runs.nbytes
+                if size >= SEND:
+                    yield from packets(waiting)
+                    waiting, size = [], 0
             if size:
                 yield from packets(waiting)
-            waiting, texts = [], []
+            waiting = []
             release_memory()
 
         return send
@@ -194,10 +233,12 @@ class Repeats(ABC):
             release_memory()
             return found
 
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # which a cluster sizes to its input
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
+        texts = rows.select("_id", "_version", "text")
+        crowded = self.crowded(texts, min(1.0, SAMPLE * buckets / max(size, 1)))
         found = (
-            rows.select("_id", "_version", "text")
-            .mapInArrow(self.sent(buckets), "bucket bigint, runs binary")
+            texts.mapInArrow(self.sent(buckets, crowded), "bucket bigint, runs binary")
             .groupBy("bucket")
             .applyInArrow(compared, "doc_id bigint, version int, begin bigint, end bigint")
             .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))

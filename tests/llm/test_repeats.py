@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.llm import byte_repeats, word_repeats
+from eventloom.llm import byte_repeats, repeats, word_repeats
 
 
 def documents(seed: int) -> list[tuple[int | None, str | None]]:
@@ -79,3 +80,31 @@ def test_equal_rows_and_extra_columns(spark):
     assert cut.columns == df.columns
     assert {tuple(r) for r in cut.collect()} == {*rows[:2], (2, "new words end", None, 3), rows[4]}
     assert word_repeats.cut_texts(df.where(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("kind", [word_repeats.WordRepeats, byte_repeats.ByteRepeats])
+def test_phrases_of_every_document_do_not_fill_a_bucket(spark, kind):
+    random.seed(5)
+    # Every text holds the same phrases, too short for a match, between words of its own; some texts are copied.
+    own = lambda: " ".join(f"u{random.getrandbits(40)}" for _ in range(12))
+    texts = [" ".join(f"{own()} the common phrase{i}" for i in range(12)) for _ in range(400)]
+    rows = [(i, text) for i, text in enumerate([*texts, *texts[:50]])]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = kind().stretches(df)
+    assert {r.document.doc_id for r in found.where("stretches IS NOT NULL").collect()} == set(range(400, 450))
+
+    plain = df.select("doc_id", F.lit(0).alias("version"), "text")
+    crowded = kind().crowded(plain, 1.0)
+    assert len(crowded)
+
+    def largest(keys) -> int:
+        """Bytes of different strings under one key at most."""
+        documents = df.collect()
+        ids = byte_repeats.np.array([r.doc_id for r in documents])
+        runs = kind().runs(ids, 0 * ids, [r.text.encode() for r in documents], keys)
+        sizes = Counter()
+        for key, packed in set(zip(runs["key"].to_pylist(), runs["packed"].to_pylist())):
+            sizes[key] += len(packed)
+        return max(sizes.values())
+
+    assert largest(crowded) <= repeats.SAMPLE < largest(crowded[:0]) / 2
