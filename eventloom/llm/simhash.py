@@ -5,13 +5,16 @@ computed once.  Two fingerprints within ``LIMIT`` bits have distances that diffe
 most ``LIMIT`` for every pivot.  The pivots come in ``LIMIT + 1`` groups, each varying
 its own bits of the fingerprint; two fingerprints that close agree on all bits of
 at least one group, and therefore on how the distances to its pivots compare.  That
-comparison is the key by which fingerprints meet; pairs that meet are discarded
-by their greatest difference in distance, and the rest are verified bit by bit.
+comparison is the key by which fingerprints meet.  Where many meet under one key,
+the bits outside its group are divided into groups with pivots of their own, and so
+on until few meet.  Their pairs are discarded by their greatest difference in
+distance, and the rest are verified bit by bit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -29,8 +32,10 @@ LIMIT = 2
 SEED = 42
 #: Pivots in each group.
 PIVOTS = 10
-#: Fingerprints that meet under one key are compared in pairs up to this number.
+#: Fingerprints under one key that are compared in pairs; more are divided further, unless too few bits are left.
 SMALL = 48
+#: How often keys are divided at most: four or five bits are left then.
+LEVELS = 7
 BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -57,70 +62,89 @@ def fingerprint(text: Column | str) -> Column:
     return prints(text)
 
 
-def pivots() -> np.ndarray:
+@lru_cache(maxsize=4096)
+def groups(path: int, level: int) -> tuple[np.ndarray, ...]:
+    """The groups into which a path divides the bits that its ``level`` earlier groups leave.
+
+    A path's digits to the base ``LIMIT + 1`` are those groups, the latest one last.
+    """
+    bits = BITS
+    if level:
+        earlier, chosen = divmod(path, LIMIT + 1)
+        bits = np.concatenate([g for i, g in enumerate(groups(earlier, level - 1)) if i != chosen])
+    return tuple(np.array_split(bits, LIMIT + 1))
+
+
+@lru_cache(maxsize=4096)
+def pivots(path: int = 0, level: int = 0) -> np.ndarray:
     """One row of pivots for each group; a group's pivots differ in its own bits only, the first having none set."""
     random = np.random.default_rng(7)
-    groups = []
-    for bits in np.array_split(BITS, LIMIT + 1):
+    made = []
+    for bits in groups(path, level):
         chosen = random.integers(0, 2, (PIVOTS, len(bits)), dtype=np.uint64)
+        if len(bits) < PIVOTS:  # a pivot for each bit tells them all
+            chosen[1 : len(bits) + 1] = np.eye(len(bits), dtype=np.uint64)
         chosen[0] = 0
-        groups.append((chosen * bits).sum(axis=1, dtype=np.uint64))
-    return np.array(groups)
+        made.append((chosen * bits).sum(axis=1, dtype=np.uint64))
+    return np.array(made)
 
 
-def distances(prints: np.ndarray) -> np.ndarray:
+def distances(prints: np.ndarray, path: int = 0, level: int = 0) -> np.ndarray:
     """Bits in which each fingerprint differs from each pivot: one row per fingerprint."""
-    return np.bitwise_count(prints[:, None] ^ pivots().reshape(1, -1)).astype(np.int8)
+    return np.bitwise_count(prints[:, None] ^ pivots(path, level).reshape(1, -1)).astype(np.int8)
 
 
-def meeting_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each fingerprint once for each group, keyed by how its distances to the group's pivots compare."""
-    for batch in batches:
-        prints = batch["fingerprint"].to_numpy(np.int64)
-        table = distances(prints.view(np.uint64)).reshape(len(prints), LIMIT + 1, PIVOTS).astype(np.int64)
-        steps = table[:, :, 1:] - table[:, :, :1] + 32  # 0 to 64
-        keys = (steps * 67 ** np.arange(PIVOTS - 1)).sum(axis=2)
-        for group in range(LIMIT + 1):
-            yield pd.DataFrame({"group": group, "key": keys[:, group], "fingerprint": prints})
+def meeting_keys(level: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The task that gives each fingerprint of a path once for each of its groups, keyed by how its distances to the group's pivots compare."""
 
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, rows in batch.groupby("path"):
+                prints = rows["fingerprint"].to_numpy(np.int64)
+                table = distances(prints.view(np.uint64), path, level).reshape(len(prints), LIMIT + 1, PIVOTS).astype(np.int64)
+                steps = table[:, :, 1:] - table[:, :, :1] + 32  # 0 to 64
+                keys = (steps * 67 ** np.arange(PIVOTS - 1)).sum(axis=2)
+                for group in range(LIMIT + 1):
+                    yield pd.DataFrame({"path": path * (LIMIT + 1) + group, "key": keys[:, group], "fingerprint": prints})
 
-def close_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between the fingerprints that meet under one key in this partition.
+    return keyed
 
-    Many fingerprints under one key aren't compared in pairs.  Two of them are
-    within two bits exactly if some fingerprint is within one bit of both, so each is
-    listed under all fingerprints one bit away, and neighbours in those lists
-    are linked; this keeps whatever is connected connected.
-    """
-    rows = pd.concat([pd.DataFrame({"group": [], "key": [], "fingerprint": []}, dtype=np.int64), *batches])
-    rows = rows.sort_values(["group", "key", "fingerprint"])
-    group, key = rows["group"].to_numpy(np.int64), rows["key"].to_numpy(np.int64)
-    prints = rows["fingerprint"].to_numpy(np.int64).view(np.uint64)
-    first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (group[1:] != group[:-1])][: len(key)])
-    sizes = np.diff(np.r_[first, len(key)])
-    place = np.repeat(np.arange(len(first)), sizes)
-
-    def linked(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    small = np.flatnonzero(((sizes > 1) & (sizes <= SMALL))[place]) if len(first) else np.zeros(0, np.int64)
-    few, where = prints[small], place[small]
-    table = distances(few)
-    for step in range(1, SMALL):
-        i = np.flatnonzero(where[step:] == where[:-step])
+
+def close_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the fingerprints that meet under one key in this partition."""
+    rows = pd.concat([pd.DataFrame({"path": [], "key": [], "fingerprint": []}, dtype=np.int64), *batches])
+    rows = rows.sort_values(["path", "key"])
+    path, key, prints = (rows[c].to_numpy(np.int64) for c in ("path", "key", "fingerprint"))
+    prints = prints.view(np.uint64)
+    table = distances(prints)
+    for step in range(1, len(rows)):
+        i = np.flatnonzero((key[step:] == key[:-step]) & (path[step:] == path[:-step]))
         if not len(i):
             break
         near = i[np.abs(table[i] - table[i + step]).max(axis=1) <= LIMIT]
-        near = near[np.bitwise_count(few[near] ^ few[near + step]) <= LIMIT]
-        yield linked(few[near], few[near + step])
-    for k in np.flatnonzero(sizes > SMALL):
-        many = prints[first[k] : first[k] + sizes[k]]
-        around = np.concatenate([many, (many[:, None] ^ BITS).ravel()])
-        owner = np.concatenate([many, np.repeat(many, 64)])
-        order = np.lexsort((owner, around))
-        around, owner = around[order], owner[order]
-        near = np.flatnonzero(around[1:] == around[:-1])
-        yield linked(owner[near], owner[near + 1]).drop_duplicates()
+        near = near[np.bitwise_count(prints[near] ^ prints[near + step]) <= LIMIT]
+        yield pd.DataFrame({"a": prints[near].view(np.int64), "b": prints[near + step].view(np.int64)})
+
+
+def close_links(prints: DataFrame) -> DataFrame:
+    """``a`` and ``b`` for all pairs of the distinct ``fingerprint`` values that differ in at most ``LIMIT`` bits.
+
+    A pair may come more than once.  Keys are counted before their fingerprints meet,
+    so that no task gathers a crowded one.
+    """
+    folder = run_dir(prints.sparkSession, "meetings")
+    rows, links = prints.select(F.lit(0).cast("bigint").alias("path"), "fingerprint"), []
+    for level in range(LEVELS):
+        keyed = write_table(rows.mapInPandas(meeting_keys(level), "path bigint, key bigint, fingerprint bigint"), f"{folder}/{level}")
+        shared = keyed.groupBy("path", "key").agg(F.count("*").alias("size")).where("size > 1")
+        last = level == LEVELS - 1 or shared.where(F.col("size") > SMALL).isEmpty()
+        met = keyed.join(shared, ["path", "key"])
+        few = met if last else met.where(F.col("size") <= SMALL)
+        links.append(few.select(keyed.columns).repartition("path", "key").mapInPandas(close_pairs, "a bigint, b bigint"))
+        if last:
+            break
+        rows = met.where(F.col("size") > SMALL).select("path", "fingerprint")
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -136,13 +160,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     folder = run_dir(spark, "fingerprints")
     prints = write_table(documents.withColumn("fingerprint", fingerprint("text")).drop("text"), folder)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    links = (
-        distinct.select("fingerprint")
-        .mapInPandas(meeting_keys, "group bigint, key bigint, fingerprint bigint")
-        .repartition("group", "key")
-        .mapInPandas(close_pairs, "a bigint, b bigint")
-    )
-    roots = components(links).select(F.col("node").alias("fingerprint"), F.col("root").alias("group_id"))
+    roots = components(close_links(distinct)).select(F.col("node").alias("fingerprint"), F.col("root").alias("group_id"))
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("group_id", F.coalesce("group_id", "fingerprint"))
     smallest = rooted.groupBy("group_id").agg(F.min("first").alias("component_id"))
     found = rooted.join(smallest, "group_id").select("fingerprint", "component_id", "group_id")
