@@ -5,8 +5,8 @@ them.  Each window has a minimiser, the short run of symbols inside it with the
 smallest hash.  Equal windows have equal minimisers, and neighbouring windows
 mostly share one, so they travel together as one packed string to the bucket of
 their minimiser.  There each operator compares windows in its own way.  Where so
-many different strings share a minimiser that they would fill a bucket by
-themselves, each window travels alone, to a bucket that its whole text chooses.
+many different strings share a minimiser that they would fill a bucket, each
+window travels alone, to a bucket that its whole text chooses.
 
 Documents are ordered by id, rows that share an id by a hash of their text; a
 null id comes first.
@@ -28,8 +28,8 @@ from eventloom.llm.text import raw_texts, release_memory
 
 #: Bytes of text whose windows are found at once, and of packed strings sent at once.
 READ, SEND = 1 << 18, 24 << 20
-#: Bytes of text for each bucket at most, and those of them sampled to find crowded minimisers.
-BUCKET, SAMPLE = 16 << 20, 16 << 10
+#: Bytes of text for each bucket at most, and the share of documents sampled to find crowded minimisers.
+BUCKET, SAMPLED = 16 << 20, 1 / 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64((1 << 32) - 1)
 RUN = pa.schema([("at", pa.int8()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()),
@@ -130,12 +130,11 @@ class Repeats(ABC):
             for a, b in zip(edges[:-1], edges[1:]):
                 yield self.runs(doc_ids[a:b], versions[a:b], texts[a:b], crowded)
 
-    def crowded(self, rows: DataFrame, share: float) -> np.ndarray:
-        """Keys of the minimisers whose different strings would fill an average bucket.
+    def crowded(self, rows: DataFrame, size: int = BUCKET, share: float = SAMPLED) -> np.ndarray:
+        """Keys of the minimisers whose different strings take over ``size`` bytes, judged by ``share`` of the documents.
 
-        They are judged by a sample of ``share`` of the documents, ``SAMPLE`` bytes of text for each
-        bucket.  It only evens out the buckets: windows are compared whatever it holds.
-        As strings take a few times the room of the text, there are at most a few keys for each bucket.
+        The sample only evens out the buckets: windows are compared whatever it holds.  As strings take
+        a few times the room of the text, there are at most a few such keys for each bucket.
         """
 
         def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +147,7 @@ class Repeats(ABC):
             .select("key", F.xxhash64("packed").alias("digest"), F.octet_length("packed").alias("size"))
             .distinct()
         )
-        full = different.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > SAMPLE)
+        full = different.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > size * share)
         return np.array(sorted(r.key for r in full.collect()), np.uint64)
 
     def sent(self, buckets: int, crowded: np.ndarray):
@@ -236,9 +235,8 @@ class Repeats(ABC):
         size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
         texts = rows.select("_id", "_version", "text")
-        crowded = self.crowded(texts, min(1.0, SAMPLE * buckets / max(size, 1)))
         found = (
-            texts.mapInArrow(self.sent(buckets, crowded), "bucket bigint, runs binary")
+            texts.mapInArrow(self.sent(buckets, self.crowded(texts)), "bucket bigint, runs binary")
             .groupBy("bucket")
             .applyInArrow(compared, "doc_id bigint, version int, begin bigint, end bigint")
             .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.llm import byte_repeats, repeats, word_repeats
+from eventloom.llm import byte_repeats, word_repeats
 
 
 def documents(seed: int) -> list[tuple[int | None, str | None]]:
@@ -83,20 +83,19 @@ def test_equal_rows_and_extra_columns(spark):
 
 
 @pytest.mark.parametrize("kind", [word_repeats.WordRepeats, byte_repeats.ByteRepeats])
-def test_phrases_of_every_document_do_not_fill_a_bucket(spark, kind):
+def test_phrases_of_every_document_do_not_fill_a_bucket(spark, monkeypatch, kind):
     random.seed(5)
     # Every text holds the same phrases, too short for a match, between words of its own; some texts are copied.
     own = lambda: " ".join(f"u{random.getrandbits(40)}" for _ in range(12))
     texts = [" ".join(f"{own()} the common phrase{i}" for i in range(12)) for _ in range(400)]
     rows = [(i, text) for i, text in enumerate([*texts, *texts[:50]])]
     df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    plain = df.select("doc_id", F.lit(0).alias("version"), "text")
+    crowded = kind().crowded(plain, 16_000, 1.0)
+    monkeypatch.setattr(kind, "crowded", lambda *_: crowded)
     found = kind().stretches(df)
     assert {r.document.doc_id for r in found.where("stretches IS NOT NULL").collect()} == set(range(400, 450))
 
-    plain = df.select("doc_id", F.lit(0).alias("version"), "text")
-    crowded = kind().crowded(plain, 1.0)
-    assert len(crowded)
-
     def largest(keys) -> int:
         """Bytes of different strings under one key at most."""
         documents = df.collect()
@@ -107,4 +106,4 @@ def test_phrases_of_every_document_do_not_fill_a_bucket(spark, kind):
             sizes[key] += len(packed)
         return max(sizes.values())
 
-    assert largest(crowded) <= repeats.SAMPLE < largest(crowded[:0]) / 2
+    assert largest(crowded) <= 16_000 < largest(crowded[:0]) / 2
