@@ -29,6 +29,9 @@ CLICK_COUNTERS = StructType([StructField("row_key", StringType()), StructField("
 #: Input of one micro-batch when a stored table runs as a stream.
 BATCH_BYTES = 64 << 30
 
+#: Rows of a stored table for each shuffle partition of its job.
+PARTITION_ROWS = 500_000
+
 PASSED_LINES = StructType([StructField("batch_start", TimestampType()), StructField("value", StringType())])
 
 WINDOWS = StructType(
@@ -42,12 +45,14 @@ WINDOWS = StructType(
 
 
 def shuffle_width(spark: SparkSession, root: str, name: str) -> int:
-    """Shuffle partitions for a job over table ``name``: one for each split of its files, one per core at least.
+    """Shuffle partitions for a job over table ``name``: one for each ``PARTITION_ROWS`` rows or split of its files.
 
-    Micro-batches do not coalesce partitions adaptively, so the width follows the input.
+    There is one per core at least.  A split of well-compressed files holds many times
+    its size in rows, so splits alone would leave each task with too much of a large table.
     """
-    splits = spark.read.parquet(table_path(root, name)).rdd.getNumPartitions()
-    return max(spark.sparkContext.defaultParallelism, splits)
+    table = spark.read.parquet(table_path(root, name))
+    shares = -(-table.count() // PARTITION_ROWS)
+    return max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions(), shares)
 
 
 def _song_counters(action: str) -> StructType:

@@ -61,6 +61,12 @@ def test_clickstream_stream_equals_batch(spark, tables):
     assert got == dict(expected)
 
 
+def test_shuffle_width_follows_rows(spark, tmp_path):
+    # Rows that compress to almost nothing still need a share each.
+    spark.range(0, 3_000_001, numPartitions=1).select(F.lit("x").alias("value")).write.parquet(f"{tmp_path}/lines.parquet")
+    assert streams.shuffle_width(spark, str(tmp_path), "lines") == 7
+
+
 def test_song_counters_equal_batch(spark, tables):
     events = [e for e in model.song_events(tables) if e["error"] is None]
     for action, fn in (("play", streams.song_play_counters), ("comment", streams.song_comment_counters)):
