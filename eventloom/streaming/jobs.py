clickstream_counters: keep each batch once, as parsed

Symptom: the clickstream job cached every batch twice, first as raw messages and then again as parsed lines, and read the first copy back to make the second.
Evidence: over 1.9 million messages (0.06 GB) the job took 760 CPU seconds a GB, had 13 scans of cached tables in its plans and a peak of 1,668 MB an executor.
Fix: messages are parsed as soon as repeated copies are removed, and only the parsed batch is cached. It keeps the line of rejected messages only, as no other output reads it. Messages that an earlier batch had are counted but not parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 708 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 14.64 -> 6.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3761 -> 2838 s, shuffle 10.33 -> 10.33 GB, spill 0.98 -> 0.98 GB, read 84.75 -> 39.24 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 764 -> 692 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 14.64 -> 6.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,7 +17,7 @@ watermark, this never drops an original message that arrives late or out of orde
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -193,13 +193,20 @@ def save_progress(tagged: DataFrame, store: str, batch_id: int) -> None:
     write_batch(here.coalesce(1), f"{store}/progress", batch_id)  # one row per topic partition
 
 
-def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def once_per_message(
+    store: str,
+    work: Callable[[DataFrame, int], None],
+    parse: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
     """Wrap per-batch ``work`` so it sees each message once across batches and replays.
 
     The batch is persisted, so the source is read once for ``work``, the new
     offset marks (``<store>/offsets``) and the progress (``<store>/progress``).  These
     are written only after ``work`` succeeds, so a batch that fails part-way is
     replayed against the same marks.
+
+    With ``parse``, which gets the messages and the names of columns to pass on, the
+    batch is persisted as parsed and ``work`` gets it so.
     """
 
     def run(messages: DataFrame, batch_id: int) -> None:
@@ -210,7 +217,12 @@ def once_per_message(store: str, work: Callable[[DataFrame, int], None]) -> Call
             save_progress(tagged, store, batch_id)
 
         columns = messages.select("topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_value")
-        _in_batch(tagged_messages(columns, store, batch_id), process)
+        tagged = tagged_messages(columns, store, batch_id)
+        if parse:
+            # Messages seen before are only counted, so their text is not parsed again.
+            text = F.when(~F.col("seen"), F.col("msg_value"))
+            tagged = parse(tagged.withColumn("msg_value", text), ["copies", "seen"])
+        _in_batch(tagged, process)
 
     return run
 
@@ -239,7 +251,17 @@ def fan_out(
 CLICK_TABLES = ("daily_clicks", "daily_referrer_clicks", "click_trend")
 
 
-def clickstream_batch(store: str) -> Callable[[DataFrame, int], None]:
+def _line_of_rejects(parsed: DataFrame) -> DataFrame:
+    """Parsed messages that keep their line only if it is rejected: no other output reads it."""
+    return parsed.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))
+
+
+def parsed_clicks(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What ``clickstream_batch`` reads of parsed access-log messages, and the columns in ``keep``."""
+    return _line_of_rejects(acc.parse_access(messages, keep=keep)).drop("url")
+
+
+def clickstream_batch(store: str, parsed: bool = False) -> Callable[[DataFrame, int], None]:
     """The per-batch work of the clickstream job, writing under ``store``.
 
     Writes the batch's rejected lines to ``<store>/rejects`` and its
@@ -247,24 +269,25 @@ def clickstream_batch(store: str) -> Callable[[DataFrame, int], None]:
     ``<store>/daily_referrer_clicks`` and ``<store>/click_trend``
     (``row_key``, ``click_count``), each as partition ``batch_id=<n>``.  The
     batch is parsed once and the counters are aggregated once, then split.
+    ``parsed`` says that batches come persisted, as ``parsed_clicks`` gives them.
     """
 
-    def counters(parsed: DataFrame) -> DataFrame:
-        return clk.click_counter_rows(acc.with_host(acc.valid_clicks(parsed)))
+    def counters(events: DataFrame) -> DataFrame:
+        return clk.click_counter_rows(acc.with_host(acc.valid_clicks(events)))
 
     def split(rows: DataFrame, batch_id: int) -> None:
         for table in CLICK_TABLES:
             part = rows.where(F.col("counter_table") == table).select("row_key", "click_count")
             write_batch(part, f"{store}/{table}", batch_id)
 
-    def run(messages: DataFrame, batch_id: int) -> None:
-        def work(parsed: DataFrame) -> None:
-            write_batch(acc.access_rejects(parsed), f"{store}/rejects", batch_id)
-            _in_batch(counters(parsed), lambda rows: split(rows, batch_id))
+    def work(events: DataFrame, batch_id: int) -> None:
+        write_batch(acc.access_rejects(events), f"{store}/rejects", batch_id)
+        _in_batch(counters(events), lambda rows: split(rows, batch_id))
 
-        _in_batch(acc.parse_access(messages), work)
+    def run(messages: DataFrame, batch_id: int) -> None:
+        _in_batch(parsed_clicks(messages), lambda events: work(events, batch_id))
 
-    return run
+    return work if parsed else run
 
 
 def clickstream_job(
@@ -276,7 +299,7 @@ def clickstream_job(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Consume access-log messages and keep daily, per-referrer and 30-minute click counters."""
-    work = once_per_message(store, clickstream_batch(store))
+    work = once_per_message(store, clickstream_batch(store, parsed=True), parsed_clicks)
     return start(messages, work, checkpoint, every, available_now, partitions=partitions)
 
 

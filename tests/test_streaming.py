@@ -302,6 +302,40 @@ def test_lagging_partition_is_counted_whole(spark, tmp_path):
     assert again == got
 
 
+def test_clickstream_keeps_each_batch_once(spark, tmp_path, monkeypatch):
+    # Access-log messages made up for the test: one without a value, one that isn't a log line and
+    # one that comes twice; the second batch brings two of them again.
+    schema = "topic string, kafka_partition int, msg_offset bigint, kafka_ts timestamp, msg_key binary, msg_value binary"
+    noon = model.dt.datetime(2024, 3, 1, 12)
+
+    def message(offset, value):
+        return "web_access", 0, offset, noon, None, value
+
+    def view(item):
+        return f"192.0.2.1\t2024-03-01 12:00:00\tGET /music/{item}.html HTTP/1.1\t200\thttp://a.example/x".encode()
+
+    first = [message(0, view(5)), message(0, view(5)), message(1, None), message(2, b"not a log line")]
+    later = [first[0], first[3], message(3, view(5)), message(4, b"nor this")]
+    inbox, scratch, store = str(tmp_path / "inbox"), str(tmp_path / "scratch"), str(tmp_path / "store")
+    for i, rows in enumerate([first, later]):
+        _write_file(spark, spark.createDataFrame(rows, schema), scratch, inbox, i)
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    stream = parquet_files(spark, inbox, spark.createDataFrame([], schema).schema, 1)
+    jobs.clickstream_job(stream, store, f"{store}/cp", available_now=True).awaitTermination()
+    # Of each batch only the parsed messages and their counters are kept, not the raw messages too.
+    assert len(kept) == 4 and not any("msg_value" in columns for columns in kept)
+    counters = {(r.counter_table, r.row_key): r.click_count for r in streams.read_click_counters(spark, store).collect()}
+    assert counters == {("daily_clicks", "20240301_5"): 2, ("daily_referrer_clicks", "20240301_a.example_5"): 2,
+                        ("click_trend", "202403011230_5"): 2}
+    rejects = {(r.batch_id, r.msg_offset, r.line, r.error) for r in streams.read_rejects(spark, store).collect()}
+    assert rejects == {(0, 1, "", "fields"), (0, 2, "not a log line", "fields"), (1, 4, "nor this", "fields")}
+    progress = {(r.batch_id, r.highest_offset, r.new_messages, r.repeated_rows)
+                for r in spark.read.parquet(f"{store}/progress").collect()}
+    assert progress == {(0, 2, 3, 1), (1, 4, 2, 2)}
+
+
 def test_publish_click_counters_by_day(spark, data_dir, tmp_path):
     tables = f"{data_dir}/sf0.01"
     store, out = str(tmp_path / "store"), str(tmp_path / "published")
