song_play_counters: keep each batch once, as parsed

Symptom: the song jobs cached every batch twice, as raw messages and as parsed events, and read the first copy back to make the second.
Evidence: over 0.85 million messages (0.03 GB) the play job had 10 scans of cached tables in its plans, and removing copies, parsing and caching the plays took 8.9 CPU seconds on the executors. Its peak was 915 MB an executor.
Fix: as in the clickstream job, events are parsed as soon as repeated copies are removed, and only the parsed batch is cached, with the line of rejected messages only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 385 -> 331 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1021 -> 910 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 28.40 -> 9.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 353 -> 347 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -326,12 +326,20 @@ def last_hour(spark, store: str, as_of) -> DataFrame:
     )
 
 
-def song_batch(store: str, action: str, preview: bool = True) -> Callable[[DataFrame, int], None]:
+def parsed_song_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What ``song_batch`` reads of parsed song messages, and the columns in ``keep``."""
+    return _line_of_rejects(sg.parse_songs(messages, keep))
+
+
+def song_batch(
+    store: str, action: str, preview: bool = True, parsed: bool = False
+) -> Callable[[DataFrame, int], None]:
     """The per-batch work of a song job: message count, rejects and daily counter increments.
 
     The play job also adds the batch's plays to their ten-minute slots
     (``<store>/play_slots``) and, whenever arrivals have passed another ten-minute
     boundary, puts the last hour's plays into ``<store>/recent_plays``.
+    ``parsed`` says that batches come persisted, as ``parsed_song_events`` gives them.
     """
     put = None
 
@@ -344,23 +352,21 @@ def song_batch(store: str, action: str, preview: bool = True) -> Callable[[DataF
             write_batch(table, f"{store}/recent_plays", batch_id)
             put = boundary
 
-    def run(messages: DataFrame, batch_id: int) -> None:
-        events = sg.parse_songs(messages)
-
-        def work(parsed: DataFrame) -> None:
-            batch = parsed.agg(F.count(F.lit(1)).alias("total"), F.max(F.unix_seconds("kafka_ts")).alias("arrived")).first()
-            if preview:
-                print(f"batch {batch_id}: {batch.total} messages")
-            rejects = parsed.where(F.col("error").isNotNull())
-            write_batch(rejects.select(*MESSAGE_KEY, "kafka_ts", "line", "action", "error"), f"{store}/rejects", batch_id)
-            valid = parsed.where(F.col("error").isNull())
-            write_batch(sg.song_counter_rows(valid, action), f"{store}/counters", batch_id)
-            if action == "play":
-                keep_recent_plays(valid, batch_id, batch.arrived)
+    def work(events: DataFrame, batch_id: int) -> None:
+        batch = events.agg(F.count(F.lit(1)).alias("total"), F.max(F.unix_seconds("kafka_ts")).alias("arrived")).first()
+        if preview:
+            print(f"batch {batch_id}: {batch.total} messages")
+        rejects = events.where(F.col("error").isNotNull())
+        write_batch(rejects.select(*MESSAGE_KEY, "kafka_ts", "line", "action", "error"), f"{store}/rejects", batch_id)
+        valid = events.where(F.col("error").isNull())
+        write_batch(sg.song_counter_rows(valid, action), f"{store}/counters", batch_id)
+        if action == "play":
+            keep_recent_plays(valid, batch_id, batch.arrived)
 
-        _in_batch(events, work)
+    def run(messages: DataFrame, batch_id: int) -> None:
+        _in_batch(parsed_song_events(messages), lambda events: work(events, batch_id))
 
-    return run
+    return work if parsed else run
 
 
 def song_job(
@@ -375,7 +381,7 @@ def song_job(
     """Consume one song topic and keep per-day counters of ``action`` per song; plays also fill the last-hour table."""
     topic = {v: k for k, v in sg.SONG_TOPICS.items()}[action]
     mine = messages.where(F.col("topic") == topic)
-    work = once_per_message(store, song_batch(store, action))
+    work = once_per_message(store, song_batch(store, action, parsed=True), parsed_song_events)
     return start(mine, work, checkpoint, every, available_now, partitions=partitions)
 
 

@@ -74,6 +74,31 @@ def test_progress_keeps_idle_partitions_and_counts_low_offsets_as_new(spark, tmp
                      (2, 0): (10, 0, 0), (2, 1): (4, 0, 0)}
 
 
+def test_song_jobs_keep_each_batch_once(spark, tmp_path, monkeypatch):
+    # Song messages made up for the test: each landing has a line that can't be read, one without a value and
+    # a play that comes twice; the second landing brings the play of the first again.
+    noon = dt.datetime(2024, 3, 1, 12)
+    play = b"2024-03-01 12:00:00,000 user 7 [song:5]"
+    for landed in (1, 2):
+        found = [("song_play", 0, 10 * landed + n, noon, None, v) for n, v in enumerate((play, play, None, b"no time"))]
+        found += [found[0], ("song_play", 0, 10, noon, None, play), ("song_like", 0, landed, noon, None, play)]
+        spark.createDataFrame(found, MESSAGE).coalesce(1).write.parquet(f"{tmp_path}/song_landed_{landed}.parquet")
+        spark.createDataFrame([], MESSAGE).write.parquet(f"{tmp_path}/access_landed_{landed}.parquet")
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    store = str(tmp_path / "store")
+    marks = rows(streams.offset_marks(spark, str(tmp_path), 2, store).where("source = 'song'"))
+    # Of each batch only the parsed messages are kept, not the raw messages too.
+    assert [c for c in kept if "action" in c] and not any("msg_value" in columns for columns in kept)
+    assert marks == Counter([("song", 1, "song_play", 0, 13, 4, 2), ("song", 2, "song_play", 0, 23, 4, 2),
+                             ("song", 1, "song_like", 0, 1, 1, 0), ("song", 2, "song_like", 0, 2, 1, 0)])
+    assert rows(streams.read_song_counters(spark, store + "/play", "play")) == Counter([("20240301_5", 4)])
+    rejects = streams.read_rejects(spark, store + "/play").select("batch_id", "msg_offset", "line", "error")
+    assert rows(rejects) == Counter([(0, 12, "", "time"), (0, 13, "no time", "time"),
+                                     (1, 22, "", "time"), (1, 23, "no time", "time")])
+
+
 def _last_hour(folder, as_of):
     end = model.floor_ts(as_of, 600)
     counts, seen = Counter(), set()
