offset_marks: read only the days that the last-hour table needs

Symptom: whenever the play job renewed its last-hour table it read back every ten-minute slot that its store had ever kept, so the read grew with the age of the store.
Evidence: over 0.9 million landed messages (0.03 GB) the counter jobs read 2,902,860 rows. The filter on slots cannot skip Parquet files, as those timestamps carry no statistics.
Fix: the read also filters on the day of the slots. That filter reaches the scan, which skips files that hold no play of those days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 626 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 2.93 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1831 -> 1613 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 42.53 -> 17.32 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 632 -> 622 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 2.93 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from eventloom.functions import floor_to, utc_instant
+from eventloom.functions import floor_to, utc_date, utc_instant
 from eventloom.operators import access as acc
 from eventloom.operators import clicks as clk
 from eventloom.operators import songs as sg
@@ -321,9 +321,11 @@ def last_hour(spark, store: str, as_of) -> DataFrame:
     they arrived.  Songs without a play in that hour have no row.
     """
     slots = read_counts(spark, f"{store}/play_slots", PLAY_SLOTS, ["slot", "day", "song_id"], "plays")
-    return sg.recent_plays(slots, as_of).select(
-        "day", "song_id", floor_to(utc_instant(as_of), sg.SLIDE_SECONDS).alias("window_end"), "play_count"
-    )
+    end = floor_to(utc_instant(as_of), sg.SLIDE_SECONDS)
+    start = F.timestamp_seconds(F.unix_seconds(end) - sg.WINDOW_SECONDS)
+    # Follows from the slots, but Parquet files can be skipped by their days only.
+    near = slots.where(F.col("day").between(utc_date(start), utc_date(end)))
+    return sg.recent_plays(near, as_of).select("day", "song_id", end.alias("window_end"), "play_count")
 
 
 def parsed_song_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

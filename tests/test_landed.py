@@ -146,6 +146,22 @@ def test_play_job_puts_the_last_hour_when_arrivals_pass_a_boundary(spark, tmp_pa
     assert puts == {(0, "12:00", 1), (2, "12:10", 3)}
 
 
+def test_last_hour_skips_files_of_other_days(spark, tmp_path):
+    # Plays made up for the test: one a day before, two around midnight, one after the hour.
+    store = str(tmp_path / "store")
+    run = jobs.song_batch(store, "play", preview=False)
+    for n, played in enumerate(["2024-02-29 00:05", "2024-02-29 23:55", "2024-03-01 00:05", "2024-03-01 00:15"]):
+        line = f"{played}:00,000 INFO PlayerService - user u1 played [song:7]".encode()
+        run(spark.createDataFrame([("song_play", 0, n, dt.datetime(2024, 3, 1), None, line)], MESSAGE), n)
+    table = jobs.last_hour(spark, store, "2024-03-01 00:12:00")
+    end = dt.datetime(2024, 3, 1, 0, 10)
+    assert rows(table) == Counter([(dt.date(2024, 2, 29), "7", end, 1), (dt.date(2024, 3, 1), "7", end, 1)])
+    later = jobs.last_hour(spark, store, "2024-03-01 02:00:00")
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(day,2024-03-01)" in plan and "LessThanOrEqual(day," in plan  # reaches the scan
+    assert not rows(later)
+
+
 def test_song_play_counters_fill_the_last_hour_table(spark, data_dir, tmp_path):
     tables, store = f"{data_dir}/sf0.01", str(tmp_path / "store")
     streams.song_play_counters(spark, tables, store)
